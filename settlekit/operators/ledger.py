@@ -51,6 +51,7 @@ def courier_month_state(facts: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIER
             for i, t in enumerate(tiers)]
     return (with_period(facts).groupBy(*PERIOD).agg(
         F.min("id").alias("first_fact_id"),
+        F.max("id").alias("last_fact_id"),
         F.count(F.lit(1)).alias("facts"),
         F.count("order_id").alias("orders_count"),
         F.sum("sum_delivery").alias("orders_total"),
@@ -68,6 +69,7 @@ def merge_states(*states: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS) ->
         union = union.unionByName(s)
     return union.groupBy(*PERIOD).agg(
         F.min("first_fact_id").alias("first_fact_id"),
+        F.max("last_fact_id").alias("last_fact_id"),
         F.sum("facts").alias("facts"),
         F.sum("orders_count").alias("orders_count"),
         F.sum("orders_total").alias("orders_total"),

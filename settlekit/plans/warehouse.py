@@ -208,25 +208,36 @@ def delete_couriers(wh: Warehouse, deleted: DataFrame) -> None:
     wh.publish(couriers, facts)
 
 
-def append_new_facts(wh: Warehouse, feed: DataFrame) -> None:
-    """Land the feed, then append the facts of its new payloads without rebuilding old ones.
+def typed_watermark(wh: Warehouse) -> int:
+    """The largest staging id the detail layer has already typed."""
+    return read(wh, "dds.delivery_typed").agg(F.max("staging_id")).first()[0] or 0
 
-    A new typed row is dropped when its typed values already occur among the
-    candidates behind the table (a null-safe anti join on the six typed
-    columns); untypable new payloads and rule failures go to quarantine.
+
+def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
+    """Land the feed, then append the facts of staged rows not yet typed, without rebuilding.
+
+    Staged rows above the typed watermark are typed; a new typed row is
+    dropped when its typed values already occur among the candidates behind
+    the table (a null-safe anti join on the six typed columns). Untypable
+    rows and rule failures go to quarantine. The typed table, which carries
+    the watermark, is published last, so a rerun after a failure repeats the
+    step without adding anything twice.
     """
-    staged = read(wh, "stg.deliveries")
-    before_top = staged.agg(F.max("id")).first()[0] or 0
-    land_deliveries(wh, feed)
-    new_rows = read(wh, "stg.deliveries").where(F.col("id") > F.lit(before_top))
+    if feed is not None:
+        land_deliveries(wh, feed)
+    mark = typed_watermark(wh)
+    new_rows = read(wh, "stg.deliveries").where(F.col("id") > F.lit(mark))
     typed_new = D.type_payloads(new_rows, keep=("from_date", "to_date")).withColumn(
         "workflow_value", F.when(F.col("reason").isNotNull(), F.col("workflow_value")))
-    wh.append("dds.delivery_typed", typed_new.select(*DDS_TYPED.fieldNames()))
-    typed = read(wh, "dds.delivery_typed").where(F.col("staging_id") > F.lit(before_top))
+    typed_p = wh.stage("dds.delivery_typed", typed_new.select(*DDS_TYPED.fieldNames()), "append")
+    typed = wh.read_pending(typed_p, DDS_TYPED)
 
-    old = read(wh, "dds.delivery_candidates").select(*D.TYPED_KEY)
+    old = read(wh, "dds.delivery_candidates").select(*[F.col(c).alias(f"o_{c}") for c in D.TYPED_KEY])
     fresh = typed.where(F.col("reason").isNull())
-    cond = [fresh[c].eqNullSafe(old[c]) for c in D.TYPED_KEY]
+    cond = None
+    for c in D.TYPED_KEY:
+        e = fresh[c].eqNullSafe(old[f"o_{c}"])
+        cond = e if cond is None else cond & e
     unseen = fresh.join(old, cond, "left_anti")
     parents = D.courier_ids(read(wh, "stg.couriers").select(F.col("workflow_value").alias("payload")))
     cand = wh.stage("dds.delivery_candidates", candidate_rows(unseen, parents), "append")
@@ -235,4 +246,4 @@ def append_new_facts(wh: Warehouse, feed: DataFrame) -> None:
     quarantine = wh.stage("dds.delivery_quarantine",
                           D.untypable(typed).unionByName(D.rule_violations(checked)), "append")
     validate_facts(wh.read_pending(facts, DDS_DELIVERIES))
-    wh.publish(cand, facts, quarantine)
+    wh.publish(cand, facts, quarantine, typed_p)

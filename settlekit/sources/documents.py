@@ -43,3 +43,25 @@ def order_window_count(documents: DataFrame, as_of: dt.date, bounds: str = "open
 
 def page_budget(orders: int) -> int:
     return math.ceil(orders / PAGE_SIZE) + 1
+
+
+def window_order_counts(documents: DataFrame, requests: DataFrame, bounds: str = "open") -> DataFrame:
+    """Per request row with an ``as_of`` date: its load window, order count and page budget.
+
+    Documents meet windows through an equi-join on calendar month, then the
+    window's bounds are applied; each doc_id counts once.
+    """
+    from settlekit.functions.periods import previous_month_window
+
+    wf, wt = previous_month_window(F.col("as_of"), bounds)
+    windows = requests.select("as_of").distinct().select("as_of", wf.alias("wf"), wt.alias("wt"))
+    months = windows.select("as_of", "wf", "wt", F.explode(F.sequence(
+        F.to_date("wf"), F.to_date("wt"), F.expr("interval 1 month"))).alias("month"))
+    docs = (documents.where(F.col("date").isNotNull()).select("doc_id", "date")
+            .withColumn("month", F.trunc(F.to_date("date"), "MM")))
+    counts = (months.join(docs, "month")
+              .where(in_window(F.col("date"), F.col("wf"), F.col("wt"), bounds))
+              .groupBy("as_of").agg(F.count_distinct("doc_id").alias("orders")))
+    return (requests.join(windows, "as_of").join(counts, "as_of", "left")
+            .withColumn("orders", F.coalesce("orders", F.lit(0).cast("long")))
+            .withColumn("page_budget", (F.ceil(F.col("orders") / F.lit(PAGE_SIZE)) + 1).cast("long")))

@@ -65,40 +65,45 @@ def round_money(value: Column) -> Column:
     return F.round(value, 2).cast("decimal(14,2)")
 
 
-def type_delivery(text: Column, v: Column) -> list[Column]:
-    """Typed delivery columns plus ``reason``, NULL when the payload types cleanly.
+DELIVERY_FIELDS = ("order_id", "order_ts", "courier_id", "rate", "sum", "tip_sum")
 
-    ``v`` is ``parse(text)``, computed once in an earlier projection so that
-    each text is parsed a single time. Returns order_id, order_ts, courier_id,
-    rate, sum_raw, tip_raw and reason.
-    """
-    ts_text = field_text(v, "order_ts")
-    rate_text = field_text(v, "rate")
-    sum_text = field_text(v, "sum")
-    tip_text = field_text(v, "tip_sum")
-    order_ts = order_time(ts_text)
-    rate = integer_value(rate_text)
-    sum_raw = exact_decimal(sum_text)
-    tip_raw = exact_decimal(tip_text)
-    reason = (
-        F.when(v.isNull(), F.lit("not_json"))
-        .when(~is_object(text, v), F.lit("not_object"))
-        .when(ts_text.isNotNull() & order_ts.isNull(), F.lit("bad_order_ts"))
-        .when(rate_text.isNotNull() & rate.isNull(), F.lit("bad_rate"))
-        .when(sum_text.isNotNull() & (sum_raw.isNull() | ~fits_money(sum_raw)), F.lit("bad_sum"))
-        .when(tip_text.isNotNull() & (tip_raw.isNull() | ~fits_money(tip_raw)), F.lit("bad_tip_sum"))
-    )
+
+def delivery_field_texts(v: Column) -> list[Column]:
+    """Step 1: each top-level delivery field as text, read once from the parsed payload."""
+    return [field_text(v, k).alias(f"{k}_text") for k in DELIVERY_FIELDS]
+
+
+def delivery_values() -> list[Column]:
+    """Step 2: typed values from the field texts of step 1."""
     return [
-        field_text(v, "order_id").alias("order_id"),
-        order_ts.alias("order_ts"),
-        field_text(v, "courier_id").alias("courier_id"),
-        rate.alias("rate"),
-        sum_raw.alias("sum_raw"),
-        tip_raw.alias("tip_raw"),
-        reason.alias("reason"),
+        F.col("order_id_text").alias("order_id"),
+        order_time(F.col("order_ts_text")).alias("order_ts"),
+        F.col("courier_id_text").alias("courier_id"),
+        integer_value(F.col("rate_text")).alias("rate"),
+        exact_decimal(F.col("sum_text")).alias("sum_raw"),
+        exact_decimal(F.col("tip_sum_text")).alias("tip_raw"),
     ]
 
 
+def delivery_reason() -> Column:
+    """Step 3: the first reason the payload cannot be typed, or NULL.
+
+    Uses ``parsed`` and ``object`` flags, the field texts and the typed values.
+    """
+    def bad(text: str, value: str) -> Column:
+        return F.col(text).isNotNull() & F.col(value).isNull()
+
+    def bad_money(text: str, value: str) -> Column:
+        return F.col(text).isNotNull() & (F.col(value).isNull() | ~fits_money(F.col(value)))
+
+    return (F.when(~F.col("parsed"), F.lit("not_json"))
+            .when(~F.col("object"), F.lit("not_object"))
+            .when(bad("order_ts_text", "order_ts"), F.lit("bad_order_ts"))
+            .when(bad("rate_text", "rate"), F.lit("bad_rate"))
+            .when(bad_money("sum_text", "sum_raw"), F.lit("bad_sum"))
+            .when(bad_money("tip_sum_text", "tip_raw"), F.lit("bad_tip_sum")))
+
+
 def id_and_name(text: Column, v: Column) -> list[Column]:
     """``_id`` and ``name`` of a dimension record, plus whether it is a JSON object."""
     return [

@@ -36,15 +36,22 @@ def type_payloads(staging: DataFrame, id_col: str = "id", text_col: str = "workf
     """Every staged row with its typed columns and ``reason`` (NULL when typable).
 
     Output: staging_id, workflow_value, the typed columns, reason, plus ``keep``.
+    Each step is a separate projection, so every payload is parsed once and
+    every field read once. The last step passes the row through a generator,
+    which keeps later filters on ``reason`` from being pushed down and
+    re-evaluating the parse inside the filter.
     """
-    parsed = staging.select(
-        F.col(id_col).alias("staging_id"), F.col(text_col).alias("workflow_value"),
-        *keep, P.parse(F.col(text_col)).alias("_v"),
-    )
-    return parsed.select(
-        "staging_id", "workflow_value", *keep,
-        *P.type_delivery(F.col("workflow_value"), F.col("_v")),
-    )
+    base = ["staging_id", "workflow_value", *keep]
+    parsed = staging.select(F.col(id_col).alias("staging_id"), F.col(text_col).alias("workflow_value"),
+                            *keep, P.parse(F.col(text_col)).alias("_v"))
+    texts = parsed.select(*base, F.col("_v").isNotNull().alias("parsed"),
+                          P.is_object(F.col("workflow_value"), F.col("_v")).alias("object"),
+                          *P.delivery_field_texts(F.col("_v")))
+    text_cols = [f"{k}_text" for k in P.DELIVERY_FIELDS]
+    values = texts.select(*base, "parsed", "object", *text_cols, *P.delivery_values())
+    typed_cols = ["order_id", "order_ts", "courier_id", "rate", "sum_raw", "tip_raw"]
+    reasoned = values.select(*base, *typed_cols, P.delivery_reason().alias("reason"))
+    return reasoned.select(F.inline(F.array(F.struct(*base, *typed_cols, "reason"))))
 
 
 def typed_deliveries(staging: DataFrame) -> DataFrame:

@@ -19,11 +19,13 @@ def first_fetches(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     The earliest fetch is the one with the smallest (polled_at, fetch_id);
     ``extra`` columns are taken from that fetch. A min over a struct is a
     partial aggregate, so even a text repeated in a large share of the feed is
-    combined before the shuffle.
+    combined before the shuffle. It runs as a sort-based aggregate; payload
+    texts share long prefixes, so a 64-bit hash of the text leads the
+    grouping key and gives the sort a prefix that actually discriminates.
     """
     first = F.min(F.struct("polled_at", "fetch_id", *extra))
     return (feed.where(F.col("payload").isNotNull())
-            .groupBy("payload")
+            .groupBy(F.xxhash64("payload").alias("_h"), "payload")
             .agg(first.alias("f"), F.count(F.lit(1)).alias("fetches"))
             .select("payload",
                     F.col("f.polled_at").alias("first_polled_at"),
@@ -53,25 +55,28 @@ def new_dimension_texts(feed: DataFrame, staged: DataFrame) -> DataFrame:
     return firsts.join(staged_texts, "payload", "left_anti")
 
 
-def assign_ids(new: DataFrame, staged: DataFrame, ordinal: str = "first_fetch_id") -> DataFrame:
-    """Adds ``id``: above every staged id, unique because ``ordinal`` is unique per row.
+def assign_ids(new: DataFrame, staged: DataFrame, feed: DataFrame,
+               ordinal: str = "first_fetch_id") -> DataFrame:
+    """Adds ``id``: above every staged id, unique because fetch ids are unique.
 
-    The two bounds are single scalars computed by small aggregate jobs.
+    id = largest staged id + 1 + (first fetch id - smallest fetch id of the
+    feed). Both bounds are single scalars from cheap column scans, so the
+    new rows themselves are computed only once, by the write.
     """
     top = staged.agg(F.max("id")).first()[0] or 0
-    low = new.agg(F.min(ordinal)).first()[0] or 0
+    low = feed.agg(F.min("fetch_id")).first()[0] or 0
     return new.withColumn("id", F.lit(top + 1 - low).cast("long") + F.col(ordinal))
 
 
-def staged_delivery_rows(new: DataFrame, staged: DataFrame) -> DataFrame:
+def staged_delivery_rows(new: DataFrame, staged: DataFrame, feed: DataFrame) -> DataFrame:
     """New stg.deliveries rows: id, workflow_value, from_date, to_date."""
-    return (assign_ids(new, staged)
+    return (assign_ids(new, staged, feed)
             .select("id", F.col("payload").alias("workflow_value"), "from_date", "to_date"))
 
 
-def staged_dimension_rows(new: DataFrame, staged: DataFrame) -> DataFrame:
+def staged_dimension_rows(new: DataFrame, staged: DataFrame, feed: DataFrame) -> DataFrame:
     """New stg.couriers or stg.restaurants rows: id, workflow_value."""
-    return assign_ids(new, staged).select("id", F.col("payload").alias("workflow_value"))
+    return assign_ids(new, staged, feed).select("id", F.col("payload").alias("workflow_value"))
 
 
 def staging_key_violations(staged: DataFrame) -> DataFrame:

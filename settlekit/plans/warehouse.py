@@ -99,14 +99,14 @@ def land_dimension(wh: Warehouse, table: str, feed: DataFrame) -> None:
     """Append the feed's payload texts that ``table`` (stg.couriers or stg.restaurants) lacks."""
     staged = read(wh, table)
     new = L.new_dimension_texts(feed, staged)
-    wh.append(table, L.staged_dimension_rows(new, staged))
+    wh.append(table, L.staged_dimension_rows(new, staged, feed))
 
 
 def land_deliveries(wh: Warehouse, feed: DataFrame) -> None:
     """Append new delivery texts to stg.deliveries with the window of their first poll."""
     staged = read(wh, "stg.deliveries")
     new = L.new_payloads(feed, staged)
-    wh.append("stg.deliveries", L.staged_delivery_rows(new, staged))
+    wh.append("stg.deliveries", L.staged_delivery_rows(new, staged, feed))
 
 
 # -- detail layer -------------------------------------------------------------
@@ -116,10 +116,11 @@ def stage_dimensions(wh: Warehouse):
     violations = wh.stage("dds.courier_key_violations", D.courier_key_violations(pairs), "replace")
     couriers = wh.stage("dds.couriers", D.dim_couriers(pairs), "replace")
     restaurants = wh.stage("dds.restaurants", D.dim_restaurants(read(wh, "stg.restaurants")), "replace")
-    assert_empty(key_violations(wh.read_pending(couriers, DDS_COURIERS), ["courier_id"]),
-                 "dds.couriers breaks its primary key")
-    assert_empty(key_violations(wh.read_pending(restaurants, DDS_RESTAURANTS), ["id"]),
-                 "dds.restaurants breaks its primary key")
+    assert_empty(labelled(key_violations(wh.read_pending(couriers, DDS_COURIERS), ["courier_id"]),
+                          "dds.couriers key")
+                 .unionByName(labelled(key_violations(wh.read_pending(restaurants, DDS_RESTAURANTS),
+                                                      ["id"]), "dds.restaurants key")),
+                 "a dimension breaks its primary key")
     return [violations, couriers, restaurants]
 
 
@@ -156,9 +157,16 @@ def candidate_rows(typed: DataFrame, parents: DataFrame) -> DataFrame:
     return D.with_known_courier(rounded, parents).select(*DDS_CANDIDATES.fieldNames())
 
 
+def labelled(violations: DataFrame, what: str) -> DataFrame:
+    """Violations reduced to (check, detail) rows so that several checks run as one job."""
+    return violations.select(F.lit(what).alias("check"),
+                             F.to_json(F.struct(*violations.columns)).alias("detail"))
+
+
 def validate_facts(facts: DataFrame) -> None:
-    assert_empty(key_violations(facts, ["id"]), "dds.deliveries breaks its primary key")
-    assert_empty(facts.where(~D.passes_ranges()), "dds.deliveries breaks a value rule")
+    assert_empty(labelled(key_violations(facts, ["id"]), "primary key")
+                 .unionByName(labelled(facts.where(~D.passes_ranges()), "value rule")),
+                 "dds.deliveries breaks a rule")
 
 
 def rebuild_detail(wh: Warehouse) -> None:
@@ -169,9 +177,10 @@ def rebuild_detail(wh: Warehouse) -> None:
 
 # -- ledger -------------------------------------------------------------------
 def validate_ledger(ledger: DataFrame) -> None:
-    assert_empty(key_violations(ledger, ["courier_id", "settlement_year", "settlement_month"],
-                                nullable=True), "ledger has a repeated courier-month")
-    assert_empty(key_violations(ledger, ["id"]), "ledger breaks its primary key")
+    period = ["courier_id", "settlement_year", "settlement_month"]
+    assert_empty(labelled(key_violations(ledger, period, nullable=True), "repeated courier-month")
+                 .unionByName(labelled(key_violations(ledger, ["id"]), "primary key")),
+                 "the ledger breaks a key")
 
 
 def rebuild_ledger(wh: Warehouse, scope: str = "all_time",
@@ -179,7 +188,7 @@ def rebuild_ledger(wh: Warehouse, scope: str = "all_time",
     """Replace cdm.dm_courier_ledger with the ledger of the current facts and return it."""
     facts = read(wh, "dds.deliveries")
     couriers = read(wh, "dds.couriers")
-    assert_empty(facts.where(~D.passes_ranges()), "dds.deliveries breaks a value rule")
+    validate_facts(facts)
     pending = wh.stage("cdm.dm_courier_ledger", G.courier_ledger(facts, couriers, scope, tiers),
                        "replace")
     validate_ledger(wh.read_pending(pending, LEDGER))

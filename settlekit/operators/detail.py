@@ -245,3 +245,21 @@ def sorted_page(couriers: DataFrame, offset: int = 0, limit: int = 50) -> DataFr
         Window.orderBy("courier_id")).cast("long"))
     return (numbered.where(F.col("position") > offset)
             .select("position", "courier_id", "couriers_name"))
+
+
+# Courier pairs, key violations and the dimension stated as SQL over the raw polls.
+COURIER_PAIRS_SQL = """
+SELECT DISTINCT json_extract_string(payload, '$._id') AS courier_id,
+                json_extract_string(payload, '$.name') AS couriers_name
+FROM (SELECT DISTINCT payload FROM courier_feed)
+"""
+
+COURIER_KEY_VIOLATIONS_SQL = f"""
+SELECT courier_id, count(*) AS names FROM ({COURIER_PAIRS_SQL})
+GROUP BY courier_id HAVING courier_id IS NULL OR count(*) > 1
+"""
+
+DIM_COURIERS_SQL = f"""
+SELECT courier_id, min(couriers_name) AS couriers_name FROM ({COURIER_PAIRS_SQL})
+WHERE courier_id IS NOT NULL GROUP BY courier_id HAVING count(*) = 1
+"""

@@ -92,3 +92,28 @@ def staging_key_violations(staged: DataFrame) -> DataFrame:
                  .select(F.lit("payload_unique").alias("rule"),
                          F.col("workflow_value").alias("value"), "rows"))
     return dup_ids.unionByName(null_ids).unionByName(dup_texts)
+
+
+# The same results stated as SQL over the raw tables, for cross-checking.
+NEW_PAYLOADS_SQL = """
+WITH ranked AS (
+    SELECT payload, polled_at, fetch_id, window_from, window_to,
+           row_number() OVER (PARTITION BY payload ORDER BY polled_at, fetch_id) AS rn,
+           count(*) OVER (PARTITION BY payload) AS fetches
+    FROM delivery_feed WHERE payload IS NOT NULL)
+SELECT payload, polled_at AS first_polled_at, fetch_id AS first_fetch_id,
+       window_from AS from_date, window_to AS to_date, fetches
+FROM ranked r
+WHERE rn = 1
+  AND NOT EXISTS (SELECT 1 FROM delivery_staging s WHERE s.workflow_value = r.payload)
+"""
+
+STAGING_KEY_VIOLATIONS_SQL = """
+SELECT 'id_unique' AS rule, CAST(id AS VARCHAR) AS value, count(*) AS rows
+FROM delivery_staging WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'id_not_null', NULL, count(*) FROM delivery_staging WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'payload_unique', workflow_value, count(*)
+FROM delivery_staging WHERE workflow_value IS NOT NULL GROUP BY workflow_value HAVING count(*) > 1
+"""

@@ -1,6 +1,26 @@
-"""Plain SQL statements of what some jobs return, for cross-checking with DuckDB.
+"""SQL statements of what some jobs return, over the raw tables as views named after them.
 
-Each statement reads the raw tables as views named after them.
+They restate the jobs' rules in plain SQL so that another engine (DuckDB) can cross-check the
+results. Jobs whose ids are open, or whose typing rules do not fit plain SQL, have none.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from settlekit.operators.audits import (
+    COURIER_NAME_HISTORY_SQL,
+    RESTAURANT_NAME_COLLISIONS_SQL,
+    poll_summary_sql,
+)
+from settlekit.operators.detail import COURIER_KEY_VIOLATIONS_SQL, DIM_COURIERS_SQL
+from settlekit.operators.landing import NEW_PAYLOADS_SQL, STAGING_KEY_VIOLATIONS_SQL
+from settlekit.sources.documents import ORDER_WINDOW_COUNT_SQL, ORDERS_IN_WINDOW_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "new_payloads": NEW_PAYLOADS_SQL,
+    "check_staging_keys": STAGING_KEY_VIOLATIONS_SQL,
+    "order_window_count": ORDER_WINDOW_COUNT_SQL,
+    "orders_in_window": ORDERS_IN_WINDOW_SQL,
+    "check_unique": COURIER_KEY_VIOLATIONS_SQL,
+    "dim_couriers": DIM_COURIERS_SQL,
+    "restaurant_name_collisions": RESTAURANT_NAME_COLLISIONS_SQL,
+    "courier_name_history": COURIER_NAME_HISTORY_SQL,
+    "poll_summary": poll_summary_sql(NEW_PAYLOADS_SQL),
+}

@@ -65,3 +65,25 @@ def window_order_counts(documents: DataFrame, requests: DataFrame, bounds: str =
     return (requests.join(windows, "as_of").join(counts, "as_of", "left")
             .withColumn("orders", F.coalesce("orders", F.lit(0).cast("long")))
             .withColumn("page_budget", (F.ceil(F.col("orders") / F.lit(PAGE_SIZE)) + 1).cast("long")))
+
+
+# The window of the latest order month (open bounds), as the jobs use it when no day is
+# given, and the counts over it, stated as SQL over the raw export for cross-checking.
+LATEST_WINDOW_SQL = """
+WITH m AS (SELECT date_trunc('month', max(date)) AS first_day FROM order_documents)
+SELECT CAST(first_day AS TIMESTAMP) AS wf, CAST(last_day(first_day) AS TIMESTAMP) AS wt FROM m
+"""
+
+ORDER_WINDOW_COUNT_SQL = f"""
+WITH w AS ({LATEST_WINDOW_SQL})
+SELECT w.wf AS window_from, w.wt AS window_to, count(DISTINCT d.doc_id) AS orders,
+       CAST(ceil(count(DISTINCT d.doc_id) / 50.0) + 1 AS BIGINT) AS page_budget
+FROM w LEFT JOIN order_documents d ON d.date > w.wf AND d.date < w.wt
+GROUP BY w.wf, w.wt
+"""
+
+ORDERS_IN_WINDOW_SQL = f"""
+WITH w AS ({LATEST_WINDOW_SQL})
+SELECT DISTINCT d.doc_id, d.date, d.update_ts, d.final_status, d.restaurant_id
+FROM order_documents d, w WHERE d.date > w.wf AND d.date < w.wt
+"""

@@ -124,3 +124,72 @@ def json_type(value: Column) -> Column:
         .when(schema.startswith("ARRAY"), "array")
         .otherwise("number")
     )
+
+
+def typed_payloads_sql(table: str, id_col: str, text_col: str, keep: tuple[str, ...] = ()) -> str:
+    """The typing rules above stated as SQL: one row per input row with typed columns and reason.
+
+    Output: staging_id, workflow_value, ``keep``, order_id, order_ts, courier_id, rate,
+    sum_raw, tip_raw and reason. A top-level key given twice counts as not valid JSON.
+    """
+    extra = "".join(f", {c}" for c in keep)
+    return f"""
+WITH p AS (
+    SELECT {id_col} AS staging_id, {text_col} AS workflow_value{extra},
+           coalesce(json_valid({text_col}), false) AS parsed
+    FROM {table}),
+t AS (
+    SELECT *, CASE WHEN parsed THEN json_type(workflow_value) END AS jtype,
+           CASE WHEN parsed AND json_type(workflow_value) = 'OBJECT'
+                THEN len(json_keys(workflow_value)) = len(list_distinct(json_keys(workflow_value)))
+           END AS distinct_keys
+    FROM p),
+o AS (
+    SELECT *, coalesce(jtype = 'OBJECT' AND distinct_keys, false) AS object,
+           parsed AND NOT coalesce(jtype = 'OBJECT' AND distinct_keys, false) AS not_object
+    FROM t),
+f AS (
+    SELECT *,
+        CASE WHEN object THEN json_extract_string(workflow_value, '$.order_id') END AS order_id_text,
+        CASE WHEN object THEN json_extract_string(workflow_value, '$.order_ts') END AS order_ts_text,
+        CASE WHEN object THEN json_extract_string(workflow_value, '$.courier_id') END AS courier_id_text,
+        CASE WHEN object THEN json_extract_string(workflow_value, '$.rate') END AS rate_text,
+        CASE WHEN object THEN json_extract_string(workflow_value, '$.sum') END AS sum_text,
+        CASE WHEN object THEN json_extract_string(workflow_value, '$.tip_sum') END AS tip_text
+    FROM o),
+v AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(left(order_ts_text, 19), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+             THEN try_strptime(left(order_ts_text, 19), '%Y-%m-%d %H:%M:%S') END AS order_ts,
+        CASE WHEN regexp_full_match(rate_text, '\\s*[+-]?\\d+\\s*')
+             THEN TRY_CAST(trim(rate_text) AS INTEGER) END AS rate,
+        CASE WHEN regexp_full_match(sum_text, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+             THEN TRY_CAST(trim(sum_text) AS DECIMAL(38,18)) END AS sum_raw,
+        CASE WHEN regexp_full_match(tip_text, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+             THEN TRY_CAST(trim(tip_text) AS DECIMAL(38,18)) END AS tip_raw
+    FROM f)
+SELECT staging_id, workflow_value{extra},
+       CASE WHEN object THEN order_id_text END AS order_id, order_ts,
+       CASE WHEN object THEN courier_id_text END AS courier_id, rate, sum_raw, tip_raw,
+       CASE WHEN NOT parsed THEN 'not_json'
+            WHEN not_object THEN 'not_object'
+            WHEN order_ts_text IS NOT NULL AND order_ts IS NULL THEN 'bad_order_ts'
+            WHEN rate_text IS NOT NULL AND rate IS NULL THEN 'bad_rate'
+            WHEN sum_text IS NOT NULL AND (sum_raw IS NULL OR abs(round(sum_raw, 2)) >= 1000000000000)
+                 THEN 'bad_sum'
+            WHEN tip_text IS NOT NULL AND (tip_raw IS NULL OR abs(round(tip_raw, 2)) >= 1000000000000)
+                 THEN 'bad_tip_sum'
+       END AS reason
+FROM v
+"""
+
+
+TYPED_DELIVERIES_SQL = f"""
+SELECT staging_id, order_id, order_ts, courier_id, rate, sum_raw, tip_raw
+FROM ({typed_payloads_sql('delivery_staging', 'id', 'workflow_value')}) WHERE reason IS NULL
+"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+SELECT staging_id, workflow_value, reason
+FROM ({typed_payloads_sql('delivery_staging', 'id', 'workflow_value')}) WHERE reason IS NOT NULL
+"""

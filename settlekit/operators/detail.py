@@ -263,3 +263,51 @@ DIM_COURIERS_SQL = f"""
 SELECT courier_id, min(couriers_name) AS couriers_name FROM ({COURIER_PAIRS_SQL})
 WHERE courier_id IS NOT NULL GROUP BY courier_id HAVING count(*) = 1
 """
+
+
+def _sql_facts_chain() -> str:
+    from settlekit.functions.payloads import TYPED_DELIVERIES_SQL
+    return f"""
+candidates AS (
+    SELECT min(staging_id) AS fact_id, order_id, order_ts, courier_id, rate,
+           CAST(round(sum_raw, 2) AS DECIMAL(14,2)) AS sum_delivery,
+           CAST(round(tip_raw, 2) AS DECIMAL(14,2)) AS tip_sum
+    FROM ({TYPED_DELIVERIES_SQL})
+    GROUP BY order_id, order_ts, courier_id, rate, sum_raw, tip_raw),
+parents AS (
+    SELECT DISTINCT courier_id FROM (
+        SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                    THEN json_extract_string(payload, '$._id') END AS courier_id
+        FROM courier_feed)
+    WHERE courier_id IS NOT NULL),
+facts AS (
+    SELECT fact_id AS id, order_id, order_ts, CAST(NULL AS VARCHAR) AS delivery_id,
+           CAST(NULL AS TIMESTAMP) AS delivery_ts, courier_id, rate, sum_delivery, tip_sum
+    FROM candidates c
+    WHERE coalesce(sum_delivery > 0, true) AND coalesce(tip_sum >= 0, true)
+      AND coalesce(rate BETWEEN 0 AND 5, true)
+      AND (courier_id IS NULL OR courier_id IN (SELECT courier_id FROM parents)))"""
+
+
+# The detail load and its checks stated as SQL over the raw tables, for cross-checking.
+FACTS_CTE_SQL = _sql_facts_chain()
+
+FACT_DELIVERIES_SQL = f"WITH {FACTS_CTE_SQL} SELECT * FROM facts"
+
+CHECK_RANGES_SQL = f"""
+WITH {FACTS_CTE_SQL}
+SELECT 'sum_delivery_check' AS rule, order_id, order_ts, courier_id, rate, sum_delivery, tip_sum
+FROM candidates WHERE sum_delivery <= 0
+UNION ALL
+SELECT 'tip_sum_check', order_id, order_ts, courier_id, rate, sum_delivery, tip_sum
+FROM candidates WHERE tip_sum < 0
+UNION ALL
+SELECT 'rate_check', order_id, order_ts, courier_id, rate, sum_delivery, tip_sum
+FROM candidates WHERE rate < 0 OR rate > 5
+"""
+
+CHECK_FOREIGN_KEY_SQL = f"""
+WITH {FACTS_CTE_SQL}
+SELECT order_id, order_ts, courier_id, rate, sum_delivery, tip_sum FROM candidates
+WHERE courier_id IS NOT NULL AND courier_id NOT IN (SELECT courier_id FROM parents)
+"""

@@ -241,3 +241,51 @@ def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
                           b["courier_reward_sum"].alias("before_reward"),
                           a["a_courier_reward_sum"].alias("after_reward"))
             .where(F.col("change").isNotNull()))
+
+
+def _tier_case(s: str, n: str, what: str) -> str:
+    rates = ("0.05", "0.07", "0.08", "0.10")
+    minimums = ("100", "150", "175", "200")
+    values = rates if what == "rate" else minimums
+    return (f"CASE WHEN coalesce({n}, 0) = 0 THEN {values[3]} "
+            f"WHEN {s} < 4 * {n} THEN {values[0]} WHEN 2 * {s} < 9 * {n} THEN {values[1]} "
+            f"WHEN 10 * {s} < 49 * {n} THEN {values[2]} ELSE {values[3]} END")
+
+
+def _ledger_sql(scope: str) -> str:
+    from settlekit.operators.detail import DIM_COURIERS_SQL, FACTS_CTE_SQL
+    basis = ("PARTITION BY courier_id" if scope == "all_time"
+             else "PARTITION BY courier_id, settlement_year, settlement_month")
+    return f"""
+WITH {FACTS_CTE_SQL},
+names AS ({DIM_COURIERS_SQL}),
+periods AS (
+    SELECT *, CAST(year(order_ts) AS INTEGER) AS settlement_year,
+           CAST(month(order_ts) AS INTEGER) AS settlement_month FROM facts),
+rated AS (
+    SELECT *, sum(rate) OVER ({basis}) AS rs, count(rate) OVER ({basis}) AS rc FROM periods),
+paid AS (
+    SELECT *, CASE WHEN courier_id IS NULL THEN CAST(200 AS DECIMAL(18,4))
+              ELSE greatest(sum_delivery * ({_tier_case('rs', 'rc', 'rate')}),
+                            {_tier_case('rs', 'rc', 'minimum')}) END AS payout
+    FROM rated),
+g AS (
+    SELECT courier_id, settlement_year, settlement_month, min(id) AS id,
+           count(order_id) AS orders, sum(sum_delivery) AS total, sum(tip_sum) AS tips,
+           sum(rate) AS s, count(rate) AS n, sum(payout) AS pay
+    FROM paid GROUP BY courier_id, settlement_year, settlement_month)
+SELECT g.id, g.courier_id, names.couriers_name AS courier_name, settlement_year, settlement_month,
+       CAST(orders AS INTEGER) AS orders_count, CAST(total AS DECIMAL(14,2)) AS orders_total_sum,
+       CASE WHEN n > 0 THEN CAST(CAST((2000 * s + n) // (2 * n) AS DECIMAL(18,0)) * 0.001 AS DECIMAL(14,3)) END
+           AS rate_avg,
+       CAST(round(total * 0.25, 2) AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(round(pay, 2) AS DECIMAL(14,2)) AS courier_order_sum,
+       CAST(tips AS DECIMAL(14,2)) AS courier_tips_sum,
+       CAST(round(pay + tips * 0.95, 2) AS DECIMAL(14,2)) AS courier_reward_sum
+FROM g LEFT JOIN names ON g.courier_id = names.courier_id
+"""
+
+
+# The ledgers stated as SQL over the raw tables, for cross-checking.
+COURIER_LEDGER_SQL = _ledger_sql("all_time")
+COURIER_LEDGER_MONTHLY_SQL = _ledger_sql("month")

@@ -9,7 +9,15 @@ from settlekit.operators.audits import (
     RESTAURANT_NAME_COLLISIONS_SQL,
     poll_summary_sql,
 )
-from settlekit.operators.detail import COURIER_KEY_VIOLATIONS_SQL, DIM_COURIERS_SQL
+from settlekit.functions.payloads import PAYLOAD_QUARANTINE_SQL, TYPED_DELIVERIES_SQL
+from settlekit.operators.detail import (
+    CHECK_FOREIGN_KEY_SQL,
+    CHECK_RANGES_SQL,
+    COURIER_KEY_VIOLATIONS_SQL,
+    DIM_COURIERS_SQL,
+    FACT_DELIVERIES_SQL,
+)
+from settlekit.operators.ledger import COURIER_LEDGER_MONTHLY_SQL, COURIER_LEDGER_SQL
 from settlekit.operators.landing import NEW_PAYLOADS_SQL, STAGING_KEY_VIOLATIONS_SQL
 from settlekit.sources.documents import ORDER_WINDOW_COUNT_SQL, ORDERS_IN_WINDOW_SQL
 
@@ -23,4 +31,11 @@ ORACLE_SQL: dict[str, str] = {
     "restaurant_name_collisions": RESTAURANT_NAME_COLLISIONS_SQL,
     "courier_name_history": COURIER_NAME_HISTORY_SQL,
     "poll_summary": poll_summary_sql(NEW_PAYLOADS_SQL),
+    "typed_deliveries": TYPED_DELIVERIES_SQL,
+    "payload_quarantine": PAYLOAD_QUARANTINE_SQL,
+    "fact_deliveries": FACT_DELIVERIES_SQL,
+    "check_ranges": CHECK_RANGES_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "courier_ledger": COURIER_LEDGER_SQL,
+    "courier_ledger_monthly": COURIER_LEDGER_MONTHLY_SQL,
 }

@@ -289,3 +289,83 @@ FROM g LEFT JOIN names ON g.courier_id = names.courier_id
 # The ledgers stated as SQL over the raw tables, for cross-checking.
 COURIER_LEDGER_SQL = _ledger_sql("all_time")
 COURIER_LEDGER_MONTHLY_SQL = _ledger_sql("month")
+
+
+def _tier_sql(scope_partition: str, select: str, where: str = "") -> str:
+    from settlekit.operators.detail import FACTS_CTE_SQL
+    return f"""
+WITH {FACTS_CTE_SQL},
+periods AS (
+    SELECT *, CAST(year(order_ts) AS INTEGER) AS settlement_year,
+           CAST(month(order_ts) AS INTEGER) AS settlement_month FROM facts),
+rated AS (
+    SELECT *, sum(rate) OVER (PARTITION BY {scope_partition}) AS rs,
+           count(rate) OVER (PARTITION BY {scope_partition}) AS rc FROM periods),
+tiered AS (
+    SELECT *, CAST({_tier_case('rs', 'rc', 'rate')} AS DECIMAL(3,2)) AS rate_coef,
+           CAST({_tier_case('rs', 'rc', 'minimum')} AS DECIMAL(14,2)) AS minimum_payout
+    FROM rated),
+payouts AS (
+    SELECT id AS fact_id, courier_id, settlement_year, settlement_month, sum_delivery,
+           CASE WHEN courier_id IS NOT NULL THEN rate_coef END AS rate_coef,
+           CASE WHEN courier_id IS NULL THEN CAST(200 AS DECIMAL(18,4))
+                ELSE CAST(greatest(sum_delivery * rate_coef, minimum_payout) AS DECIMAL(18,4)) END
+               AS payout,
+           CASE WHEN courier_id IS NULL THEN 200 ELSE minimum_payout END AS minimum_payout
+    FROM tiered)
+{select} {where}
+"""
+
+
+# Tiers, payouts and their summaries stated as SQL over the raw tables, for cross-checking.
+COURIER_TIERS_SQL = _tier_sql("courier_id", """
+SELECT courier_id, count(rate) AS rating_count, CAST(sum(rate) AS BIGINT) AS rating_sum,
+       any_value(rate_coef) AS rate_coef, any_value(minimum_payout) AS minimum_payout
+FROM tiered WHERE courier_id IS NOT NULL GROUP BY courier_id""")
+
+MONTHLY_COURIER_TIERS_SQL = _tier_sql("courier_id, settlement_year, settlement_month", """
+SELECT courier_id, settlement_year, settlement_month, count(rate) AS rating_count,
+       CAST(sum(rate) AS BIGINT) AS rating_sum, any_value(rate_coef) AS rate_coef,
+       any_value(minimum_payout) AS minimum_payout
+FROM tiered WHERE courier_id IS NOT NULL
+GROUP BY courier_id, settlement_year, settlement_month""")
+
+DELIVERY_PAYOUTS_SQL = _tier_sql("courier_id", """
+SELECT fact_id, courier_id, settlement_year, settlement_month, sum_delivery, rate_coef, payout
+FROM payouts""")
+
+MINIMUM_PAYOUT_SHARE_SQL = _tier_sql("courier_id", """
+SELECT settlement_year, settlement_month, rate_coef, count(*) AS deliveries,
+       count(*) FILTER (WHERE payout = minimum_payout) AS at_minimum,
+       count(*) FILTER (WHERE payout = minimum_payout) / count(*) AS share
+FROM payouts WHERE courier_id IS NOT NULL
+GROUP BY settlement_year, settlement_month, rate_coef""")
+
+MONTHLY_SETTLEMENT_TOTALS_SQL = f"""
+WITH ledger AS ({COURIER_LEDGER_SQL})
+SELECT settlement_year, settlement_month, count(*) AS couriers,
+       CAST(sum(orders_count) AS BIGINT) AS orders_count,
+       CAST(sum(orders_total_sum) AS DECIMAL(24,2)) AS orders_total_sum,
+       CAST(sum(order_processing_fee) AS DECIMAL(24,2)) AS order_processing_fee,
+       CAST(sum(courier_order_sum) AS DECIMAL(24,2)) AS courier_order_sum,
+       CAST(sum(courier_tips_sum) AS DECIMAL(24,2)) AS courier_tips_sum,
+       CAST(sum(courier_reward_sum) AS DECIMAL(24,2)) AS courier_reward_sum
+FROM ledger GROUP BY settlement_year, settlement_month
+"""
+
+TIER_SCOPE_DIFFERENCES_SQL = f"""
+WITH a AS ({COURIER_LEDGER_SQL}), m AS ({COURIER_LEDGER_MONTHLY_SQL}),
+t AS ({COURIER_TIERS_SQL}), mt AS ({MONTHLY_COURIER_TIERS_SQL})
+SELECT a.courier_id, a.settlement_year, a.settlement_month, t.rate_coef AS all_time_rate,
+       coalesce(mt.rate_coef, CAST(0.10 AS DECIMAL(3,2))) AS month_rate,
+       a.courier_order_sum AS all_time_order_sum, m.courier_order_sum AS month_order_sum
+FROM a
+JOIN t ON a.courier_id = t.courier_id
+JOIN m ON a.courier_id = m.courier_id
+      AND a.settlement_year IS NOT DISTINCT FROM m.settlement_year
+      AND a.settlement_month IS NOT DISTINCT FROM m.settlement_month
+LEFT JOIN mt ON a.courier_id = mt.courier_id
+      AND a.settlement_year IS NOT DISTINCT FROM mt.settlement_year
+      AND a.settlement_month IS NOT DISTINCT FROM mt.settlement_month
+WHERE t.rate_coef <> coalesce(mt.rate_coef, CAST(0.10 AS DECIMAL(3,2)))
+"""

@@ -17,7 +17,17 @@ from settlekit.operators.detail import (
     DIM_COURIERS_SQL,
     FACT_DELIVERIES_SQL,
 )
-from settlekit.operators.ledger import COURIER_LEDGER_MONTHLY_SQL, COURIER_LEDGER_SQL
+from settlekit.operators.audits import audit_sql
+from settlekit.operators.ledger import (
+    COURIER_LEDGER_MONTHLY_SQL,
+    COURIER_LEDGER_SQL,
+    COURIER_TIERS_SQL,
+    DELIVERY_PAYOUTS_SQL,
+    MINIMUM_PAYOUT_SHARE_SQL,
+    MONTHLY_COURIER_TIERS_SQL,
+    MONTHLY_SETTLEMENT_TOTALS_SQL,
+    TIER_SCOPE_DIFFERENCES_SQL,
+)
 from settlekit.operators.landing import NEW_PAYLOADS_SQL, STAGING_KEY_VIOLATIONS_SQL
 from settlekit.sources.documents import ORDER_WINDOW_COUNT_SQL, ORDERS_IN_WINDOW_SQL
 
@@ -38,4 +48,11 @@ ORACLE_SQL: dict[str, str] = {
     "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
     "courier_ledger": COURIER_LEDGER_SQL,
     "courier_ledger_monthly": COURIER_LEDGER_MONTHLY_SQL,
+    "courier_tiers": COURIER_TIERS_SQL,
+    "monthly_courier_tiers": MONTHLY_COURIER_TIERS_SQL,
+    "delivery_payouts": DELIVERY_PAYOUTS_SQL,
+    "minimum_payout_share": MINIMUM_PAYOUT_SHARE_SQL,
+    "monthly_settlement_totals": MONTHLY_SETTLEMENT_TOTALS_SQL,
+    "tier_scope_differences": TIER_SCOPE_DIFFERENCES_SQL,
+    **audit_sql(),
 }

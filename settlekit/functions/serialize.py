@@ -57,3 +57,7 @@ def serialize(record: Column) -> Column:
         lambda e: F.concat(quote(e["key"]), F.lit(": "), value_text(e["value"])),
     )
     return F.concat(F.lit("{"), F.array_join(items, ", "), F.lit("}"))
+
+
+# Serializing the parsed courier records gives back the stored texts, stated as SQL.
+COURIER_RECORD_TEXT_SQL = "SELECT fetch_id, payload AS text FROM courier_feed"

@@ -265,14 +265,18 @@ WHERE courier_id IS NOT NULL GROUP BY courier_id HAVING count(*) = 1
 """
 
 
-def _sql_facts_chain() -> str:
-    from settlekit.functions.payloads import TYPED_DELIVERIES_SQL
+def facts_cte_sql(staging: str = "delivery_staging") -> str:
+    """CTEs candidates, parents and facts over a staging table or CTE named ``staging``."""
+    from settlekit.functions.payloads import typed_payloads_sql
+    typed = typed_payloads_sql(staging, "id", "workflow_value", ("from_date", "to_date"))
     return f"""
+typed_all AS ({typed}),
 candidates AS (
-    SELECT min(staging_id) AS fact_id, order_id, order_ts, courier_id, rate,
+    SELECT min(staging_id) AS fact_id, min((from_date, to_date)) AS w, order_id, order_ts,
+           courier_id, rate,
            CAST(round(sum_raw, 2) AS DECIMAL(14,2)) AS sum_delivery,
            CAST(round(tip_raw, 2) AS DECIMAL(14,2)) AS tip_sum
-    FROM ({TYPED_DELIVERIES_SQL})
+    FROM typed_all WHERE reason IS NULL
     GROUP BY order_id, order_ts, courier_id, rate, sum_raw, tip_raw),
 parents AS (
     SELECT DISTINCT courier_id FROM (
@@ -290,7 +294,7 @@ facts AS (
 
 
 # The detail load and its checks stated as SQL over the raw tables, for cross-checking.
-FACTS_CTE_SQL = _sql_facts_chain()
+FACTS_CTE_SQL = facts_cte_sql()
 
 FACT_DELIVERIES_SQL = f"WITH {FACTS_CTE_SQL} SELECT * FROM facts"
 

@@ -252,12 +252,13 @@ def _tier_case(s: str, n: str, what: str) -> str:
             f"WHEN 10 * {s} < 49 * {n} THEN {values[2]} ELSE {values[3]} END")
 
 
-def _ledger_sql(scope: str) -> str:
-    from settlekit.operators.detail import DIM_COURIERS_SQL, FACTS_CTE_SQL
+def ledger_sql(scope: str, prelude: str = "", staging: str = "delivery_staging") -> str:
+    """The ledger as SQL; ``prelude`` may define CTEs, such as ``staging``, that come first."""
+    from settlekit.operators.detail import DIM_COURIERS_SQL, facts_cte_sql
     basis = ("PARTITION BY courier_id" if scope == "all_time"
              else "PARTITION BY courier_id, settlement_year, settlement_month")
     return f"""
-WITH {FACTS_CTE_SQL},
+WITH {prelude}{facts_cte_sql(staging)},
 names AS ({DIM_COURIERS_SQL}),
 periods AS (
     SELECT *, CAST(year(order_ts) AS INTEGER) AS settlement_year,
@@ -287,8 +288,8 @@ FROM g LEFT JOIN names ON g.courier_id = names.courier_id
 
 
 # The ledgers stated as SQL over the raw tables, for cross-checking.
-COURIER_LEDGER_SQL = _ledger_sql("all_time")
-COURIER_LEDGER_MONTHLY_SQL = _ledger_sql("month")
+COURIER_LEDGER_SQL = ledger_sql("all_time")
+COURIER_LEDGER_MONTHLY_SQL = ledger_sql("month")
 
 
 def _tier_sql(scope_partition: str, select: str, where: str = "") -> str:

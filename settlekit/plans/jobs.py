@@ -23,7 +23,7 @@ from settlekit.plans import settlement as ST
 from settlekit.plans import warehouse as W
 from settlekit.session import configure, run_folder
 from settlekit.sources import documents
-from settlekit.sources.raw import read_raw
+from settlekit.sources.raw import raw_location, read_raw
 from settlekit.sources.tables import Warehouse
 
 
@@ -35,7 +35,7 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def detail_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
     """A warehouse whose staging holds the earlier loads and the courier polls, with dds built."""
     wh = new_warehouse(spark, label)
-    W.seed_deliveries(wh, read_raw(spark, folder, "delivery_staging"))
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
     W.land_dimension(wh, "stg.couriers", read_raw(spark, folder, "courier_feed"))
     W.rebuild_detail(wh)
     return wh
@@ -44,7 +44,7 @@ def detail_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
 def refreshed_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
     """A warehouse after one full scheduled run over all feeds."""
     wh = new_warehouse(spark, label)
-    W.seed_deliveries(wh, read_raw(spark, folder, "delivery_staging"))
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
     W.refresh(wh, read_raw(spark, folder, "courier_feed"), read_raw(spark, folder, "restaurant_feed"),
               read_raw(spark, folder, "delivery_feed"))
     return wh
@@ -64,7 +64,7 @@ def candidates(spark: SparkSession, folder: str) -> DataFrame:
 def landed_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Staging after landing the delivery feed, typed; untypable rows skipped."""
     wh = new_warehouse(spark, "landed")
-    W.seed_deliveries(wh, read_raw(spark, folder, "delivery_staging"))
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
     W.land_deliveries(wh, read_raw(spark, folder, "delivery_feed"))
     typed = D.type_payloads(W.read(wh, "stg.deliveries"), keep=("from_date", "to_date"))
     return typed.where(F.col("reason").isNull())
@@ -145,7 +145,7 @@ def land_restaurant_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark, "land_deliveries")
-    W.seed_deliveries(wh, read_raw(spark, folder, "delivery_staging"))
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
     W.land_deliveries(wh, read_raw(spark, folder, "delivery_feed"))
     return W.read(wh, "stg.deliveries")
 

@@ -89,10 +89,13 @@ def key_violations(df: DataFrame, key: list[str], nullable: bool = False) -> Dat
 
 
 # -- landing ----------------------------------------------------------------
-def seed_deliveries(wh: Warehouse, staged_rows: DataFrame) -> None:
-    """Start stg.deliveries from rows landed by earlier loads, when the table is empty."""
+def seed_deliveries(wh: Warehouse, staged_location: str) -> None:
+    """Start stg.deliveries from the Parquet rows landed by earlier loads, when the table is empty.
+
+    The earlier rows are attached in place, not copied.
+    """
     if not wh.exists("stg.deliveries"):
-        wh.append("stg.deliveries", staged_rows.select(*STG_DELIVERIES.fieldNames()))
+        wh.attach("stg.deliveries", staged_location)
 
 
 def land_dimension(wh: Warehouse, table: str, feed: DataFrame) -> None:

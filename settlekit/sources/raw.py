@@ -11,3 +11,8 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table, stored as ``<folder>/<name>.parquet``, with its declared schema."""
     schema = RAW_TABLES[name]
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def raw_location(folder: str, name: str) -> str:
+    """Where a raw table lies: ``<folder>/<name>.parquet``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from settlekit.operators import landing as L
 from settlekit.plans import warehouse as W
-from settlekit.sources.raw import read_raw
+from settlekit.sources.raw import raw_location, read_raw
 from settlekit.sources.tables import Warehouse
 from tests.helpers import data_dir
 
@@ -25,14 +25,14 @@ def test_delivery_landing_is_idempotent_and_batch_free(spark):
     staging = read_raw(spark, folder, "delivery_staging")
 
     one = fresh(spark)
-    W.seed_deliveries(one, staging)
+    W.seed_deliveries(one, raw_location(folder, "delivery_staging"))
     W.land_deliveries(one, feed)
     once = W.read(one, "stg.deliveries")
     W.land_deliveries(one, feed)
     assert rows(W.read(one, "stg.deliveries")) == rows(once)
 
     many = fresh(spark)
-    W.seed_deliveries(many, staging)
+    W.seed_deliveries(many, raw_location(folder, "delivery_staging"))
     times = [r[0] for r in feed.select("polled_at").distinct().orderBy("polled_at").collect()]
     for lo, hi in ((times[0], times[20]), (times[21], times[40]), (times[41], times[-1])):
         W.land_deliveries(many, feed.where(F.col("polled_at").between(lo, hi)))

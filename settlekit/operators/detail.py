@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions import payloads as P
 from settlekit.schemas import DDS_DELIVERIES, DDS_QUARANTINE, TS
+from settlekit.sources.tables import conform
 
 TYPED_KEY = ["order_id", "order_ts", "courier_id", "rate", "sum_raw", "tip_raw"]
 CANDIDATE_COLUMNS = ["order_id", "order_ts", "courier_id", "rate", "sum_delivery", "tip_sum"]
@@ -150,13 +151,7 @@ def untypable(typed_all: DataFrame) -> DataFrame:
 
 
 def _quarantine_layout(df: DataFrame) -> DataFrame:
-    cols = []
-    for field in DDS_QUARANTINE.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return conform(df, DDS_QUARANTINE)
 
 
 def build_facts(staging: DataFrame, courier_feed: DataFrame):

@@ -63,6 +63,17 @@ TABLE_SCHEMAS = {
 }
 
 
+LAYER_TABLES = ("stg.restaurants", "stg.couriers", "stg.deliveries", "dds.restaurants",
+                "dds.couriers", "dds.deliveries", "cdm.dm_courier_ledger")
+
+
+def create_layers(wh: Warehouse) -> None:
+    """Create the seven layer tables, empty, where they do not exist yet; safe to rerun."""
+    for table in LAYER_TABLES:
+        if not wh.exists(table):
+            wh.replace(table, wh.spark.createDataFrame([], TABLE_SCHEMAS[table]))
+
+
 class ValidationError(RuntimeError):
     """A table about to be published breaks one of its keys or rules."""
 

@@ -34,25 +34,61 @@ def first_fetches(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
                     "fetches"))
 
 
+# Incoming texts whose 64-bit hashes may be broadcast to filter staging map-side:
+# 8 million hashes are about 64 MB on every executor.
+BROADCAST_HASH_LIMIT = 8_000_000
+
+
+def matching_hashes(existing: DataFrame, incoming: DataFrame, keys: list[str],
+                    broadcast_limit: int = BROADCAST_HASH_LIMIT) -> DataFrame:
+    """``existing`` cut down, map-side, to rows whose key hash occurs in ``incoming``.
+
+    The incoming hashes are broadcast only when their count is within
+    ``broadcast_limit``; otherwise ``existing`` is returned whole, and the exact
+    join that follows shuffles it as usual. Hash collisions only keep extra
+    rows; the exact comparison after this filter decides.
+    """
+    hashes = incoming.select(F.xxhash64(*keys).alias("_h")).distinct()
+    if hashes.count() > broadcast_limit:
+        return existing
+    return (existing.withColumn("_h", F.xxhash64(*keys))
+            .join(F.broadcast(hashes), "_h", "left_semi").drop("_h"))
+
+
+def not_staged(incoming: DataFrame, staged_texts: DataFrame, candidates: DataFrame | None = None,
+               broadcast_limit: int = BROADCAST_HASH_LIMIT) -> DataFrame:
+    """Rows of ``incoming`` whose ``payload`` equals no staged text (byte comparison).
+
+    Staging grows with every landing, so it is not shuffled: the hashes of the
+    incoming texts are broadcast, once their count is checked against
+    ``broadcast_limit``, and staging is filtered map-side to the texts whose
+    hash matches. Only those few texts meet the incoming ones in the exact
+    anti join. Past the limit, a plain anti join against all staged texts is used.
+    ``candidates`` may give the raw ``payload`` rows behind ``incoming``, which
+    are cheaper to hash than the aggregated rows.
+    """
+    texts = staged_texts.where(F.col("text").isNotNull()).withColumnRenamed("text", "payload")
+    source = incoming if candidates is None else candidates
+    texts = matching_hashes(texts, source.where(F.col("payload").isNotNull()), ["payload"],
+                            broadcast_limit)
+    return incoming.join(texts, "payload", "left_anti")
+
+
 def new_payloads(feed: DataFrame, staged: DataFrame) -> DataFrame:
     """Distinct feed texts equal to no staged text, with the poll that first brought them.
 
     Columns: payload, first_polled_at, first_fetch_id, from_date, to_date, fetches.
     """
     firsts = first_fetches(feed, extra=("window_from", "window_to"))
-    staged_texts = staged.select(F.col("workflow_value").alias("payload")).where(
-        F.col("payload").isNotNull())
-    return (firsts.join(staged_texts, "payload", "left_anti")
-            .select("payload", "first_polled_at", "first_fetch_id",
-                    F.col("window_from").alias("from_date"),
-                    F.col("window_to").alias("to_date"), "fetches"))
+    new = not_staged(firsts, staged.select(F.col("workflow_value").alias("text")), feed)
+    return new.select("payload", "first_polled_at", "first_fetch_id",
+                      F.col("window_from").alias("from_date"),
+                      F.col("window_to").alias("to_date"), "fetches")
 
 
 def new_dimension_texts(feed: DataFrame, staged: DataFrame) -> DataFrame:
     """Distinct dimension feed texts not yet staged, with their first fetch id."""
-    firsts = first_fetches(feed)
-    staged_texts = staged.select(F.col("workflow_value").alias("payload"))
-    return firsts.join(staged_texts, "payload", "left_anti")
+    return not_staged(first_fetches(feed), staged.select(F.col("workflow_value").alias("text")), feed)
 
 
 def assign_ids(new: DataFrame, staged: DataFrame, feed: DataFrame,

@@ -241,7 +241,8 @@ def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
 
     Staged rows above the typed watermark are typed; a new typed row is
     dropped when its typed values already occur among the candidates behind
-    the table (a null-safe anti join on the six typed columns). Untypable
+    the table (a null-safe anti join on the six typed columns, against only
+    the earlier candidates whose key hash matches a new one). Untypable
     rows and rule failures go to quarantine. The typed table, which carries
     the watermark, is published last, so a rerun after a failure repeats the
     step without adding anything twice.
@@ -255,8 +256,10 @@ def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
     typed_p = wh.stage("dds.delivery_typed", typed_new.select(*DDS_TYPED.fieldNames()), "append")
     typed = wh.read_pending(typed_p, DDS_TYPED)
 
-    old = read(wh, "dds.delivery_candidates").select(*[F.col(c).alias(f"o_{c}") for c in D.TYPED_KEY])
     fresh = typed.where(F.col("reason").isNull())
+    earlier = L.matching_hashes(read(wh, "dds.delivery_candidates").select(*D.TYPED_KEY),
+                                fresh, D.TYPED_KEY)
+    old = earlier.select(*[F.col(c).alias(f"o_{c}") for c in D.TYPED_KEY])
     cond = None
     for c in D.TYPED_KEY:
         e = fresh[c].eqNullSafe(old[f"o_{c}"])

@@ -65,3 +65,13 @@ def test_dimension_landing(spark):
     staged = W.read(wh, "stg.couriers")
     assert staged.count() == feed.select("payload").distinct().count()
     assert staged.select("id").distinct().count() == staged.count()
+
+
+def test_unstaged_texts_same_with_and_without_broadcast_filter(spark):
+    folder = data_dir("sf0.01")
+    feed = read_raw(spark, folder, "delivery_feed")
+    staged = read_raw(spark, folder, "delivery_staging").select(F.col("workflow_value").alias("text"))
+    firsts = L.first_fetches(feed)
+    filtered = {r.payload for r in L.not_staged(firsts, staged, feed).collect()}
+    plain = {r.payload for r in L.not_staged(firsts, staged, feed, broadcast_limit=0).collect()}
+    assert filtered == plain and filtered

@@ -154,23 +154,6 @@ def _quarantine_layout(df: DataFrame) -> DataFrame:
     return conform(df, DDS_QUARANTINE)
 
 
-def build_facts(staging: DataFrame, courier_feed: DataFrame):
-    """Facts, quarantined rows and typed keys for a full detail load.
-
-    Returns (facts, quarantine, typed_keys): facts in the dds.deliveries
-    layout; quarantine rows for untypable payloads and rule failures; the
-    distinct typed values behind the load, used to skip repeats on append.
-    """
-    typed_all = type_payloads(staging)
-    typed = typed_all.where(F.col("reason").isNull())
-    candidates = fact_candidates(typed)
-    checked = with_known_courier(candidates, courier_ids(courier_feed))
-    facts = facts_from_candidates(checked)
-    quarantine = untypable(typed_all).unionByName(rule_violations(checked))
-    keys = typed.select(*TYPED_KEY).distinct()
-    return facts, quarantine, keys
-
-
 def cascade_delete(facts: DataFrame, deleted: DataFrame) -> DataFrame:
     """Facts without the deleted couriers' rows; facts with a NULL courier always stay."""
     gone = deleted.select("courier_id").where(F.col("courier_id").isNotNull()).distinct()

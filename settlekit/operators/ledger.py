@@ -370,3 +370,47 @@ LEFT JOIN mt ON a.courier_id = mt.courier_id
       AND a.settlement_month IS NOT DISTINCT FROM mt.settlement_month
 WHERE t.rate_coef <> coalesce(mt.rate_coef, CAST(0.10 AS DECIMAL(3,2)))
 """
+
+
+def top_couriers_by_month(facts: DataFrame, ledger: DataFrame, k: int = 5) -> DataFrame:
+    """Per settlement month, the ``k`` couriers with the most deliveries and their share.
+
+    A report of how concentrated the month's work is, for example on a fleet account. The
+    facts are aggregated per courier-month first; the ranking window then runs per month over
+    those rows only. Ties are broken by courier id; NULL couriers and the NULL period are left
+    out.
+    """
+    month = ["settlement_year", "settlement_month"]
+    per = (with_period(facts.where(F.col("courier_id").isNotNull() & F.col("order_ts").isNotNull()))
+           .groupBy("courier_id", *month).agg(F.count(F.lit(1)).alias("deliveries")))
+    w = Window.partitionBy(*month)
+    ranked = (per.withColumn("month_deliveries", F.sum("deliveries").over(w))
+              .withColumn("rank", F.row_number().over(w.orderBy(F.desc("deliveries"), "courier_id")))
+              .where(F.col("rank") <= k))
+    paid = ledger.select("courier_id", *month, "courier_name", "courier_order_sum")
+    return (ranked.join(paid, ["courier_id", *month], "left")
+            .select(*month, F.col("rank").cast("int").alias("rank"), "courier_id", "courier_name",
+                    "deliveries", (F.col("deliveries") / F.col("month_deliveries")).alias("share"),
+                    "courier_order_sum"))
+
+
+def top_couriers_by_month_sql(facts_cte: str, ledger_sql: str, k: int = 5) -> str:
+    """The report stated as SQL, given a facts CTE list and a ledger query."""
+    return f"""
+WITH {facts_cte},
+per AS (
+    SELECT courier_id, CAST(year(order_ts) AS INTEGER) AS settlement_year,
+           CAST(month(order_ts) AS INTEGER) AS settlement_month, count(*) AS deliveries
+    FROM facts WHERE courier_id IS NOT NULL AND order_ts IS NOT NULL GROUP BY 1, 2, 3),
+r AS (
+    SELECT *, sum(deliveries) OVER (PARTITION BY settlement_year, settlement_month) AS md,
+           row_number() OVER (PARTITION BY settlement_year, settlement_month
+                              ORDER BY deliveries DESC, courier_id) AS rank
+    FROM per),
+l AS ({ledger_sql})
+SELECT r.settlement_year, r.settlement_month, CAST(rank AS INTEGER) AS rank, r.courier_id,
+       l.courier_name, deliveries, deliveries / md AS share, l.courier_order_sum
+FROM r LEFT JOIN l ON r.courier_id = l.courier_id AND r.settlement_year = l.settlement_year
+    AND r.settlement_month = l.settlement_month
+WHERE rank <= {k}
+"""

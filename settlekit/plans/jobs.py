@@ -313,3 +313,17 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sorted_page(spark: SparkSession, folder: str, offset: int = 0, limit: int = 50) -> DataFrame:
     return D.sorted_page(dim_couriers(spark, folder), offset, limit)
 
+
+
+def ledger_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per settlement month, whether the rebuilt ledger accounts for every fact."""
+    wh = detail_warehouse(spark, folder, "ledger_fact_reconciliation")
+    ledger = W.rebuild_ledger(wh)
+    return A.ledger_fact_reconciliation(W.read(wh, "dds.deliveries"), ledger)
+
+
+def top_couriers_by_month(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per settlement month, the couriers with the most deliveries, their share and payout."""
+    wh = detail_warehouse(spark, folder, "top_couriers_by_month")
+    ledger = W.rebuild_ledger(wh)
+    return G.top_couriers_by_month(W.read(wh, "dds.deliveries"), ledger, k)

@@ -19,7 +19,7 @@ from settlekit.operators.detail import (
     FACT_DELIVERIES_SQL,
     facts_cte_sql,
 )
-from settlekit.operators.audits import audit_sql
+from settlekit.operators.audits import audit_sql, ledger_fact_reconciliation_sql
 from settlekit.operators.ledger import (
     COURIER_LEDGER_MONTHLY_SQL,
     COURIER_LEDGER_SQL,
@@ -30,6 +30,7 @@ from settlekit.operators.ledger import (
     MONTHLY_SETTLEMENT_TOTALS_SQL,
     TIER_SCOPE_DIFFERENCES_SQL,
     ledger_sql,
+    top_couriers_by_month_sql,
 )
 from settlekit.operators.landing import NEW_PAYLOADS_SQL, STAGING_KEY_VIOLATIONS_SQL
 from settlekit.sources.documents import ORDER_WINDOW_COUNT_SQL, ORDERS_IN_WINDOW_SQL
@@ -178,4 +179,6 @@ ORACLE_SQL: dict[str, str] = {
     "settlement_run": SETTLEMENT_RUN_SQL,
     "settlement_backfill": SETTLEMENT_BACKFILL_SQL,
     "json_serialize": COURIER_RECORD_TEXT_SQL,
+    "ledger_fact_reconciliation": ledger_fact_reconciliation_sql(facts_cte_sql(), COURIER_LEDGER_SQL),
+    "top_couriers_by_month": top_couriers_by_month_sql(facts_cte_sql(), COURIER_LEDGER_SQL),
 }

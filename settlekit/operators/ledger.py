@@ -372,23 +372,29 @@ WHERE t.rate_coef <> coalesce(mt.rate_coef, CAST(0.10 AS DECIMAL(3,2)))
 """
 
 
-def top_couriers_by_month(facts: DataFrame, ledger: DataFrame, k: int = 5) -> DataFrame:
+def top_couriers_by_month(facts: DataFrame, ledger: DataFrame, k: int = 5,
+                          buckets: int = 64) -> DataFrame:
     """Per settlement month, the ``k`` couriers with the most deliveries and their share.
 
     A report of how concentrated the month's work is, for example on a fleet account. The
-    facts are aggregated per courier-month first; the ranking window then runs per month over
-    those rows only. Ties are broken by courier id; NULL couriers and the NULL period are left
-    out.
+    facts are aggregated per courier-month first. The ranking is exact but never puts a whole
+    month in one task: couriers are spread over ``buckets`` by a hash of their id, the top
+    ``k`` of each (month, bucket) are kept, and only those ``k * buckets`` rows per month are
+    ranked again. Ties are broken by courier id; NULL couriers and the NULL period are left out.
     """
     month = ["settlement_year", "settlement_month"]
+    order = [F.desc("deliveries"), F.col("courier_id")]
     per = (with_period(facts.where(F.col("courier_id").isNotNull() & F.col("order_ts").isNotNull()))
            .groupBy("courier_id", *month).agg(F.count(F.lit(1)).alias("deliveries")))
-    w = Window.partitionBy(*month)
-    ranked = (per.withColumn("month_deliveries", F.sum("deliveries").over(w))
-              .withColumn("rank", F.row_number().over(w.orderBy(F.desc("deliveries"), "courier_id")))
+    bucketed = per.withColumn("_b", F.pmod(F.xxhash64("courier_id"), F.lit(buckets)))
+    local = (bucketed.withColumn("_r", F.row_number().over(
+                Window.partitionBy(*month, "_b").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_r", "_b"))
+    ranked = (local.withColumn("rank", F.row_number().over(Window.partitionBy(*month).orderBy(*order)))
               .where(F.col("rank") <= k))
+    totals = per.groupBy(*month).agg(F.sum("deliveries").alias("month_deliveries"))
     paid = ledger.select("courier_id", *month, "courier_name", "courier_order_sum")
-    return (ranked.join(paid, ["courier_id", *month], "left")
+    return (ranked.join(totals, month).join(paid, ["courier_id", *month], "left")
             .select(*month, F.col("rank").cast("int").alias("rank"), "courier_id", "courier_name",
                     "deliveries", (F.col("deliveries") / F.col("month_deliveries")).alias("share"),
                     "courier_order_sum"))

@@ -74,6 +74,18 @@ def create_layers(wh: Warehouse) -> None:
             wh.replace(table, wh.spark.createDataFrame([], TABLE_SCHEMAS[table]))
 
 
+def run_concurrently(*steps):
+    """Run independent steps as concurrent Spark jobs from driver threads; results in order.
+
+    Steps must touch different tables. The first failure is raised after all steps end.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class ValidationError(RuntimeError):
     """A table about to be published breaks one of its keys or rules."""
 
@@ -127,9 +139,10 @@ def land_deliveries(wh: Warehouse, feed: DataFrame) -> None:
 def stage_dimensions(wh: Warehouse):
     """Stage dds.couriers, dds.restaurants and the courier key report from staging."""
     pairs = D.courier_pairs(read(wh, "stg.couriers"))
-    violations = wh.stage("dds.courier_key_violations", D.courier_key_violations(pairs), "replace")
-    couriers = wh.stage("dds.couriers", D.dim_couriers(pairs), "replace")
-    restaurants = wh.stage("dds.restaurants", D.dim_restaurants(read(wh, "stg.restaurants")), "replace")
+    violations, couriers, restaurants = run_concurrently(
+        lambda: wh.stage("dds.courier_key_violations", D.courier_key_violations(pairs), "replace"),
+        lambda: wh.stage("dds.couriers", D.dim_couriers(pairs), "replace"),
+        lambda: wh.stage("dds.restaurants", D.dim_restaurants(read(wh, "stg.restaurants")), "replace"))
     assert_empty(labelled(key_violations(wh.read_pending(couriers, DDS_COURIERS), ["courier_id"]),
                           "dds.couriers key")
                  .unionByName(labelled(key_violations(wh.read_pending(restaurants, DDS_RESTAURANTS),
@@ -151,9 +164,10 @@ def stage_facts(wh: Warehouse):
     cand = wh.stage("dds.delivery_candidates", candidates, "replace")
     checked = wh.read_pending(cand, DDS_CANDIDATES)
 
-    facts = wh.stage("dds.deliveries", D.facts_from_candidates(checked), "replace")
-    quarantine = wh.stage("dds.delivery_quarantine",
-                          D.untypable(typed).unionByName(D.rule_violations(checked)), "replace")
+    facts, quarantine = run_concurrently(
+        lambda: wh.stage("dds.deliveries", D.facts_from_candidates(checked), "replace"),
+        lambda: wh.stage("dds.delivery_quarantine",
+                         D.untypable(typed).unionByName(D.rule_violations(checked)), "replace"))
     validate_facts(wh.read_pending(facts, DDS_DELIVERIES))
     return [cand, facts, quarantine]
 
@@ -185,8 +199,8 @@ def validate_facts(facts: DataFrame) -> None:
 
 def rebuild_detail(wh: Warehouse) -> None:
     """Rebuild the dds layer from the stg layer, publishing only after every table validates."""
-    pending = stage_dimensions(wh) + stage_facts(wh)
-    wh.publish(*pending)
+    dims, facts = run_concurrently(lambda: stage_dimensions(wh), lambda: stage_facts(wh))
+    wh.publish(*dims, *facts)
 
 
 # -- ledger -------------------------------------------------------------------
@@ -202,9 +216,10 @@ def rebuild_ledger(wh: Warehouse, scope: str = "all_time",
     """Replace cdm.dm_courier_ledger with the ledger of the current facts and return it."""
     facts = read(wh, "dds.deliveries")
     couriers = read(wh, "dds.couriers")
-    validate_facts(facts)
-    pending = wh.stage("cdm.dm_courier_ledger", G.courier_ledger(facts, couriers, scope, tiers),
-                       "replace")
+    _, pending = run_concurrently(
+        lambda: validate_facts(facts),
+        lambda: wh.stage("cdm.dm_courier_ledger", G.courier_ledger(facts, couriers, scope, tiers),
+                         "replace"))
     validate_ledger(wh.read_pending(pending, LEDGER))
     wh.publish(pending)
     return read(wh, "cdm.dm_courier_ledger")
@@ -213,9 +228,9 @@ def rebuild_ledger(wh: Warehouse, scope: str = "all_time",
 def refresh(wh: Warehouse, courier_feed: DataFrame, restaurant_feed: DataFrame,
             delivery_feed: DataFrame, scope: str = "all_time") -> DataFrame:
     """One scheduled run: land the three feeds, rebuild the detail layer, then the ledger."""
-    land_dimension(wh, "stg.couriers", courier_feed)
-    land_dimension(wh, "stg.restaurants", restaurant_feed)
-    land_deliveries(wh, delivery_feed)
+    run_concurrently(lambda: land_dimension(wh, "stg.couriers", courier_feed),
+                     lambda: land_dimension(wh, "stg.restaurants", restaurant_feed),
+                     lambda: land_deliveries(wh, delivery_feed))
     rebuild_detail(wh)
     return rebuild_ledger(wh, scope)
 

@@ -75,3 +75,49 @@ def test_error_status_and_missing_headers_raise():
 def test_split_array_keeps_exact_texts():
     body = '[{"a": 1,  "b": "x"}, "s", [1, 2] , 3.50]'
     assert paged.split_array(body) == ['{"a": 1,  "b": "x"}', '"s"', "[1, 2]", "3.50"]
+
+
+class FakeResponse:
+    def __init__(self, body):
+        self.body = body.encode("utf-8")
+
+    def read(self):
+        return self.body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_sends_headers_and_paging_parameters(monkeypatch):
+    import urllib.error
+    import urllib.parse
+    import urllib.request
+
+    seen = []
+    # Canned pages made up for this test; no request leaves the process.
+    pages = {0: [{"_id": f"x{i}", "name": "n"} for i in range(50)], 50: [{"_id": "y", "name": "m"}]}
+
+    def fake_urlopen(request, timeout=None):
+        url = urllib.parse.urlparse(request.full_url)
+        params = dict(urllib.parse.parse_qsl(url.query))
+        seen.append((url.path, params, dict(request.header_items())))
+        return FakeResponse(json.dumps(pages.get(int(params["offset"]), [])))
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    transport = paged.HttpTransport("https://api.example.invalid")
+    coll = paged.Collection("c", "couriers", {"sort_field": "id", "sort_direction": "asc"}, 10)
+    rows = list(paged.read_pages(transport, coll, 0, 1, HEADERS))
+    assert len(rows) == 51 and rows[50][3] == '{"_id": "y", "name": "m"}'
+    assert [p["offset"] for _, p, _ in seen] == ["0", "50"]
+    assert all(p["limit"] == "50" and p["sort_field"] == "id" for _, p, _ in seen)
+    assert all(h.get("X-api-key") == "not-a-real-key" for _, _, h in seen)
+
+    def failing(request, timeout=None):
+        raise urllib.error.HTTPError(request.full_url, 500, "boom", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", failing)
+    with pytest.raises(paged.PagingError):
+        list(paged.read_pages(transport, coll, 0, 1, HEADERS))

@@ -102,14 +102,14 @@ WITH {LANDED_PRELUDE}{facts_cte_sql('landed')},
 bad AS (
     SELECT from_date, to_date, reason FROM typed_all WHERE reason IS NOT NULL
     UNION ALL
-    SELECT c.w[1], c.w[2], r.rule FROM candidates c, (
-        SELECT 'sum_delivery_check' AS rule UNION ALL SELECT 'tip_sum_check'
-        UNION ALL SELECT 'rate_check' UNION ALL SELECT 'courier_fk') r
-    WHERE (r.rule = 'sum_delivery_check' AND c.sum_delivery <= 0)
-       OR (r.rule = 'tip_sum_check' AND c.tip_sum < 0)
-       OR (r.rule = 'rate_check' AND (c.rate < 0 OR c.rate > 5))
-       OR (r.rule = 'courier_fk' AND c.courier_id IS NOT NULL
-           AND c.courier_id NOT IN (SELECT courier_id FROM parents)))
+    SELECT w[1], w[2], 'sum_delivery_check' FROM candidates WHERE sum_delivery <= 0
+    UNION ALL
+    SELECT w[1], w[2], 'tip_sum_check' FROM candidates WHERE tip_sum < 0
+    UNION ALL
+    SELECT w[1], w[2], 'rate_check' FROM candidates WHERE rate < 0 OR rate > 5
+    UNION ALL
+    SELECT w[1], w[2], 'courier_fk' FROM candidates
+    WHERE courier_id IS NOT NULL AND courier_id NOT IN (SELECT courier_id FROM parents))
 SELECT from_date, to_date, reason, count(*) AS rows FROM bad GROUP BY from_date, to_date, reason
 """
 

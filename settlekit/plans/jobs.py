@@ -62,11 +62,20 @@ def candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging after landing the delivery feed, typed; untypable rows skipped."""
-    wh = new_warehouse(spark, "landed")
-    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
-    W.land_deliveries(wh, read_raw(spark, folder, "delivery_feed"))
-    typed = D.type_payloads(W.read(wh, "stg.deliveries"), keep=("from_date", "to_date"))
+    """Staging as the delivery feed would leave it, typed; untypable rows skipped.
+
+    The landed rows are the earlier staging plus each new feed text with the
+    window of its first poll. Reports that only read them need no written
+    landing, so they are built as a DataFrame.
+    """
+    configure(spark)
+    staged = read_raw(spark, folder, "delivery_staging")
+    new = L.new_payloads(read_raw(spark, folder, "delivery_feed"), staged)
+    landed = (staged.select("id", "workflow_value", "from_date", "to_date")
+              .unionByName(new.select(F.lit(None).cast("long").alias("id"),
+                                      F.col("payload").alias("workflow_value"),
+                                      "from_date", "to_date")))
+    typed = D.type_payloads(landed, keep=("from_date", "to_date"))
     return typed.where(F.col("reason").isNull())
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
+
 from settlekit.operators import ledger as G
 from settlekit.plans import warehouse as W
 from settlekit.schemas import DELIVERY_FEED, DIMENSION_FEED
@@ -53,8 +55,8 @@ def land_dimension_stream(wh: Warehouse, table: str, stream: DataFrame,
 
 
 # -- ledger state -------------------------------------------------------------
-def state_schema(wh: Warehouse):
-    from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
+def state_schema() -> StructType:
+    """Columns of the courier-month state: keys, fact-id range, counts, sums, one payout sum per tier."""
     fields = [("courier_id", StringType()), ("settlement_year", IntegerType()),
               ("settlement_month", IntegerType()), ("first_fact_id", LongType()),
               ("last_fact_id", LongType()), ("facts", LongType()), ("orders_count", LongType()),
@@ -72,7 +74,7 @@ def fold_new_facts(wh: Warehouse) -> DataFrame:
     The watermark is the largest fact id already folded; new payloads get
     fact ids above every earlier one, so a repeated fold adds nothing.
     """
-    schema = state_schema(wh)
+    schema = state_schema()
     state = wh.read(STATE_TABLE, schema)
     mark = state.agg({"last_fact_id": "max"}).first()[0] or 0
     facts = W.read(wh, "dds.deliveries")

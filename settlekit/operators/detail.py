@@ -8,10 +8,11 @@ no global numbering pass and survive task retries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions import payloads as P
+from settlekit.operators.numbering import dense_ids
 from settlekit.schemas import DDS_DELIVERIES, DDS_QUARANTINE, TS
 from settlekit.sources.tables import conform
 
@@ -211,15 +212,14 @@ def dim_restaurants(staged_restaurants: DataFrame) -> DataFrame:
 def sorted_page(couriers: DataFrame, offset: int = 0, limit: int = 50) -> DataFrame:
     """Rows offset+1 to offset+limit of the courier dimension in ascending id order.
 
-    A top-(offset + limit) sort keeps at most that many rows per partition
-    before the final merge; only that prefix is numbered.
+    Every courier gets its exact 1-based position from a distributed dense
+    numbering, so a deep page costs the same as the first one and no task holds
+    more than its range of ids.
     """
     if offset < 0 or limit <= 0:
         raise ValueError("offset must be >= 0 and limit > 0")
-    head = couriers.orderBy("courier_id").limit(offset + limit)
-    numbered = head.withColumn("position", F.row_number().over(
-        Window.orderBy("courier_id")).cast("long"))
-    return (numbered.where(F.col("position") > offset)
+    numbered = dense_ids(couriers, ["courier_id"], name="position")
+    return (numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
             .select("position", "courier_id", "couriers_name"))
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlekit.session import checkpoint_root
+
 ROW_BITS = 33
 
 
@@ -27,6 +29,7 @@ def dense_ids(df: DataFrame, order_cols: list[str], name: str = "id", start: int
     The order must be total (unique order keys) for the numbers to follow it
     exactly; ties are numbered in an arbitrary but fixed order.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_m", F.monotonically_increasing_id())

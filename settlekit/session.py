@@ -30,20 +30,25 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Read from the session (``spark.checkpoint.dir`` or a directory set with
-    ``SparkContext.setCheckpointDir``); a job never invents a machine-local one.
+    Read from the session (a directory set with ``SparkContext.setCheckpointDir``,
+    or the ``spark.checkpoint.dir`` setting, which is then applied to the context
+    so that ``DataFrame.checkpoint`` uses it too); a job never invents one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            try:
+                configured = spark.conf.get("spark.checkpoint.dir")
+            except Exception:
+                configured = None
+        if not configured:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -28,6 +28,7 @@ from settlekit.sources.tables import Warehouse
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A new, empty warehouse under the session's checkpoint folder."""
     configure(spark)
     return Warehouse(spark, run_folder(spark, label))
 
@@ -51,6 +52,7 @@ def refreshed_warehouse(spark: SparkSession, folder: str, label: str) -> Warehou
 
 
 def facts(spark: SparkSession, folder: str, label: str = "facts") -> DataFrame:
+    """The delivery facts built from the earlier staging and the courier polls."""
     return W.read(detail_warehouse(spark, folder, label), "dds.deliveries")
 
 
@@ -81,20 +83,24 @@ def landed_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- detail layer -------------------------------------------------------------
 def typed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged delivery payloads typed into the detail columns, before dedup or rounding."""
     configure(spark)
     return D.typed_deliveries(read_raw(spark, folder, "delivery_staging"))
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged delivery payloads that cannot be typed, with the first reason."""
     configure(spark)
     return D.payload_quarantine(read_raw(spark, folder, "delivery_staging"))
 
 
 def fact_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Build dds.deliveries: typed, deduplicated, rounded and checked facts."""
     return facts(spark, folder, "fact_deliveries")
 
 
 def dim_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Build dds.couriers from the courier polls, leaving out ids that break the key."""
     wh = new_warehouse(spark, "dim_couriers")
     W.land_dimension(wh, "stg.couriers", read_raw(spark, folder, "courier_feed"))
     wh.publish(*W.stage_dimensions(wh))
@@ -102,6 +108,7 @@ def dim_couriers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """Build dds.restaurants: distinct restaurant names with surrogate ids."""
     wh = new_warehouse(spark, "dim_restaurants")
     W.land_dimension(wh, "stg.restaurants", read_raw(spark, folder, "restaurant_feed"))
     wh.publish(*W.stage_dimensions(wh))
@@ -109,21 +116,25 @@ def dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier ids that are NULL or carry more than one name."""
     configure(spark)
     feed = read_raw(spark, folder, "courier_feed").select(F.col("payload").alias("workflow_value"))
     return D.courier_key_violations(D.courier_pairs(feed))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact candidates whose courier is unknown to the courier polls."""
     parents = D.courier_ids(read_raw(spark, folder, "courier_feed"))
     return D.check_foreign_key(candidates(spark, folder), parents).select(*D.CANDIDATE_COLUMNS)
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact candidates breaking the amount, tip or rating rules, one row per rule."""
     return D.check_ranges(candidates(spark, folder)).select("rule", *D.CANDIDATE_COLUMNS)
 
 
 def check_staging_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Key violations of the staged deliveries: ids and payload texts."""
     configure(spark)
     return L.staging_key_violations(read_raw(spark, folder, "delivery_staging"))
 
@@ -141,18 +152,21 @@ def cascade_delete(spark: SparkSession, folder: str, deleted: list[str] | None =
 
 # -- landing ------------------------------------------------------------------
 def land_courier_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the courier polls into an empty stg.couriers."""
     wh = new_warehouse(spark, "land_couriers")
     W.land_dimension(wh, "stg.couriers", read_raw(spark, folder, "courier_feed"))
     return W.read(wh, "stg.couriers")
 
 
 def land_restaurant_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the restaurant polls into an empty stg.restaurants."""
     wh = new_warehouse(spark, "land_restaurants")
     W.land_dimension(wh, "stg.restaurants", read_raw(spark, folder, "restaurant_feed"))
     return W.read(wh, "stg.restaurants")
 
 
 def land_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the delivery polls onto the earlier staging."""
     wh = new_warehouse(spark, "land_deliveries")
     W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
     W.land_deliveries(wh, read_raw(spark, folder, "delivery_feed"))
@@ -160,6 +174,7 @@ def land_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery texts of the polls that staging does not hold yet."""
     configure(spark)
     return L.new_payloads(read_raw(spark, folder, "delivery_feed"),
                           read_raw(spark, folder, "delivery_staging"))
@@ -173,6 +188,7 @@ def json_serialize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the facts of newly landed payloads without rebuilding earlier facts."""
     wh = detail_warehouse(spark, folder, "incremental_append")
     W.append_new_facts(wh, read_raw(spark, folder, "delivery_feed"))
     return W.read(wh, "dds.deliveries")
@@ -180,42 +196,52 @@ def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- ledger -------------------------------------------------------------------
 def courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the monthly ledger, tiered on each courier's all-time rating."""
     return W.rebuild_ledger(detail_warehouse(spark, folder, "courier_ledger"), "all_time")
 
 
 def courier_ledger_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the monthly ledger, tiered on each courier's rating within the month."""
     return W.rebuild_ledger(detail_warehouse(spark, folder, "courier_ledger_monthly"), "month")
 
 
 def courier_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier: all-time rating, commission rate and per-delivery minimum."""
     return G.courier_tiers(facts(spark, folder, "courier_tiers"))
 
 
 def monthly_courier_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and month: the month's rating, rate and minimum."""
     return G.monthly_courier_tiers(facts(spark, folder, "monthly_courier_tiers"))
 
 
 def delivery_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact: the courier's rate and the payout."""
     return G.delivery_payouts(facts(spark, folder, "delivery_payouts")).drop("minimum_payout")
 
 
 def tier_scope_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier-months whose all-time and monthly tiers differ, with both payouts."""
     return G.tier_scope_differences(facts(spark, folder, "tier_scope_differences"))
 
 
 def minimum_payout_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and rate: deliveries paid the minimum rather than the percentage."""
     return G.minimum_payout_share(G.delivery_payouts(facts(spark, folder, "minimum_payout_share")))
 
 
 def monthly_settlement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Company-wide ledger totals per settlement month."""
     return G.monthly_settlement_totals(courier_ledger(spark, folder))
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run: land all feeds, rebuild the detail layer and the ledger."""
     return W.read(refreshed_warehouse(spark, folder, "warehouse_refresh"), "cdm.dm_courier_ledger")
 
 
 def ledger_changes_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier-months whose ledger changes when the new polls are landed."""
     before = courier_ledger(spark, folder)
     after = warehouse_refresh(spark, folder)
     return G.ledger_changes(before, after)
@@ -248,6 +274,7 @@ def _default_as_of(documents: DataFrame) -> dt.date:
 
 def orders_in_window(spark: SparkSession, folder: str, as_of: dt.date | None = None,
                      bounds: str = "open") -> DataFrame:
+    """Orders of the previous month's load window; by default the latest order month."""
     configure(spark)
     docs = read_raw(spark, folder, "order_documents")
     return documents.orders_in_window(docs, as_of or _default_as_of(docs), bounds)
@@ -255,27 +282,32 @@ def orders_in_window(spark: SparkSession, folder: str, as_of: dt.date | None = N
 
 def order_window_count(spark: SparkSession, folder: str, as_of: dt.date | None = None,
                        bounds: str = "open") -> DataFrame:
+    """Order count and page budget of a load window; by default the latest order month."""
     configure(spark)
     docs = read_raw(spark, folder, "order_documents")
     return documents.order_window_count(docs, as_of or _default_as_of(docs), bounds)
 
 
 def window_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Polled records whose load window or order time does not fit their poll."""
     configure(spark)
     return A.window_audit(read_raw(spark, folder, "delivery_feed"))
 
 
 def window_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load window: orders in the document store against delivered orders."""
     return A.window_reconciliation(read_raw(spark, folder, "order_documents"),
                                    landed_typed(spark, folder))
 
 
 def unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed orders without a delivery, and deliveries without a document."""
     return A.unmatched_orders(read_raw(spark, folder, "order_documents"),
                               landed_typed(spark, folder))
 
 
 def late_after_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """New deliveries first polled on or after their month's settlement date."""
     configure(spark)
     new = L.new_payloads(read_raw(spark, folder, "delivery_feed"),
                          read_raw(spark, folder, "delivery_staging"))
@@ -286,40 +318,48 @@ def late_after_settlement(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- profiles -----------------------------------------------------------------
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level keys of the staged payloads by JSON type, with their share."""
     configure(spark)
     return A.payload_key_profile(read_raw(spark, folder, "delivery_staging"))
 
 
 def payload_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged texts that type to the same delivery record."""
     return A.payload_variants(typed_deliveries(spark, folder))
 
 
 def repeated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders behind more than one fact, which would be paid more than once."""
     return A.repeated_orders(facts(spark, folder, "repeated_orders"))
 
 
 def poll_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll: pages, records, distinct and new texts, and how paging ended."""
     configure(spark)
     feed = read_raw(spark, folder, "delivery_feed")
     return A.poll_summary(feed, L.new_payloads(feed, read_raw(spark, folder, "delivery_staging")))
 
 
 def courier_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name of each courier id across the polls, with first and last poll."""
     configure(spark)
     return A.courier_name_history(read_raw(spark, folder, "courier_feed"))
 
 
 def restaurant_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurant names shared by several restaurant ids."""
     configure(spark)
     return A.restaurant_name_collisions(read_raw(spark, folder, "restaurant_feed"))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load window and reason, the payloads and fact rows set aside."""
     wh = refreshed_warehouse(spark, folder, "quarantine_summary")
     return A.quarantine_summary(W.read(wh, "dds.delivery_quarantine"))
 
 
 def sorted_page(spark: SparkSession, folder: str, offset: int = 0, limit: int = 50) -> DataFrame:
+    """One page of the courier dimension in ascending id order."""
     return D.sorted_page(dim_couriers(spark, folder), offset, limit)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -27,29 +30,34 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Used where the session names no checkpoint folder: a path on the cluster's default file system.
+DEFAULT_CHECKPOINT_DIR = "/tmp/checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables.
+    """The shared folder for checkpoints and written tables.
 
-    Read from the session (a directory set with ``SparkContext.setCheckpointDir``,
-    or the ``spark.checkpoint.dir`` setting, which is then applied to the context
-    so that ``DataFrame.checkpoint`` uses it too); a job never invents one.
+    A directory set with ``SparkContext.setCheckpointDir``, or the ``spark.checkpoint.dir``
+    setting, which is then applied to the context so that ``DataFrame.checkpoint`` uses it
+    too. If neither is set, it is ``DEFAULT_CHECKPOINT_DIR``.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if not configured:
-            try:
-                configured = spark.conf.get("spark.checkpoint.dir")
-            except Exception:
-                configured = None
-        if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        sc.setCheckpointDir(configured)
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None)
+                            or spark.conf.get("spark.checkpoint.dir", None) or DEFAULT_CHECKPOINT_DIR)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, which may not have it installed. Does so once per application."""
+    sc = spark.sparkContext
+    if sc.applicationId not in _shipped:
+        package = Path(__file__).resolve().parent
+        folder = _shipped[sc.applicationId] = tempfile.TemporaryDirectory(prefix="settlekit-")
+        sc.addPyFile(shutil.make_archive(f"{folder.name}/settlekit", "zip", package.parent, package.name))
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

@@ -3,19 +3,21 @@
 1. One pass over the texts makes a fingerprint of each document's words and a BagMinHash
    signature of its multiset of five-word shingles.
 2. Documents with equal fingerprints are one class at once, whatever their number.
-3. Signatures are cut into bands. In every bucket of equal bands the members are linked
-   to one centre, and the overlap of the multisets is verified from the texts.
-4. Linked documents form groups (connected components). Buckets that still hold members
-   of several groups are gone through again, with every group's members against the others.
+3. Signatures are cut into bands. In every bucket of equal bands the members are compared
+   with one centre, and the overlap of the multisets is verified from the texts.
+4. Linked documents form groups (connected components). Documents in buckets that still hold
+   several groups get a longer signature with more selective bands, which takes apart the
+   crowds that only share a common passage. There, too, members meet their centre first, and
+   then, block by block, all members of other groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.llm.storage import map_batches, stored
@@ -23,8 +25,13 @@ from settlekit.llm.text_batches import mixed_bits, shingles, slices, text_bytes,
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: At similarity 0.8, a pair shares none of 16 bands of 4 with a probability of 0.0002.
-BANDS, ROWS = 16, 4
+#: Bands and their rows, for all documents and then for those in crowded buckets. At similarity 0.8 a
+#: pair shares none of 16 bands of 4 with a probability of 0.0002, and none of 40 bands of 8 with 0.0006.
+LEVELS = ((16, 4), (40, 8))
+
+
+#: Members of a bucket that are compared at once.
+BLOCK_MEMBERS = 128
 
 
 # --- signatures --------------------------------------------------------------------------
@@ -33,7 +40,7 @@ def _exponential(bits: np.ndarray) -> np.ndarray:
     return -np.log(((bits >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
 
 
-def bag_min_hash(shingle: np.ndarray, text_of: np.ndarray, n_texts: int, size: int = BANDS * ROWS) -> np.ndarray:
+def bag_min_hash(shingle: np.ndarray, text_of: np.ndarray, n_texts: int, size: int) -> np.ndarray:
     """BagMinHash signatures (texts x size) of multisets of shingles.
 
     Weights are counts, so the levels of the discretisation are 1, 2, 3, ... Every element
@@ -97,33 +104,47 @@ def bag_min_hash(shingle: np.ndarray, text_of: np.ndarray, n_texts: int, size: i
     return signature
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            n = part.num_rows
-            words, text_of = word_hashes(*text_bytes(part.column("text")))
-            count = np.bincount(text_of, minlength=n)
-            place = np.arange(len(words)) - np.repeat(np.cumsum(count) - count, count)
-            prints = []
-            for salt in (1, 2):
-                total = np.zeros(n, np.uint64)
-                np.add.at(total, text_of, mixed_bits(words ^ mixed_bits((place * 2 + salt * (1 << 40)).astype(np.uint64))))
-                prints.append(total.view(np.int64))
-            rows = bag_min_hash(*shingles(words, text_of, n, SHINGLE_WORDS), n).reshape(n, BANDS, ROWS)
-            band = np.zeros((n, BANDS), np.uint64)
-            for i in range(ROWS):
-                band = mixed_bits(band ^ rows[:, :, i])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(count), pa.array(prints[0]), pa.array(prints[1]),
-                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),
-                                          pa.array(band.view(np.int64).reshape(-1)))],
-                ["doc_id", "n_words", "print_a", "print_b", "bands"])
-
-
-def signatures(documents: DataFrame) -> DataFrame:
-    """doc_id, n_words, a 128-bit fingerprint of the word sequence (print_a, print_b) and the band keys."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_batches(texts, _signed, "doc_id long, n_words long, print_a long, print_b long, bands array<long>")
+def _elements(shingle: np.ndarray, text_of: np.ndarray, n_texts: int) -> list[bytes]:
+    """Each text's multiset as a set of 32-bit hashes: of each shingle together with how often it came before."""
+    order = np.lexsort((shingle, text_of))
+    shingle, text_of = shingle[order], text_of[order]
+    first = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (text_of[1:] != text_of[:-1]))[: len(shingle)])
+    earlier = np.arange(len(shingle)) - np.repeat(first, np.diff(np.append(first, len(shingle))))
+    hashes = (mixed_bits(shingle ^ mixed_bits(earlier.astype(np.uint64))) >> np.uint64(32)).astype(np.uint32)
+    ends = np.searchsorted(text_of, np.arange(n_texts + 1))
+    return [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _signed(bands: int, rows: int, with_elements: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                n = part.num_rows
+                words, text_of = word_hashes(*text_bytes(part.column("text")))
+                count = np.bincount(text_of, minlength=n)
+                place = np.arange(len(words)) - np.repeat(np.cumsum(count) - count, count)
+                prints = np.zeros((2, n), np.uint64)
+                for salt in (0, 1):
+                    np.add.at(prints[salt], text_of, mixed_bits(words ^ mixed_bits((place * 2 + salt).astype(np.uint64))))
+                found = shingles(words, text_of, n, SHINGLE_WORDS)
+                registers = bag_min_hash(*found, n, bands * rows)
+                band = np.zeros((n, bands), np.uint64)
+                for i in range(rows):
+                    band = mixed_bits(band ^ registers.reshape(n, bands, rows)[:, :, i])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(count), *(pa.array(p.view(np.int64)) for p in prints),
+                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands),
+                                              pa.array(band.view(np.int64).reshape(-1))),
+                     pa.array(_elements(*found, n) if with_elements else [b""] * n, pa.binary())],
+                    ["doc_id", "n_words", "print_a", "print_b", "bands", "elements"])
+
+    return sign
+
+
+def signatures(texts: DataFrame, bands: int, rows: int, with_elements: bool = False) -> DataFrame:
+    """doc_id, n_words, a 128-bit fingerprint of the word sequence (print_a, print_b), the band keys and, if asked for, the elements of the multiset."""
+    return map_batches(texts, _signed(bands, rows, with_elements),
+                       "doc_id long, n_words long, print_a long, print_b long, bands array<long>, elements binary")
 
 
 # --- verification ------------------------------------------------------------------------
@@ -189,6 +210,74 @@ def connected_groups(links: DataFrame) -> DataFrame:
         links = stored(lower.union(least).distinct())
 
 
+def _alike(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of a member of ``few`` and one of ``many``, of different groups, that reach the similarity."""
+    def side(block: pa.StructArray) -> tuple[np.ndarray, ...]:
+        heads, groups, elements = (block.field(k) for k in range(3))
+        elements = elements.to_pylist()
+        return (heads.to_numpy(), groups.to_numpy(), np.array([len(x) // 4 for x in elements]),
+                np.frombuffer(b"".join(elements), np.uint32))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                head_a, group_a, size_a, a = side(batch.column("few")[i].values)
+                head_b, group_b, size_b, b = side(batch.column("many")[i].values)
+                known = np.unique(a)
+                a, at = np.searchsorted(known, a), np.minimum(np.searchsorted(known, b), len(known) - 1)
+                at[known[at] != b] = len(known)  # never marked
+                starts, ends, marked = np.cumsum(size_b) - size_b, np.cumsum(size_a), np.zeros(len(known) + 1, np.int32)
+                found_a, found_b = [], []
+                for j in range(len(head_a)):
+                    own = a[ends[j] - size_a[j] : ends[j]]
+                    marked[own] = 1
+                    common = np.add.reduceat(marked[at], starts)
+                    marked[own] = 0
+                    hit = (common >= threshold * (size_a[j] + size_b - common)) & (group_b != group_a[j])
+                    found_b.append(head_b[hit])
+                    found_a.append(np.full(hit.sum(), head_a[j]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (found_a, found_b)], ["a", "b"])
+
+    return compare
+
+
+def pairs_in_buckets(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of one bucket but different groups that reach the similarity, up to collisions of 32-bit hashes.
+
+    ``members`` has bucket, head, group and elements. In each bucket, the members outside its largest
+    group are compared with all members, block by block, so that no row is made for a mere comparison.
+    """
+    counts = members.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.sum("n").alias("all"),
+                                         F.max("n").alias("most"))
+    sized = members.join(sizes, "bucket")
+
+    def blocks(rows: DataFrame, n: Column, name: str) -> DataFrame:
+        number = F.pmod(F.xxhash64("head"), F.ceil(n / BLOCK_MEMBERS))
+        return rows.groupBy("bucket", number.alias(f"{name}_no")).agg(F.collect_list(F.struct("head", "group", "elements")).alias(name))
+
+    few = blocks(sized.where("group <> main"), F.col("all") - F.col("most"), "few")
+    pairs = few.join(blocks(sized, F.col("all"), "many"), "bucket").select("few", "many")
+    return map_batches(pairs, _alike(threshold), "a long, b long")
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Buckets of at least two ``members`` (head, bands, group): bucket, head, group, centre and centre_group.
+
+    The centre is the member with the most company in all its buckets. That finds the text
+    that others were copied from: its copies are less like each other than like it.
+    """
+    buckets = stored(members.select("head", "group", F.posexplode("bands").alias("band", "key"))
+                     .select("head", "group", F.xxhash64("band", "key").alias("bucket")))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    company = stored(buckets.join(sizes, "bucket"))
+    company = company.join(company.groupBy("head").agg(F.sum("n").alias("company")), "head")
+    first = F.max_by(F.struct("head", "group"), F.struct("company", -F.col("head")))
+    centres = company.groupBy("bucket").agg(first.alias("c")).select(
+        "bucket", F.col("c.head").alias("centre"), F.col("c.group").alias("centre_group"))
+    return stored(company.select("bucket", "head", "group").join(centres, "bucket"))
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id) for every row of ``documents`` (doc_id, text): group_id is the smallest doc_id of its group.
 
@@ -197,35 +286,35 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = SIMILARITY) -
     are always linked. Texts without words (null, empty, only punctuation) are each a group of
     their own, and so are rows without a doc_id, whose group_id is null. Other columns are ignored.
     """
-    signed = stored(signatures(documents))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    signed = stored(signatures(texts, *LEVELS[0]))
     has_words = signed.where("n_words > 0 AND doc_id IS NOT NULL")
     classes = stored(has_words.groupBy("print_a", "print_b").agg(
         F.min("doc_id").alias("head"), F.min_by("bands", "doc_id").alias("bands")))
-    buckets = stored(
-        classes.select("head", F.posexplode("bands").alias("band", "key"))
-        .select("head", F.xxhash64("band", "key").alias("bucket")))
-    # Another centre in each band: ids mixed with the bucket, not simply the smallest.
-    rank = F.struct(F.xxhash64("bucket", "head").alias("rank"), F.col("head"))
-    centres = (buckets.groupBy("bucket").agg(F.min(rank)["head"].alias("centre"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    shared = stored(buckets.join(centres, "bucket"))
+
     ordered = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    stars = shared.where("head <> centre").select(*ordered("head", "centre")).distinct()
-    links = stored(similar_pairs(stars, texts, threshold))
-    groups = stored(connected_groups(links))
-
-    # What a centre didn't link may still be linked to another member.
-    placed = (shared.select("bucket", "head").join(groups, F.col("head") == F.col("doc_id"), "left")
-              .select("bucket", "head", F.coalesce("group", "head").alias("group")))
-    open_buckets = (placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                    .where("low < high").select("bucket"))
-    mixed = placed.join(open_buckets, "bucket")
-    across = (mixed.alias("x").join(mixed.alias("y"), "bucket").where("x.group < y.group")
-              .select(*ordered("x.head", "y.head")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    links = links.union(similar_pairs(across, texts, threshold))
-    groups = connected_groups(links)
+    links, members = None, classes.select("head", "bands")
+    for level, (bands, rows) in enumerate(LEVELS):
+        if level:
+            crowd = texts.join(members.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            signed_again = stored(signatures(crowd, bands, rows, with_elements=True))
+            elements = signed_again.select(F.col("doc_id").alias("head"), "elements")
+            members = signed_again.select(F.col("doc_id").alias("head"), "bands").join(groups, "head", "left")
+        else:
+            members = members.withColumn("group", F.lit(None).cast("long"))
+        buckets = _with_centres(members)
+        stars = (buckets.where(~F.coalesce(F.col("group") == F.col("centre_group"), F.col("head") == F.col("centre")))
+                 .select(*ordered("head", "centre")).distinct())
+        similar = stored(similar_pairs(stars, texts, threshold))
+        links = similar if links is None else links.union(similar)
+        groups = stored(connected_groups(links).withColumnRenamed("doc_id", "head"))
+        # What a centre didn't link may still be linked to another member.
+        placed = buckets.select("bucket", "head").join(groups, "head", "left").withColumn("group", F.coalesce("group", "head"))
+        still_open = (placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                      .where("low < high").select("bucket"))
+        members = stored(placed.join(still_open, "bucket"))
+    across = pairs_in_buckets(members.join(elements, "head"), threshold).select(*ordered("a", "b")).distinct()
+    groups = connected_groups(links.union(similar_pairs(across, texts, threshold)))
 
     heads = classes.select("print_a", "print_b", "head").join(
         groups, F.col("head") == F.col("doc_id"), "left").select(

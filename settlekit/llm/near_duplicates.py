@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 LEVELS = ((16, 4), (40, 8))
 
 
+#: Document ids that may go to every executor, about 100 MB there; more are joined by a shuffle.
+IDS_PER_BROADCAST = 2_000_000
 #: Members of a bucket that are compared at once.
 BLOCK_MEMBERS = 128
 
@@ -176,8 +178,16 @@ def _counted(pair: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pair[at], value[at], np.diff(np.append(at, len(pair)))
 
 
+def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``ids``. Few enough ids go to the texts, so that these aren't shuffled."""
+    ids = stored(ids.distinct())
+    return texts.join(F.broadcast(ids) if ids.count() <= IDS_PER_BROADCAST else ids, "doc_id", "left_semi")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The pairs (a, b) of document ids whose texts reach the similarity."""
+    pairs = stored(pairs)
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), texts)
     # Both joins sit right on their shuffles, so that adaptive execution can split a document with many pairs.
     one = pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
     two = one.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
@@ -296,7 +306,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = SIMILARITY) -
     links, members = None, classes.select("head", "bands")
     for level, (bands, rows) in enumerate(LEVELS):
         if level:
-            crowd = texts.join(members.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            crowd = texts_of(members.select(F.col("head").alias("doc_id")), texts)
             signed_again = stored(signatures(crowd, bands, rows, with_elements=True))
             elements = signed_again.select(F.col("doc_id").alias("head"), "elements")
             members = signed_again.select(F.col("doc_id").alias("head"), "bands").join(groups, "head", "left")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ END_ID = 2
 SHARD_IDS = 1 << 21
 #: Each round replaces the most frequent pairs at once, if they occur often enough to pay for their rules.
 ROUNDS, PAIRS_PER_ROUND, LEAST_COUNT = 4, 3000, 24
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers, about 150 MB.
+REMEMBERED_WORDS = 700_000
 
 SHARDS = ("part int, chunk int, doc_ids array<long>, symbol_ends binary, token_ends binary, "
           "n_terminals int, rules binary, lengths binary, symbols binary")
@@ -40,13 +41,14 @@ SHARDS = ("part int, chunk int, doc_ids array<long>, symbol_ends binary, token_e
 
 # --- tokenizing --------------------------------------------------------------------------
 
+@lru_cache(1)
 def word_encoder(path: str) -> tuple[Callable[[list[str]], list[bytes]], int]:
     """A function from texts to their ids (little-endian 32-bit), and the size of the vocabulary.
 
     ``path`` names a byte-level BPE file of the tokenizers library. Such a tokenizer never
     merges across a single space between two other characters, so the library encodes each
     space-separated word once and its ids are remembered. A text with other runs of white
-    space is encoded whole.
+    space is encoded whole. A worker keeps the function, and what it remembers, for its next tasks.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     from tokenizers import Tokenizer

@@ -15,7 +15,6 @@ from settlekit.schemas import RAW_DECIMAL
 # An order time is read from its first 19 characters in this form; a trailing
 # fraction of a second is ignored.
 ORDER_TS_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # Amounts are stored as numeric(14,2): at most 12 digits before the point.
 MONEY_LIMIT = 10 ** 12
@@ -25,8 +24,14 @@ QUARANTINE_REASONS = ("not_json", "not_object", "bad_order_ts", "bad_rate", "bad
 
 
 def parse(text: Column) -> Column:
-    """The text as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text as a VARIANT, or NULL when it is not exactly one valid JSON value.
+
+    The parser stops after the first value, so the text is also tried inside an array
+    and inside an object: whatever follows a value breaks at least one of them.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
 
 
 def is_object(text: Column, parsed: Column) -> Column:
@@ -46,8 +51,9 @@ def order_time(text: Column) -> Column:
 
 
 def integer_value(text: Column) -> Column:
-    """An integer written as a JSON number or numeric string; 4.5 or 5.0 give NULL."""
-    return F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("int"))
+    """A whole number written as a JSON number or numeric string: 5, 5.0, "5.0" and 5e0 alike; 4.5 gives NULL."""
+    value = exact_decimal(text)
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def exact_decimal(text: Column) -> Column:
@@ -161,8 +167,8 @@ v AS (
     SELECT *,
         CASE WHEN regexp_full_match(left(order_ts_text, 19), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
              THEN try_strptime(left(order_ts_text, 19), '%Y-%m-%d %H:%M:%S') END AS order_ts,
-        CASE WHEN regexp_full_match(rate_text, '\\s*[+-]?\\d+\\s*')
-             THEN TRY_CAST(trim(rate_text) AS INTEGER) END AS rate,
+        CASE WHEN TRY_CAST(trim(rate_text) AS DECIMAL(38,18)) = floor(TRY_CAST(trim(rate_text) AS DECIMAL(38,18)))
+             THEN TRY_CAST(TRY_CAST(trim(rate_text) AS DECIMAL(38,18)) AS INTEGER) END AS rate,
         CASE WHEN regexp_full_match(sum_text, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*')
              THEN TRY_CAST(trim(sum_text) AS DECIMAL(38,18)) END AS sum_raw,
         CASE WHEN regexp_full_match(tip_text, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*')

@@ -66,6 +66,21 @@ def payload_quarantine(staging: DataFrame) -> DataFrame:
             .select("staging_id", "workflow_value", "reason"))
 
 
+def duplicate_key_payloads(staging: DataFrame) -> DataFrame:
+    """Staged objects that repeat a top-level key, with the values that count: the last of each key.
+
+    ``repeated_keys`` names the keys in order, comma-joined. A payload that can't be typed by
+    its last values has the reason and no values.
+    """
+    keys = F.json_object_keys("workflow_value")
+    repeated = F.array_sort(F.array_distinct(F.filter(
+        keys, lambda k: F.size(F.filter(keys, lambda other: other == k)) > 1)))
+    typed = type_payloads(staging).where("workflow_value IS NOT NULL AND coalesce(reason, '') NOT IN ('not_json', 'not_object')")
+    return (typed.withColumn("repeated", repeated).where(F.size("repeated") > 0)
+            .select("staging_id", F.array_join("repeated", ",").alias("repeated_keys"), "reason",
+                    *(F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in TYPED_KEY)))
+
+
 # -- fact candidates and checks --------------------------------------------
 def fact_candidates(typed: DataFrame) -> DataFrame:
     """Typed rows with repeats removed (NULLs equal), then money rounded to cents.

@@ -240,6 +240,12 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return W.read(refreshed_warehouse(spark, folder, "warehouse_refresh"), "cdm.dm_courier_ledger")
 
 
+def duplicate_key_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads staged by the older loader that repeat a top-level key, typed by the last values."""
+    configure(spark)
+    return D.duplicate_key_payloads(read_raw(spark, folder, "delivery_staging_raw"))
+
+
 def ledger_changes_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Courier-months whose ledger changes when the new polls are landed."""
     before = courier_ledger(spark, folder)
@@ -248,13 +254,19 @@ def ledger_changes_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settlement_run(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    """Settle the month before ``as_of``; by default the latest month that has facts."""
+    """Settle the month before ``as_of``; by default the latest month that was loaded."""
     wh = detail_warehouse(spark, folder, "settlement_run")
     if as_of is None:
-        as_of = ST.latest_settlement_day(W.read(wh, "dds.deliveries"))
+        day = settlement_run_default_day(spark, folder).first()
+        return ST.settle(wh, [day["as_of"]] if day else [])
     return ST.settle(wh, [as_of])
 
 
+def settlement_run_default_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The day that a scheduled settlement run uses when none is given."""
+    return ST.default_settlement_day(read_raw(spark, folder, "delivery_staging"))
+
+
 def settlement_backfill(spark: SparkSession, folder: str, first: dt.date | None = None,
                         last: dt.date | None = None) -> DataFrame:
     """Settle every month whose settlement day lies in [first, last]; by default all months."""

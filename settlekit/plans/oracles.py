@@ -136,8 +136,7 @@ FROM m WHERE {where}
 
 
 SETTLEMENT_RUN_SQL = _settled(
-    "(settlement_year, settlement_month) = (SELECT (year(max(order_ts)), month(max(order_ts))) "
-    "FROM (" + FACT_DELIVERIES_SQL + "))")
+    "(settlement_year, settlement_month) = (SELECT (year(max(from_date)), month(max(from_date))) FROM delivery_staging)")
 
 SETTLEMENT_BACKFILL_SQL = _settled("settlement_year IS NOT NULL")
 

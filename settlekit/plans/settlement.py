@@ -50,6 +50,18 @@ def latest_settlement_day(facts: DataFrame) -> dt.date:
     return settlement_day((hi or dt.datetime(1970, 1, 1)).date().replace(day=1))
 
 
+def default_settlement_day(staging: DataFrame) -> DataFrame:
+    """The settlement day of the latest month that was loaded: as_of, settlement_year and settlement_month.
+
+    That is the month of the greatest start of a load window, whatever later orders the loads
+    brought along. Without any load window there is no row.
+    """
+    month = F.trunc(F.max("from_date").cast("date"), "month")
+    return (staging.agg(month.alias("month")).where("month IS NOT NULL")
+            .select(F.date_add(F.add_months("month", 1), 9).alias("as_of"), F.year("month").alias("settlement_year"),
+                    F.month("month").alias("settlement_month")))
+
+
 def earliest_settlement_day(facts: DataFrame) -> dt.date:
     """Settlement day of the earliest month that has facts."""
     lo, _ = _month_bounds(facts)
@@ -76,10 +88,11 @@ def settle(wh: Warehouse, as_of_days: list[dt.date]) -> DataFrame:
         return wh.spark.createDataFrame([], SETTLEMENT)
     rows = settlement_rows(read(wh, "dds.deliveries"), read(wh, "dds.couriers"), as_of_days)
     period = F.format_string("%04d-%02d", F.col("settlement_year"), F.col("settlement_month"))
-    pending = wh.stage(TABLE, rows.select(*SETTLEMENT.fieldNames()), "partitions", period)
+    months = [(lo.year, lo.month) for lo, _ in (period_of(d) for d in as_of_days)]
+    pending = wh.stage(TABLE, rows.select(*SETTLEMENT.fieldNames()), "partitions", period,
+                       covers=tuple(f"{y:04d}-{m:02d}" for y, m in months))
     validate_ledger(wh.read_pending(pending, SETTLEMENT))
     wh.publish(pending)
-    months = [(lo.year, lo.month) for lo, _ in (period_of(d) for d in as_of_days)]
     settled = wh.read(TABLE, SETTLEMENT)
     keep = F.lit(False)
     for y, m in months:

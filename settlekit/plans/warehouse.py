@@ -29,9 +29,9 @@ from settlekit.schemas import (
     TS,
     _schema,
 )
-from settlekit.sources.tables import Warehouse
+from settlekit.sources.tables import PendingWrite, Warehouse
 
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructType
 
 # Work tables of the detail load.
 DDS_TYPED = _schema(
@@ -63,6 +63,20 @@ TABLE_SCHEMAS = {
 }
 
 
+STATE_TABLE = "cdm.courier_month_state"
+
+
+def month_state_schema() -> StructType:
+    """Columns of the courier-month state: keys, fact-id range, counts, sums, one payout sum per tier."""
+    fields = [("courier_id", StringType()), ("settlement_year", IntegerType()),
+              ("settlement_month", IntegerType()), ("first_fact_id", LongType()),
+              ("last_fact_id", LongType()), ("facts", LongType()), ("orders_count", LongType()),
+              ("orders_total", DecimalType(38, 2)), ("tips_total", DecimalType(38, 2)),
+              ("rating_sum", LongType()), ("rating_count", LongType())]
+    fields += [(c, DecimalType(38, 4)) for c in G.pay_columns(G.DEFAULT_TIERS)]
+    return _schema(*fields)
+
+
 LAYER_TABLES = ("stg.restaurants", "stg.couriers", "stg.deliveries", "dds.restaurants",
                 "dds.couriers", "dds.deliveries", "cdm.dm_courier_ledger")
 
@@ -121,18 +135,24 @@ def seed_deliveries(wh: Warehouse, staged_location: str) -> None:
         wh.attach("stg.deliveries", staged_location)
 
 
+def publish_staged(wh: Warehouse, new: PendingWrite) -> None:
+    """Publish new staging rows after checking their ids, which lie above all earlier ones."""
+    assert_empty(key_violations(wh.read_pending(new, TABLE_SCHEMAS[new.table]), ["id"]), f"{new.table} breaks its key")
+    wh.publish(new)
+
+
 def land_dimension(wh: Warehouse, table: str, feed: DataFrame) -> None:
     """Append the feed's payload texts that ``table`` (stg.couriers or stg.restaurants) lacks."""
     staged = read(wh, table)
     new = L.new_dimension_texts(feed, staged)
-    wh.append(table, L.staged_dimension_rows(new, staged, feed))
+    publish_staged(wh, wh.stage(table, L.staged_dimension_rows(new, staged, feed), "append"))
 
 
 def land_deliveries(wh: Warehouse, feed: DataFrame) -> None:
     """Append new delivery texts to stg.deliveries with the window of their first poll."""
     staged = read(wh, "stg.deliveries")
     new = L.new_payloads(feed, staged)
-    wh.append("stg.deliveries", L.staged_delivery_rows(new, staged, feed))
+    publish_staged(wh, wh.stage("stg.deliveries", L.staged_delivery_rows(new, staged, feed), "append"))
 
 
 # -- detail layer -------------------------------------------------------------
@@ -156,8 +176,8 @@ def stage_facts(wh: Warehouse):
     typed_all = D.type_payloads(read(wh, "stg.deliveries"), keep=("from_date", "to_date"))
     typed_all = typed_all.withColumn(
         "workflow_value", F.when(F.col("reason").isNotNull(), F.col("workflow_value")))
-    wh.replace("dds.delivery_typed", typed_all.select(*DDS_TYPED.fieldNames()))
-    typed = read(wh, "dds.delivery_typed")
+    typed_p = wh.stage("dds.delivery_typed", typed_all.select(*DDS_TYPED.fieldNames()), "replace")
+    typed = wh.read_pending(typed_p, DDS_TYPED)
 
     parents = D.courier_ids(read(wh, "stg.couriers").select(F.col("workflow_value").alias("payload")))
     candidates = candidate_rows(typed.where(F.col("reason").isNull()), parents)
@@ -169,7 +189,7 @@ def stage_facts(wh: Warehouse):
         lambda: wh.stage("dds.delivery_quarantine",
                          D.untypable(typed).unionByName(D.rule_violations(checked)), "replace"))
     validate_facts(wh.read_pending(facts, DDS_DELIVERIES))
-    return [cand, facts, quarantine]
+    return [typed_p, cand, facts, quarantine]
 
 
 def candidate_rows(typed: DataFrame, parents: DataFrame) -> DataFrame:
@@ -200,7 +220,17 @@ def validate_facts(facts: DataFrame) -> None:
 def rebuild_detail(wh: Warehouse) -> None:
     """Rebuild the dds layer from the stg layer, publishing only after every table validates."""
     dims, facts = run_concurrently(lambda: stage_dimensions(wh), lambda: stage_facts(wh))
-    wh.publish(*dims, *facts)
+    load = wh.begin()
+    load.publish(*dims, *facts)
+    rebuild_month_state(load)
+    load.commit()
+
+
+def rebuild_month_state(wh: Warehouse) -> None:
+    """Compute the courier-month state of the streaming ledger anew from the facts, if there is one."""
+    if wh.exists(STATE_TABLE):
+        state = G.courier_month_state(read(wh, "dds.deliveries"))
+        wh.replace(STATE_TABLE, state.select(*month_state_schema().fieldNames()))
 
 
 # -- ledger -------------------------------------------------------------------
@@ -227,12 +257,18 @@ def rebuild_ledger(wh: Warehouse, scope: str = "all_time",
 
 def refresh(wh: Warehouse, courier_feed: DataFrame, restaurant_feed: DataFrame,
             delivery_feed: DataFrame, scope: str = "all_time") -> DataFrame:
-    """One scheduled run: land the three feeds, rebuild the detail layer, then the ledger."""
-    run_concurrently(lambda: land_dimension(wh, "stg.couriers", courier_feed),
-                     lambda: land_dimension(wh, "stg.restaurants", restaurant_feed),
-                     lambda: land_deliveries(wh, delivery_feed))
-    rebuild_detail(wh)
-    return rebuild_ledger(wh, scope)
+    """One scheduled run: land the three feeds, rebuild the detail layer, then the ledger.
+
+    All tables are validated before any changes, and they change together.
+    """
+    load = wh.begin()
+    run_concurrently(lambda: land_dimension(load, "stg.couriers", courier_feed),
+                     lambda: land_dimension(load, "stg.restaurants", restaurant_feed),
+                     lambda: land_deliveries(load, delivery_feed))
+    rebuild_detail(load)
+    rebuild_ledger(load, scope)
+    load.commit()
+    return read(wh, "cdm.dm_courier_ledger")
 
 
 # -- changes to the detail layer ------------------------------------------------
@@ -243,7 +279,10 @@ def delete_couriers(wh: Warehouse, deleted: DataFrame) -> None:
                         "replace")
     facts = wh.stage("dds.deliveries", D.cascade_delete(read(wh, "dds.deliveries"), gone), "replace")
     validate_facts(wh.read_pending(facts, DDS_DELIVERIES))
-    wh.publish(couriers, facts)
+    load = wh.begin()
+    load.publish(couriers, facts)
+    rebuild_month_state(load)
+    load.commit()
 
 
 def typed_watermark(wh: Warehouse) -> int:
@@ -259,8 +298,8 @@ def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
     the table (a null-safe anti join on the six typed columns, against only
     the earlier candidates whose key hash matches a new one). Untypable
     rows and rule failures go to quarantine. The typed table, which carries
-    the watermark, is published last, so a rerun after a failure repeats the
-    step without adding anything twice.
+    the watermark, is published in one step with the facts, so a rerun after
+    a failure neither loses nor repeats anything.
     """
     if feed is not None:
         land_deliveries(wh, feed)

@@ -82,6 +82,7 @@ SETTLEMENT = StructType(LEDGER.fields + [StructField("settlement_date", DateType
 RAW_TABLES = {
     "delivery_feed": DELIVERY_FEED,
     "delivery_staging": STG_DELIVERIES,
+    "delivery_staging_raw": STG_DELIVERIES,
     "courier_feed": DIMENSION_FEED,
     "restaurant_feed": DIMENSION_FEED,
     "order_documents": ORDER_DOCUMENTS,

@@ -12,16 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
-
 from settlekit.operators import ledger as G
 from settlekit.plans import warehouse as W
 from settlekit.schemas import DELIVERY_FEED, DIMENSION_FEED
 from settlekit.sources.tables import Warehouse
 
-STATE_TABLE = "cdm.courier_month_state"
-
-
 def poll_stream(spark: SparkSession, folder: str, kind: str = "deliveries",
                 files_per_batch: int = 1) -> DataFrame:
     """Poll files arriving in ``folder`` as a stream, oldest first."""
@@ -55,17 +50,6 @@ def land_dimension_stream(wh: Warehouse, table: str, stream: DataFrame,
 
 
 # -- ledger state -------------------------------------------------------------
-def state_schema() -> StructType:
-    """Columns of the courier-month state: keys, fact-id range, counts, sums, one payout sum per tier."""
-    fields = [("courier_id", StringType()), ("settlement_year", IntegerType()),
-              ("settlement_month", IntegerType()), ("first_fact_id", LongType()),
-              ("last_fact_id", LongType()), ("facts", LongType()), ("orders_count", LongType()),
-              ("orders_total", DecimalType(38, 2)), ("tips_total", DecimalType(38, 2)),
-              ("rating_sum", LongType()), ("rating_count", LongType())]
-    fields += [(c, DecimalType(38, 4)) for c in G.pay_columns(G.DEFAULT_TIERS)]
-    return StructType([StructField(n, t, True) for n, t in fields])
-
-
 def fold_new_facts(wh: Warehouse) -> DataFrame:
     """Fold facts above the state's watermark into the courier-month state; rebuild the ledger.
 
@@ -74,14 +58,14 @@ def fold_new_facts(wh: Warehouse) -> DataFrame:
     The watermark is the largest fact id already folded; new payloads get
     fact ids above every earlier one, so a repeated fold adds nothing.
     """
-    schema = state_schema()
-    state = wh.read(STATE_TABLE, schema)
+    schema = W.month_state_schema()
+    state = wh.read(W.STATE_TABLE, schema)
     mark = state.agg({"last_fact_id": "max"}).first()[0] or 0
     facts = W.read(wh, "dds.deliveries")
     new = facts.where(facts["id"] > mark)
     merged = G.merge_states(state, G.courier_month_state(new))
-    wh.replace(STATE_TABLE, merged.select(*schema.fieldNames()))
-    current = wh.read(STATE_TABLE, schema)
+    wh.replace(W.STATE_TABLE, merged.select(*schema.fieldNames()))
+    current = wh.read(W.STATE_TABLE, schema)
     ledger = G.ledger_from_state(current, W.read(wh, "dds.couriers"))
     pending = wh.stage("cdm.dm_courier_ledger", ledger, "replace")
     W.validate_ledger(wh.read_pending(pending, W.LEDGER))
@@ -90,8 +74,10 @@ def fold_new_facts(wh: Warehouse) -> DataFrame:
 
 
 def refresh_ledger_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> StreamingQuery:
-    """Per batch: land new texts, append their facts, fold them into the ledger."""
+    """Per batch: land new texts, append their facts, fold them into the ledger, all in one commit."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        W.append_new_facts(wh, batch)
-        fold_new_facts(wh)
+        load = wh.begin()
+        W.append_new_facts(load, batch)
+        fold_new_facts(load)
+        load.commit()
     return _run(stream, handle, checkpoint, "ledger_refresh")

@@ -25,7 +25,12 @@ CASES = [
     (payload(), None),
     (payload(rate="4"), None),
     (payload(rate=4.5), "bad_rate"),
-    (payload(rate="5.0"), "bad_rate"),
+    (payload(rate="5.0"), None),
+    (payload().replace('"rate": 5', '"rate": 5e0'), None),
+    (payload().replace('"rate": 5', '"rate": 4, "rate": 5'), None),
+    (payload() + " xyz", "not_json"),
+    (payload() + payload(), "not_json"),
+    (payload() + ', "more": 1', "not_json"),
     (payload(rate=None), None),
     (payload(order_ts="2025-02-30 10:00:00"), "bad_order_ts"),
     (payload(order_ts=""), "bad_order_ts"),

@@ -43,7 +43,7 @@ def template_sizes(templates: DataFrame, least: float = LEAST_DICE) -> DataFrame
 
 
 def find_licenses(documents: DataFrame, templates: DataFrame, least: float = LEAST_DICE) -> DataFrame:
-    """One row per document (doc_id, text): doc_id, text_hash, found (sorted license ids) and best_dice (0 if none).
+    """One row per document (doc_id, text): doc_id, text_hash, found (sorted ids of the licence nearest to each passage) and best_dice (0 if none).
 
     Passages are the lines, the paragraphs between blank lines and the whole text. Null and empty
     texts hold no licence. Rows equal in doc_id and text are one document. Other columns are ignored.
@@ -58,12 +58,18 @@ def find_licenses(documents: DataFrame, templates: DataFrame, least: float = LEA
              .select("doc_id", "text_hash", F.when(F.size("words") > 0, bigrams(F.col("words"))).alias("grams"))
              .withColumn("n", F.size("grams")))
     common = F.size(F.array_intersect("grams", "template"))
-    return (lines.join(F.broadcast(template_sizes(templates, least)), "n", "left")
+    found = (lines.join(F.broadcast(template_sizes(templates, least)), "n", "left")
             .withColumn("dice", F.when(F.col("license_id").isNotNull(), 2 * common / (F.col("n") + F.col("b"))))
             .withColumn("hit", F.col("dice") >= least)
             .groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_set(F.when(F.col("hit"), F.col("license_id")))).alias("found"),
-                 F.coalesce(F.max(F.when(F.col("hit"), F.col("dice"))), F.lit(0.0)).alias("best_dice")))
+            .agg(F.collect_set(F.when(F.col("hit"), F.struct(
+                F.xxhash64("grams").alias("passage"), "dice", "license_id"))).alias("hits")))
+    # Licences quote each other: of those that a passage is like, the nearest counts.
+    best = F.filter("hits", lambda h: ~F.exists(
+        "hits", lambda other: (other["passage"] == h["passage"]) & (other["dice"] > h["dice"])))
+    return found.select("doc_id", "text_hash",
+                        F.array_sort(F.array_distinct(F.transform(best, lambda h: h["license_id"]))).alias("found"),
+                        F.coalesce(F.array_max(F.transform("hits", lambda h: h["dice"])), F.lit(0.0)).alias("best_dice"))
 
 
 def license_report(documents: DataFrame, templates: DataFrame) -> DataFrame:

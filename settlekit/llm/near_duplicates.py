@@ -212,9 +212,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("doc_id"), F.col("b").alias("group")).union(
                 links.select("b", "b").distinct())
         state = sums
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        upper = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        # Every link has a > b, so the smallest id around a document is below it or the document itself.
+        around = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("b").alias("b")))).alias("l"))
+        least = around.groupBy("l.a").agg(F.min("l.b").alias("m"))
+        upper = links.select(F.col("b").alias("c"), F.col("a").alias("above")).join(least, F.col("c") == F.col("a")).select(
+            F.col("above").alias("a"), F.col("m").alias("b"))
         least = upper.groupBy("a").agg(F.min("b").alias("m"))
         lower = upper.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(lower.union(least).distinct())
@@ -315,9 +317,9 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = SIMILARITY) -
         buckets = _with_centres(members)
         stars = (buckets.where(~F.coalesce(F.col("group") == F.col("centre_group"), F.col("head") == F.col("centre")))
                  .select(*ordered("head", "centre")).distinct())
-        similar = stored(similar_pairs(stars, texts, threshold))
-        links = similar if links is None else links.union(similar)
-        groups = stored(connected_groups(links).withColumnRenamed("doc_id", "head"))
+        similar = similar_pairs(stars, texts, threshold)
+        groups = stored(connected_groups(similar if links is None else links.union(similar)).withColumnRenamed("doc_id", "head"))
+        links = groups.select(F.col("head").alias("a"), F.col("group").alias("b"))  # says the same in fewer rows
         # What a centre didn't link may still be linked to another member.
         placed = buckets.select("bucket", "head").join(groups, "head", "left").withColumn("group", F.coalesce("group", "head"))
         still_open = (placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))

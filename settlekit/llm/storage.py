@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pyarrow import RecordBatch
 from pyspark.sql import DataFrame, SparkSession
 
-from settlekit.session import checkpoint_root, ship_package
+from settlekit.session import run_folder, ship_package
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,10 +23,13 @@ def map_batches(frame: DataFrame, function: Callable[[Iterator[RecordBatch]], It
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and kept under the shared checkpoint folder.
+    """``frame`` computed once and kept as a table under the shared checkpoint folder.
 
     Use it for narrow tables that several later steps read: they survive the loss
-    of executors and are not computed again.
+    of executors and are not computed again. A written table is computed once, where
+    ``checkpoint()`` computes its last stage twice, and its small files are read together.
     """
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    path = run_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -14,6 +14,8 @@ and losing an executor afterwards cannot renumber anything.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,10 @@ def dense_ids(df: DataFrame, order_cols: list[str], name: str = "id", start: int
               .withColumn("_m", F.monotonically_increasing_id())
               .withColumn("_p", F.shiftright(F.col("_m"), ROW_BITS))
               .checkpoint(eager=True))
-    counts = ranged.groupBy("_p").count().collect()
-    offsets, total = {}, 0
-    for row in sorted(counts, key=lambda r: r["_p"]):
-        offsets[row["_p"]] = total
-        total += row["count"]
-    offset = F.lit(0).cast("long")
-    for p, o in offsets.items():
-        offset = F.when(F.col("_p") == p, F.lit(o)).otherwise(offset)
+    counts = ranged.groupBy("_p").count().orderBy("_p").collect()
+    before = accumulate((row["count"] for row in counts), initial=start)
+    offsets = df.sparkSession.createDataFrame([(row["_p"], first) for row, first in zip(counts, before)], "_p long, _first long")
     local = F.col("_m") - F.shiftleft(F.col("_p"), ROW_BITS)
-    return (ranged.withColumn(name, (F.lit(start) + offset + local).cast("long"))
-            .drop("_m", "_p"))
+    # One row for each partition, so the offsets always fit a broadcast.
+    return (ranged.join(F.broadcast(offsets), "_p")
+            .select(*[ranged[c] for c in df.columns], (F.col("_first") + local).cast("long").alias(name)))

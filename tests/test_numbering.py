@@ -7,7 +7,7 @@ import pytest
 from settlekit.operators.numbering import dense_ids
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
+@pytest.mark.parametrize("partitions", [1, 3, 16, 5000])
 def test_dense_ids_follow_the_order(spark, partitions):
     rng = random.Random(7)
     keys = rng.sample(range(100000), 2000)

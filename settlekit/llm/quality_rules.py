@@ -2,7 +2,8 @@
 
 One pass over the texts makes the counts and two histograms per document, of classes of
 characters and of common words. Their sums over all documents of a language are the
-references, and a document fails if the Jensen-Shannon distance to its language is large.
+references, and a document fails if its Jensen-Shannon distance to its language is far above
+that of texts of the same language and of about its length.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from settlekit.llm.storage import map_batches, stored
@@ -23,7 +25,14 @@ WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
 #: Texts with fewer words (for common words) or characters (for classes) aren't held to the references.
 LEAST_WORDS_COMPARED, LEAST_CHARS_COMPARED = 50, 100
-MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.28, 0.5
+DISTANCES = ("class_distance", "word_distance")
+#: A distance may be so many deviations above the median. A deviation is at least this share of the median,
+#: as numbers, names and addresses in good texts move them further than chance.
+MOST_DEVIATIONS, LEAST_DEVIATION = 4, 0.15
+#: Fewer different texts don't show how distances spread.
+LEAST_TEXTS = 20
+#: The limits of languages that have fewer at every length.
+RARE_LANGUAGE_LIMITS = {"class_distance": 0.28, "word_distance": 0.5}
 
 #: Frequent words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -131,12 +140,32 @@ def language_references(measured: DataFrame) -> DataFrame:
     return sums.select(F.col("lang").alias("of_lang"), shares(F.col("c")).alias("lang_classes"), shares(F.col("w")).alias("lang_common"))
 
 
+def distance_limits(compared: DataFrame) -> DataFrame:
+    """Per language and length of ``compared`` (lang, length, DISTANCES): the largest distances of a document that is kept.
+
+    The lower half of the distances gives their deviation, since bad texts only widen the upper one, and copies
+    count once. A length with few texts has the limits of the next shorter one that has enough, or else of the next longer.
+    """
+    def limit(name: str) -> Column:
+        quarter, half = (F.get(F.percentile_approx(name, [0.25, 0.5], 10_000), i) for i in (0, 1))
+        deviation = F.greatest((half - quarter) / 0.6745, half * LEAST_DEVIATION)  # a normal spread has its quartile there
+        return F.when(F.count(name) >= LEAST_TEXTS, half + MOST_DEVIATIONS * deviation)
+
+    limits = (compared.select("lang", "length", *DISTANCES).distinct()
+              .groupBy("lang", "length").agg(*(limit(name).alias(name) for name in DISTANCES)))
+    by_length = W.partitionBy("lang").orderBy("length")
+    shorter, longer = by_length.rowsBetween(W.unboundedPreceding, 0), by_length.rowsBetween(0, W.unboundedFollowing)
+    return limits.select(F.col("lang").alias("of_lang"), F.col("length").alias("of_length"), *(
+        F.coalesce(F.last(name, True).over(shorter), F.first(name, True).over(longer), F.lit(RARE_LANGUAGE_LIMITS[name]))
+        .alias(f"most_{name}") for name in DISTANCES))
+
+
 def quality_report(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text, lang): its counts and whether the rules keep it.
 
     base_failed: fewer than 10 words, or over a fifth of them in repeated five-word windows.
-    A document is kept if it isn't base_failed and its histograms are near those of its language;
-    short texts aren't compared. A null or empty text has no words and fails.
+    A document is kept if it isn't base_failed and neither histogram is further from its language than
+    ``distance_limits`` allows; short texts aren't compared. A null or empty text has no words and fails.
     """
     measured = stored(measure(documents))
     compared = measured.join(language_references(measured), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
@@ -146,9 +175,10 @@ def quality_report(documents: DataFrame) -> DataFrame:
                      jensen_shannon(shares(F.col("common")), F.col("lang_common")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    near = (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE)
-    return (compared.select("doc_id", *counts, failed.alias("base_failed"), by_class.alias("class_distance"),
-                            by_word.alias("word_distance"))
-            .select("doc_id", *counts, "base_failed", (~F.col("base_failed") & near).alias("kept"),
-                    "class_distance", "word_distance"))
+    distances = stored(compared.select(
+        "doc_id", "lang", F.length(F.bin("n_words")).alias("length"), *counts, failed.alias("base_failed"),
+        by_class.alias("class_distance"), by_word.alias("word_distance")))
+    near = [F.coalesce(F.col(name) <= F.col(f"most_{name}"), F.lit(True)) for name in DISTANCES]
+    return (distances.join(F.broadcast(distance_limits(distances)),
+                           F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("length") == F.col("of_length")), "left")
+            .select("doc_id", *counts, "base_failed", (~F.col("base_failed") & near[0] & near[1]).alias("kept"), *DISTANCES))

@@ -124,6 +124,19 @@ def test_quality_rules(spark):
     assert [r.base_failed for r in rows] == [True, True, True, False, True, True, False] and rows[3].kept
 
 
+def test_each_histogram_rejects_a_bad_text(spark):
+    rng = random.Random(8)
+    common = "the of and to in is that for it as was with".split()
+    text = lambda n, often: " ".join(rng.choice(common if rng.random() < often else WORDS) for _ in range(n))
+    texts = [text(rng.randrange(130, 250), 0.4) for _ in range(80)]
+    texts += [text(200, 0), " ".join(w + "%" * (i % 3 == 0) for i, w in enumerate(text(200, 0.4).split()))]  # made-up bad texts
+    rows = quality_rules.quality_report(documents(spark, texts)).orderBy("doc_id").collect()
+    good, (no_common, signs) = rows[:80], rows[80:]
+    assert all(r.kept for r in good) and not any(r.base_failed for r in rows)
+    assert not no_common.kept and no_common.class_distance < 2 * max(r.class_distance for r in good)
+    assert not signs.kept and signs.word_distance <= max(r.word_distance for r in good)
+
+
 @pytest.fixture(scope="module")
 def model():
     return main_text.default_model()

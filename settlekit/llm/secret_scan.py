@@ -17,7 +17,8 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
 #: Long runs only: the same spans as HEX with a length check, without stopping at every short run.
 LONG_HEX = r"[0-9a-f]{32,}"
-SECRET_KEY = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+#: It may follow "=", as in env files; after it, "=" would be the padding of longer data.
+SECRET_KEY = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"https?://[A-Za-z0-9.-]+[A-Za-z0-9](?::[0-9]+)?(?:/[A-Za-z0-9._~/-]*)?"
 #: Parts of one credential start at most so many characters from each other.
 SCOPE_CHARS = 300

@@ -131,6 +131,13 @@ def test_secrets(spark):
     assert spans[8].startswith("assign:0:") and "endpoint" in spans[8] and "secret_key" in spans[8]
 
 
+def test_secrets_in_env_files(spark):
+    env = f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={SECRET}\n"  # made up for the test
+    padded = f"AWS_ACCESS_KEY_ID={KEY}\nDATA={SECRET}=\n"
+    found = secret_scan.secret_report(documents(spark, [env, padded])).orderBy("doc_id").collect()
+    assert [r.spans for r in found] == ["access:18:38,secret_key:61:101", "access:18:38"]
+
+
 def test_licences(spark):
     texts = [None, "", "word", "Intro.\nreleased under the MIT license\nmore", "We released a film under the same license as MIT.",
              "This program is free software: you can redistribute it and/or modify it under the terms of\nthe GNU General Public "

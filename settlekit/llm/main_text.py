@@ -26,7 +26,9 @@ from settlekit.llm.storage import map_batches
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|title|head"
+#: The first are plain text up to their own end tag, the others hold elements, also of their own kind.
+HIDDEN_TEXT = "script|style|noscript|iframe|textarea|title"
+HIDDEN_TREES = frozenset("svg template object".split())
 #: A start tag of these ends an open element of the same group.
 ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
         "option": ("option",)}
@@ -34,9 +36,14 @@ ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr"
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main menu nav ol p pre section table ul".split())
 
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:script|style|noscript|template|svg|iframe|object|textarea|title)\b[^>]*>.*?(?:</(?:{HIDDEN})\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN_TEXT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})>|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
+#: What matters inside a hidden tree: its own tags, but not those in comments, scripts and styles.
+TREE_TAG = {tree: re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<(/?){tree}(?![a-zA-Z0-9:-])({ATTRIBUTES})>", re.S | re.I)
+    for tree in HIDDEN_TREES}
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
 
@@ -47,6 +54,20 @@ def _names(attributes: str) -> tuple[str, ...]:
     return tuple(f".{w}" for m in NAMES.finditer(attributes) for w in WORD.findall("".join(x or "" for x in m.groups()).lower()))
 
 
+def _end_of_tree(page: str, tree: str, at: int) -> int:
+    """Where the hidden element ends whose start tag ends at ``at``; an unclosed one ends with the page."""
+    depth = 1
+    for match in TREE_TAG[tree].finditer(page, at):
+        _, ends, attributes = match.groups()
+        if ends:
+            depth -= 1
+        elif attributes is not None and not attributes.endswith("/"):
+            depth += 1
+        if not depth:
+            return match.end()
+    return len(page)
+
+
 def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
     """The leaf blocks of a page in order: text, names of the ancestors, and characters inside links.
 
@@ -75,16 +96,20 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         links -= open_tags[at:].count("a")
         del open_tags[at:], names[at:]
 
-    for match in TAG.finditer(page):
+    while match := TAG.search(page, done):
         if match.start() > done:
             words.append(page[done : match.start()])
             if links:
                 linked += match.start() - done
         done = match.end()
-        ends, tag, attributes = match.groups()
+        _, ends, tag, attributes = match.groups()
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in HIDDEN_TREES:
+            if not ends and not attributes.endswith("/"):
+                done = _end_of_tree(page, tag, done)
+            continue
         if tag not in INLINE:
             flush()
         if ends:

@@ -158,3 +158,11 @@ def test_main_text_of_pages(spark, model):
     found = sorted(main_text.extract_main_text(rows, model).collect())
     text = "Big & bold First part. Next Second©"
     assert [tuple(r) for r in found[:2]] == [(1, "u", text, len(text))] * 2 and [r.n_chars for r in found[2:]] == [0, 0]
+
+
+def test_hidden_elements_end_at_their_own_tag():
+    page = ('<article><h1>T <svg class="icon"/></h1><p>First <svg><title>Icon</title><svg><path/></svg><text>no</text></svg>one.</p>'
+            '<script>x = "</iframe></style>"; y = 1</script><template><p>no</p><script>"</template>"</script>no</template>'
+            '<noscript><style>p{}</style>no</noscript><p>Last.</p></article>')
+    assert [b[0] for b in main_text.blocks(page)] == ["T", "First one.", "Last."]
+    assert [b[0] for b in main_text.blocks("<p>a</p><svg><g>no</g><p>no")] == ["a"]

@@ -7,10 +7,12 @@ import collections
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 
 from settlekit.llm import chat_format, decontamination, license_scan, secret_scan, source_mixing
+from settlekit.llm.license_templates import LICENSE_TEXTS
 
 WORDS = "alpha beta gamma delta eps zeta eta theta iota kappa lam mu nu xi".split()
 DOCS = "doc_id long, text string, source string, words string"
@@ -145,3 +147,21 @@ def test_licences(spark):
     templates = license_scan.license_templates(spark)
     found = license_scan.license_report(documents(spark, texts), templates).orderBy("doc_id").collect()
     assert [r.licenses for r in found] == ["", "", "", "MIT", "", "GPL-3.0"]
+
+
+def test_licences_inside_other_text(spark):
+    notices = {(i, t) for i, t in LICENSE_TEXTS if len(t) > 200 and i in ("MIT", "GPL-3.0", "GPL-2.0")}
+    texts = {f"{mark} Copyright someone, who wrote all of this\n{mark}\n" + "".join(
+        f"{mark} {line}\n" for line in textwrap.wrap(t, 60)) + f"{mark}\n{mark} Reads the settings and starts\nint main;": i
+        for mark in ("//", " *", "#") for i, t in notices}
+    texts |= {"It is small. Licensed under the Apache License, Version 2.0. See the manual for more.": "Apache-2.0",
+              "The tool that we wrote last year was released under the MIT License and is used by many people.": "MIT",
+              "The licence of the tool that we wrote last year is under review, and version 2.0 follows.": ""}
+    found = license_scan.license_report(documents(spark, list(texts)), license_scan.license_templates(spark)).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == list(texts.values())
+
+
+def test_licence_of_one_word(spark):
+    templates = spark.createDataFrame([("W", "WTFPL")], "license_id string, text string")
+    found = license_scan.license_report(documents(spark, ["a b\nwtfpl\nc", "a b c"]), templates).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == ["W", ""]

@@ -30,8 +30,10 @@ from settlekit.llm.storage import map_batches
 END_ID = 2
 #: A shard closes after the document that brings it to so many ids.
 SHARD_IDS = 1 << 21
-#: Each round replaces the most frequent pairs at once, if they occur often enough to pay for their rules.
-ROUNDS, PAIRS_PER_ROUND, LEAST_COUNT = 4, 3000, 24
+#: Each round replaces the most frequent pairs at once, until none occurs often enough to pay for its rule.
+PAIRS_PER_ROUND, LEAST_COUNT = 3000, 12
+#: So many symbols fit 2 bytes. One more would widen all others, which costs more than further rules save.
+SHORT_SYMBOLS = 1 << 16
 #: Words whose ids a worker remembers, about 150 MB.
 REMEMBERED_WORDS = 700_000
 
@@ -87,8 +89,9 @@ def compress(ids: np.ndarray, ends: np.ndarray, n_terminals: int) -> tuple[np.nd
     """(symbols, their document ends, rules) of ``ids`` with documents that end at ``ends``."""
     symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)]
     ends, top = ends.copy(), n_terminals
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
+    while len(symbols) > 1:
+        most = min(PAIRS_PER_ROUND, SHORT_SYMBOLS - top) if n_terminals < SHORT_SYMBOLS else PAIRS_PER_ROUND
+        if not most:
             break
         pair = (symbols[:-1] << 32) | symbols[1:]
         last = ends[(ends > 0) & (ends < len(symbols))] - 1
@@ -99,8 +102,8 @@ def compress(ids: np.ndarray, ends: np.ndarray, n_terminals: int) -> tuple[np.nd
         often = np.flatnonzero((count >= LEAST_COUNT) & (found >= 0))
         if not len(often):
             break
-        if len(often) > PAIRS_PER_ROUND:
-            often = often[np.argsort(-count[often], kind="stable")[:PAIRS_PER_ROUND]]
+        if len(often) > most:
+            often = often[np.argsort(-count[often], kind="stable")[:most]]
         chosen = np.sort(found[often])
         left, right = np.zeros((2, top), bool)
         left[chosen >> 32], right[chosen & 0xFFFFFFFF] = True, True
@@ -161,7 +164,7 @@ def id_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, n_term
 def _shard(part: int, chunk: int, doc_ids: list, ids: list[bytes], n_terminals: int) -> pa.RecordBatch:
     token_ends = np.cumsum([len(x) // 4 for x in ids])
     symbols, ends, rules = compress(np.frombuffer(b"".join(ids), "<u4"), token_ends, n_terminals)
-    kind = "<u2" if n_terminals + len(rules) <= 1 << 16 else "<u4"
+    kind = "<u2" if n_terminals + len(rules) <= SHORT_SYMBOLS else "<u4"
     binary = [x.astype(t).tobytes() for x, t in (
         (ends, "<i8"), (token_ends, "<i8"), (rules, "<u4"), (expansion_lengths(rules, n_terminals), "<i8"), (symbols, kind))]
     columns = [pa.array([part], pa.int32()), pa.array([chunk], pa.int32()), pa.array([doc_ids], pa.list_(pa.int64())),
@@ -209,7 +212,7 @@ def _documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for shard in range(batch.num_rows):
             row = {name: batch.column(i)[shard].as_py() for i, name in enumerate(batch.schema.names)}
-            kind = "<u2" if row["n_terminals"] + len(row["rules"]) // 8 <= 1 << 16 else "<u4"
+            kind = "<u2" if row["n_terminals"] + len(row["rules"]) // 8 <= SHORT_SYMBOLS else "<u4"
             rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
             ids = expand(np.frombuffer(row["symbols"], kind), rules, np.frombuffer(row["lengths"], "<i8"),
                          row["n_terminals"]).astype("<u4")

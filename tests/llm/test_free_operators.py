@@ -96,6 +96,15 @@ def test_compression_is_exact_and_reads_ranges():
     assert not len(token_files.compress(ids[:0], np.array([0]), 50)[0])
 
 
+def test_long_repeats_are_compressed():
+    passage = np.random.default_rng(7).permutation(1024).astype(np.uint32)
+    ids, ends = np.tile(passage, 20), np.arange(1, 21) * 1024
+    symbols, symbol_ends, rules = token_files.compress(ids, ends, 1024)
+    lengths = token_files.expansion_lengths(rules, 1024)
+    assert len(symbols) <= 40 and lengths.max() > 500
+    assert (token_files.expand(symbols, rules, lengths, 1024) == ids).all()
+
+
 def test_classifier_on_held_out_documents(spark):
     rng = random.Random(7)
     good = [prose(rng, rng.randint(8, 200)).capitalize() + "." for _ in range(300)]

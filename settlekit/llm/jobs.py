@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.llm import (
+    byte_pairs,
     decontamination,
     license_scan,
     main_text,
@@ -78,3 +79,12 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def encoded_texts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Digests of the subword ids of every document and of what they are decoded to.
+
+    The vocabulary is word_bpe_49k.json in ``tokenizer_folder`` (default: the folder that TOKENIZER_DIR names).
+    """
+    return byte_pairs.encoding_digests(read_table(spark, folder, "documents"),
+                                       os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_SPACE = re.compile(r"[\t-\r ]")
 #: Bytes of text handled at once. A longer document is a slice of its own.
 SLICE_BYTES = 2 << 20
 
@@ -26,6 +28,16 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         first = last
 
 
+def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """``text`` in pieces of about ``size`` characters that end at ASCII white space, so that no word is cut."""
+    first = 0
+    while first < len(text):
+        end = _SPACE.search(text, first + size) if first + size < len(text) else None
+        last = end.start() if end else len(text)
+        yield text[first:last]
+        first = last
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts, with the end last. Null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

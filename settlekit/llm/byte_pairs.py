@@ -32,7 +32,7 @@ MANY_PARTS = 64
 NONE = np.int32(2**31 - 1)
 
 #: White space as the tokenizers library sees it; Python's ``split`` would also take U+001C to U+001F.
-_WORDS = re.compile("[^\t-\r \x85\xa0  -     　]+")
+_WORDS = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,9 +195,9 @@ def accepted_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _accepts(model: QualityModel) -> Callable[[Column], Column]:
-    def accept(texts: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+    def accept(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
         parts = [model.scores(features(x.column("text"))) for x in slices(batch, "text")]
-        return pd.Series(np.concatenate([np.zeros(0), *parts]) >= THRESHOLD)
+        return pa.array(np.concatenate([np.zeros(0), *parts]) >= THRESHOLD)
 
-    return F.pandas_udf(accept, "boolean")
+    return F.arrow_udf(accept, "boolean")

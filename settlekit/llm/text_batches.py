@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 _SPACE = re.compile(r"[\t-\r ]")
 #: Bytes of text handled at once. A longer document is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -34,8 +34,8 @@ SHARD_IDS = 1 << 21
 PAIRS_PER_ROUND, LEAST_COUNT = 3000, 12
 #: So many symbols fit 2 bytes. One more would widen all others, which costs more than further rules save.
 SHORT_SYMBOLS = 1 << 16
-#: Words whose ids a worker remembers, about 150 MB.
-REMEMBERED_WORDS = 700_000
+#: Words whose ids a worker remembers, about 65 MB. It keeps them after its task, beside whatever runs next.
+REMEMBERED_WORDS = 300_000
 
 SHARDS = ("part int, chunk int, doc_ids array<long>, symbol_ends binary, token_ends binary, "
           "n_terminals int, rules binary, lengths binary, symbols binary")

@@ -1,7 +1,7 @@
 """Landing raw payload texts into the stg layer, each distinct text once.
 
-Staging compares texts byte for byte and never parses them, so a rerun, or a
-feed split into several batches, lands the same set of texts. New rows get
+Staging compares texts byte for byte, by their SHA-256 digests, and never parses them, so a
+rerun, or a feed split into several batches, lands the same set of texts. New rows get
 ids above every staged id: the largest staged id plus the position of the
 text's first fetch within the batch's fetch ids. Fetch ids are unique, so the
 new ids are unique and deterministic without a global numbering pass.
@@ -9,7 +9,7 @@ new ids are unique and deterministic without a global numbering pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,61 +34,43 @@ def first_fetches(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
                     "fetches"))
 
 
-# Incoming texts whose 64-bit hashes may be broadcast to filter staging map-side:
-# 8 million hashes are about 64 MB on every executor.
-BROADCAST_HASH_LIMIT = 8_000_000
+def digest(*values: str) -> Column:
+    """32 bytes that stand for a text, or for several columns with NULLs equal."""
+    text = F.col(values[0]) if len(values) == 1 else F.to_json(F.struct(*values))
+    return F.unhex(F.sha2(text, 256))
 
 
-def matching_hashes(existing: DataFrame, incoming: DataFrame, keys: list[str],
-                    broadcast_limit: int = BROADCAST_HASH_LIMIT) -> DataFrame:
-    """``existing`` cut down, map-side, to rows whose key hash occurs in ``incoming``.
+def text_digests(staged: DataFrame) -> DataFrame:
+    """The digest of every staged text, which is all that landing reads of earlier rows."""
+    return staged.where(F.col("workflow_value").isNotNull()).select(digest("workflow_value").alias("digest"))
 
-    The incoming hashes are broadcast only when their count is within
-    ``broadcast_limit``; otherwise ``existing`` is returned whole, and the exact
-    join that follows shuffles it as usual. Hash collisions only keep extra
-    rows; the exact comparison after this filter decides.
-    """
-    hashes = incoming.select(F.xxhash64(*keys).alias("_h")).distinct()
-    if hashes.count() > broadcast_limit:
-        return existing
-    return (existing.withColumn("_h", F.xxhash64(*keys))
-            .join(F.broadcast(hashes), "_h", "left_semi").drop("_h"))
-
-
-def not_staged(incoming: DataFrame, staged_texts: DataFrame, candidates: DataFrame | None = None,
-               broadcast_limit: int = BROADCAST_HASH_LIMIT) -> DataFrame:
-    """Rows of ``incoming`` whose ``payload`` equals no staged text (byte comparison).
-
-    Staging grows with every landing, so it is not shuffled: the hashes of the
-    incoming texts are broadcast, once their count is checked against
-    ``broadcast_limit``, and staging is filtered map-side to the texts whose
-    hash matches. Only those few texts meet the incoming ones in the exact
-    anti join. Past the limit, a plain anti join against all staged texts is used.
-    ``candidates`` may give the raw ``payload`` rows behind ``incoming``, which
-    are cheaper to hash than the aggregated rows.
+
+def without_known(incoming: DataFrame, known: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """Rows of ``incoming`` whose ``digest`` is not among the ``known`` ones.
+
+    The known digests grow with every load, so they are first cut down to those that occur among
+    the incoming rows; adaptive execution broadcasts the smaller side of that where it can.
+    ``candidates`` may give the digests behind ``incoming`` more cheaply.
     """
-    texts = staged_texts.where(F.col("text").isNotNull()).withColumnRenamed("text", "payload")
     source = incoming if candidates is None else candidates
-    texts = matching_hashes(texts, source.where(F.col("payload").isNotNull()), ["payload"],
-                            broadcast_limit)
-    return incoming.join(texts, "payload", "left_anti")
+    return incoming.join(known.join(source.select("digest"), "digest", "left_semi"), "digest", "left_anti")
+
 
+def not_staged(feed: DataFrame, staged_digests: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``first_fetches`` of the texts that are not staged."""
+    texts = feed.where(F.col("payload").isNotNull()).select(digest("payload").alias("digest"))
+    firsts = first_fetches(feed, extra).withColumn("digest", digest("payload"))
+    return without_known(firsts, staged_digests, texts)
 
-def new_payloads(feed: DataFrame, staged: DataFrame) -> DataFrame:
+
+def new_payloads(feed: DataFrame, staged_digests: DataFrame) -> DataFrame:
     """Distinct feed texts equal to no staged text, with the poll that first brought them.
 
     Columns: payload, first_polled_at, first_fetch_id, from_date, to_date, fetches.
     """
-    firsts = first_fetches(feed, extra=("window_from", "window_to"))
-    new = not_staged(firsts, staged.select(F.col("workflow_value").alias("text")), feed)
-    return new.select("payload", "first_polled_at", "first_fetch_id",
-                      F.col("window_from").alias("from_date"),
-                      F.col("window_to").alias("to_date"), "fetches")
-
-
-def new_dimension_texts(feed: DataFrame, staged: DataFrame) -> DataFrame:
-    """Distinct dimension feed texts not yet staged, with their first fetch id."""
-    return not_staged(first_fetches(feed), staged.select(F.col("workflow_value").alias("text")), feed)
+    return not_staged(feed, staged_digests, ("window_from", "window_to")).select(
+        "payload", "first_polled_at", "first_fetch_id", F.col("window_from").alias("from_date"),
+        F.col("window_to").alias("to_date"), "fetches")
 
 
 def assign_ids(new: DataFrame, staged: DataFrame, feed: DataFrame,

@@ -72,7 +72,7 @@ def landed_typed(spark: SparkSession, folder: str) -> DataFrame:
     """
     configure(spark)
     staged = read_raw(spark, folder, "delivery_staging")
-    new = L.new_payloads(read_raw(spark, folder, "delivery_feed"), staged)
+    new = L.new_payloads(read_raw(spark, folder, "delivery_feed"), L.text_digests(staged))
     landed = (staged.select("id", "workflow_value", "from_date", "to_date")
               .unionByName(new.select(F.lit(None).cast("long").alias("id"),
                                       F.col("payload").alias("workflow_value"),
@@ -177,7 +177,7 @@ def new_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery texts of the polls that staging does not hold yet."""
     configure(spark)
     return L.new_payloads(read_raw(spark, folder, "delivery_feed"),
-                          read_raw(spark, folder, "delivery_staging"))
+                          L.text_digests(read_raw(spark, folder, "delivery_staging")))
 
 
 def json_serialize(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +322,7 @@ def late_after_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """New deliveries first polled on or after their month's settlement date."""
     configure(spark)
     new = L.new_payloads(read_raw(spark, folder, "delivery_feed"),
-                         read_raw(spark, folder, "delivery_staging"))
+                         L.text_digests(read_raw(spark, folder, "delivery_staging")))
     typed = D.type_payloads(new, id_col="first_fetch_id", text_col="payload",
                             keep=("payload", "first_polled_at"))
     return A.late_after_settlement(typed.where(F.col("reason").isNull()))
@@ -349,7 +349,7 @@ def poll_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll: pages, records, distinct and new texts, and how paging ended."""
     configure(spark)
     feed = read_raw(spark, folder, "delivery_feed")
-    return A.poll_summary(feed, L.new_payloads(feed, read_raw(spark, folder, "delivery_staging")))
+    return A.poll_summary(feed, L.new_payloads(feed, L.text_digests(read_raw(spark, folder, "delivery_staging"))))
 
 
 def courier_name_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from settlekit.schemas import (
 )
 from settlekit.sources.tables import PendingWrite, Warehouse
 
-from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructType
 
 # Work tables of the detail load.
 DDS_TYPED = _schema(
@@ -45,8 +45,10 @@ DDS_CANDIDATES = _schema(
     ("fact_id", LongType()), ("from_date", TS), ("to_date", TS),
     ("order_id", StringType()), ("order_ts", TS), ("courier_id", StringType()),
     ("rate", IntegerType()), ("sum_raw", RAW_DECIMAL), ("tip_raw", RAW_DECIMAL),
-    ("sum_delivery", MONEY), ("tip_sum", MONEY), ("known", BooleanType()),
+    ("sum_delivery", MONEY), ("tip_sum", MONEY), ("known", BooleanType()), ("digest", BinaryType()),
 )
+# Digests of the texts in a staging table, beside the table itself.
+DIGESTS = _schema(("digest", BinaryType()))
 
 TABLE_SCHEMAS = {
     "stg.couriers": STG_DIMENSION,
@@ -129,30 +131,38 @@ def key_violations(df: DataFrame, key: list[str], nullable: bool = False) -> Dat
 def seed_deliveries(wh: Warehouse, staged_location: str) -> None:
     """Start stg.deliveries from the Parquet rows landed by earlier loads, when the table is empty.
 
-    The earlier rows are attached in place, not copied.
+    The earlier rows are attached in place, not copied; their texts are read once, for their digests.
     """
     if not wh.exists("stg.deliveries"):
-        wh.attach("stg.deliveries", staged_location)
+        publish_staged(wh, PendingWrite("stg.deliveries", staged_location, "attach"))
+
+
+def staged_digests(wh: Warehouse, table: str) -> DataFrame:
+    """Digests of the texts that a staging table holds."""
+    return wh.read(f"{table}_digests", DIGESTS)
 
 
 def publish_staged(wh: Warehouse, new: PendingWrite) -> None:
-    """Publish new staging rows after checking their ids, which lie above all earlier ones."""
-    assert_empty(key_violations(wh.read_pending(new, TABLE_SCHEMAS[new.table]), ["id"]), f"{new.table} breaks its key")
-    wh.publish(new)
+    """Publish new staging rows with their digests, after checking the ids that landing gave them.
+
+    Those lie above all earlier ones; ids of attached rows are taken as they are.
+    """
+    rows = wh.read_pending(new, TABLE_SCHEMAS[new.table])
+    checked = [] if new.mode == "attach" else [lambda: assert_empty(key_violations(rows, ["id"]), f"{new.table} breaks its key")]
+    digests, *_ = run_concurrently(lambda: wh.stage(f"{new.table}_digests", L.text_digests(rows), "append"), *checked)
+    wh.publish(new, digests)
 
 
 def land_dimension(wh: Warehouse, table: str, feed: DataFrame) -> None:
     """Append the feed's payload texts that ``table`` (stg.couriers or stg.restaurants) lacks."""
-    staged = read(wh, table)
-    new = L.new_dimension_texts(feed, staged)
-    publish_staged(wh, wh.stage(table, L.staged_dimension_rows(new, staged, feed), "append"))
+    new = L.not_staged(feed, staged_digests(wh, table))
+    publish_staged(wh, wh.stage(table, L.staged_dimension_rows(new, read(wh, table), feed), "append"))
 
 
 def land_deliveries(wh: Warehouse, feed: DataFrame) -> None:
     """Append new delivery texts to stg.deliveries with the window of their first poll."""
-    staged = read(wh, "stg.deliveries")
-    new = L.new_payloads(feed, staged)
-    publish_staged(wh, wh.stage("stg.deliveries", L.staged_delivery_rows(new, staged, feed), "append"))
+    new = L.new_payloads(feed, staged_digests(wh, "stg.deliveries"))
+    publish_staged(wh, wh.stage("stg.deliveries", L.staged_delivery_rows(new, read(wh, "stg.deliveries"), feed), "append"))
 
 
 # -- detail layer -------------------------------------------------------------
@@ -201,7 +211,8 @@ def candidate_rows(typed: DataFrame, parents: DataFrame) -> DataFrame:
                        F.col("w.to_date").alias("to_date"), *D.TYPED_KEY))
     rounded = grouped.select("*",
                              F.round("sum_raw", 2).cast(MONEY).alias("sum_delivery"),
-                             F.round("tip_raw", 2).cast(MONEY).alias("tip_sum"))
+                             F.round("tip_raw", 2).cast(MONEY).alias("tip_sum"),
+                             L.digest(*D.TYPED_KEY).alias("digest"))
     return D.with_known_courier(rounded, parents).select(*DDS_CANDIDATES.fieldNames())
 
 
@@ -294,10 +305,8 @@ def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
     """Land the feed, then append the facts of staged rows not yet typed, without rebuilding.
 
     Staged rows above the typed watermark are typed; a new typed row is
-    dropped when its typed values already occur among the candidates behind
-    the table (a null-safe anti join on the six typed columns, against only
-    the earlier candidates whose key hash matches a new one). Untypable
-    rows and rule failures go to quarantine. The typed table, which carries
+    dropped when the digest of its typed values already occurs among the
+    candidates behind the table. Untypable rows and rule failures go to quarantine. The typed table, which carries
     the watermark, is published in one step with the facts, so a rerun after
     a failure neither loses nor repeats anything.
     """
@@ -311,14 +320,8 @@ def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
     typed = wh.read_pending(typed_p, DDS_TYPED)
 
     fresh = typed.where(F.col("reason").isNull())
-    earlier = L.matching_hashes(read(wh, "dds.delivery_candidates").select(*D.TYPED_KEY),
-                                fresh, D.TYPED_KEY)
-    old = earlier.select(*[F.col(c).alias(f"o_{c}") for c in D.TYPED_KEY])
-    cond = None
-    for c in D.TYPED_KEY:
-        e = fresh[c].eqNullSafe(old[f"o_{c}"])
-        cond = e if cond is None else cond & e
-    unseen = fresh.join(old, cond, "left_anti")
+    unseen = L.without_known(fresh.withColumn("digest", L.digest(*D.TYPED_KEY)),
+                             read(wh, "dds.delivery_candidates").select("digest"))
     parents = D.courier_ids(read(wh, "stg.couriers").select(F.col("workflow_value").alias("payload")))
     cand = wh.stage("dds.delivery_candidates", candidate_rows(unseen, parents), "append")
     checked = wh.read_pending(cand, DDS_CANDIDATES)

@@ -53,7 +53,7 @@ def test_first_window_wins(spark):
                                        "received_at timestamp_ntz, window_from string, "
                                        "window_to string, page_offset int, payload string")
     staged = spark.createDataFrame([], "id long, workflow_value string")
-    out = L.new_payloads(feed, staged).collect()
+    out = L.new_payloads(feed, L.text_digests(staged)).collect()
     assert [(r.first_fetch_id, r.from_date, r.fetches) for r in out] == [(2, "w0", 2)]
 
 
@@ -67,11 +67,10 @@ def test_dimension_landing(spark):
     assert staged.select("id").distinct().count() == staged.count()
 
 
-def test_unstaged_texts_same_with_and_without_broadcast_filter(spark):
-    folder = data_dir("sf0.01")
-    feed = read_raw(spark, folder, "delivery_feed")
-    staged = read_raw(spark, folder, "delivery_staging").select(F.col("workflow_value").alias("text"))
-    firsts = L.first_fetches(feed)
-    filtered = {r.payload for r in L.not_staged(firsts, staged, feed).collect()}
-    plain = {r.payload for r in L.not_staged(firsts, staged, feed, broadcast_limit=0).collect()}
-    assert filtered == plain and filtered
+def test_landing_reads_no_earlier_text(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    wh = fresh(spark)
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
+    new = L.new_payloads(read_raw(spark, folder, "delivery_feed"), W.staged_digests(wh, "stg.deliveries"))
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert "workflow_value" not in plan and new.count()

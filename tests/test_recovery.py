@@ -51,6 +51,17 @@ def test_a_load_that_fails_before_its_commit_can_be_repeated(spark, monkeypatch,
     assert orders(wh) == ["o1", "o2"]
 
 
+def test_of_two_loads_from_the_same_state_the_second_is_refused(spark):
+    wh = with_couriers(spark)
+    first, second = wh.begin(), wh.begin()
+    W.land_deliveries(first, deliveries(spark, (1, "a")))
+    W.land_deliveries(second, deliveries(spark, (2, "b")))
+    first.commit()
+    with pytest.raises(RuntimeError, match="repeat the load"):
+        second.commit()
+    assert [json.loads(r.workflow_value)["order_id"] for r in W.read(wh, "stg.deliveries").collect()] == ["o1"]
+
+
 def test_deleting_the_only_courier_of_a_month_empties_its_settlement_and_the_streaming_ledger(spark):
     wh = with_couriers(spark)
     W.land_deliveries(wh, deliveries(spark, (1, "a")))

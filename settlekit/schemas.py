@@ -36,6 +36,11 @@ DIMENSION_FEED = _schema(
     ("fetch_id", LongType()), ("source", StringType()), ("polled_at", TS),
     ("received_at", TS), ("page_offset", IntegerType()), ("payload", StringType()),
 )
+# Records of one loader run as the API returned them.
+FETCHED = _schema(
+    ("entity", StringType()), ("source", StringType()), ("polled_at", TS), ("window_from", TS), ("window_to", TS),
+    ("page_offset", IntegerType()), ("position", IntegerType()), ("fetch_id", LongType()), ("payload", StringType()),
+)
 ORDER_DOCUMENTS = _schema(
     ("doc_id", StringType()), ("date", TS), ("update_ts", TS),
     ("final_status", StringType()), ("restaurant_id", StringType()),

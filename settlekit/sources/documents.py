@@ -10,14 +10,36 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from settlekit.functions.periods import in_window, python_window
+from settlekit.functions.periods import in_window, previous_month_window, python_window
+from settlekit.schemas import ORDER_DOCUMENTS
 
 PAGE_SIZE = 50
 
 
+BROKEN_LINE = "broken_line"
+
+
+def read_export(spark: SparkSession, path: str, skip_broken: bool = False) -> DataFrame:
+    """The documents of an export: files with one JSON object in each line, read with the declared columns.
+
+    A missing export raises, as does reading a broken line (not JSON, or a value of another
+    type). With ``skip_broken`` such lines are kept apart instead, in the column ``broken_line``,
+    with no other values.
+    """
+    rows = (spark.read.schema(StructType([*ORDER_DOCUMENTS.fields, StructField(BROKEN_LINE, StringType())]))
+            .option("columnNameOfCorruptRecord", BROKEN_LINE).json(path))
+    if skip_broken:
+        broken = F.col(BROKEN_LINE).isNotNull()
+        return rows.select(*(F.when(~broken, F.col(c)).alias(c) for c in ORDER_DOCUMENTS.fieldNames()), BROKEN_LINE)
+    stop = F.raise_error(F.concat(F.lit("the order export has a broken line: "), F.substring(BROKEN_LINE, 1, 200)))
+    return (rows.where(F.when(F.col(BROKEN_LINE).isNotNull(), stop.cast("boolean")).otherwise(True))
+            .select(*ORDER_DOCUMENTS.fieldNames()))
+
+
 def orders_in_window(documents: DataFrame, as_of: dt.date, bounds: str = "open") -> DataFrame:
     """Distinct orders whose date lies in the load window before ``as_of``'s month.
 
@@ -48,22 +70,16 @@ def page_budget(orders: int) -> int:
 def window_order_counts(documents: DataFrame, requests: DataFrame, bounds: str = "open") -> DataFrame:
     """Per request row with an ``as_of`` date: its load window, order count and page budget.
 
-    Documents meet windows through an equi-join on calendar month, then the
-    window's bounds are applied; each doc_id counts once.
+    Each doc_id counts once. Polls of one month share a window, so there are as many windows as
+    months polled; they are broadcast, and the documents are counted where they are read.
     """
-    from settlekit.functions.periods import previous_month_window
-
-    wf, wt = previous_month_window(F.col("as_of"), bounds)
-    windows = requests.select("as_of").distinct().select("as_of", wf.alias("wf"), wt.alias("wt"))
-    months = windows.select("as_of", "wf", "wt", F.explode(F.sequence(
-        F.to_date("wf"), F.to_date("wt"), F.expr("interval 1 month"))).alias("month"))
-    docs = (documents.where(F.col("date").isNotNull()).select("doc_id", "date")
-            .withColumn("month", F.trunc(F.to_date("date"), "MM")))
-    counts = (months.join(docs, "month")
-              .where(in_window(F.col("date"), F.col("wf"), F.col("wt"), bounds))
-              .groupBy("as_of").agg(F.count_distinct("doc_id").alias("orders")))
-    return (requests.join(windows, "as_of").join(counts, "as_of", "left")
-            .withColumn("orders", F.coalesce("orders", F.lit(0).cast("long")))
+    windows = (requests.select(F.trunc("as_of", "MM").alias("month")).distinct()
+               .select("month", *(c.alias(n) for c, n in zip(previous_month_window(F.col("month"), bounds), ("wf", "wt")))))
+    docs = documents.select("doc_id", "date")
+    counts = (docs.join(F.broadcast(windows), in_window(F.col("date"), F.col("wf"), F.col("wt"), bounds))
+              .groupBy("month").agg(F.count_distinct("doc_id").alias("orders")))
+    return (requests.withColumn("month", F.trunc("as_of", "MM")).join(F.broadcast(counts), "month", "left")
+            .withColumn("orders", F.coalesce("orders", F.lit(0).cast("long"))).drop("month")
             .withColumn("page_budget", (F.ceil(F.col("orders") / F.lit(PAGE_SIZE)) + 1).cast("long")))
 
 

@@ -1,49 +1,44 @@
-"""A Spark data source for the paged JSON API of the delivery platform.
-
-The API returns a collection in pages of ``limit`` records, selected by an
-``offset`` parameter, sorted on the server. Spark plans partitions before
-anything is read, so the end of a collection cannot be found by reading in
-sequence. Instead partition ``i`` of ``k`` reads pages ``i, i + k, i + 2k, ...``
-and stops at its first short page; every page after the first short page of
-a static collection is empty, so all records are read exactly once, and ``k``
-also bounds the request rate. A collection has a page budget; when the last
-allowed page is full the read fails rather than silently truncating.
-
-Records are yielded as their exact JSON text, so landing can compare texts
-byte for byte. The transport is pluggable: ``http`` calls the API, ``file``
-serves pages stored as JSON Lines files (one record text per line) under a
-folder laid out as ``endpoint=<name>/offset=<n>/``.
+"""Reads the paged JSON API of the delivery platform.
+
+The API returns a collection in pages of 50 records, selected by an ``offset`` parameter and sorted
+on the server. What to read is a table: one row for each collection, with its endpoint,
+its parameters and how many pages it may have. Spark tasks fetch the pages of their own rows, so
+neither the requests nor the records pass through the driver. A collection is read from its first page
+until one holds fewer than 50 records; if the last allowed page is full, the read fails
+instead of leaving records out.
+
+Records are kept as their exact JSON text, so landing can compare texts byte for byte.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import urllib.error
 import urllib.parse
 import urllib.request
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from settlekit.session import ship_package
 
 PAGE_SIZE = 50
 MAX_PAGES = 2000
 # Authentication headers the API expects on every request.
 AUTH_HEADERS = ("X-Nickname", "X-Cohort", "X-API-KEY")
 
-SCHEMA = StructType([
-    StructField("collection", StringType(), False),
-    StructField("page_offset", IntegerType(), False),
-    StructField("position", IntegerType(), False),
-    StructField("record", StringType(), True),
-])
-
 
 class PagingError(RuntimeError):
     """The API answered with an error status or the page budget ran out."""
 
 
+def auth_headers(nickname: str, cohort: str, api_key: str) -> dict[str, str]:
+    return dict(zip(AUTH_HEADERS, (nickname, cohort, api_key)))
+
+
 def split_array(body: str) -> list[str]:
     """The exact text of each element of a JSON array."""
     decoder = json.JSONDecoder()
@@ -61,14 +56,20 @@ def split_array(body: str) -> list[str]:
         pos = end
 
 
+class Transport(Protocol):
+    """Gets one page: the texts of its records. An error status raises a PagingError."""
+
+    def fetch(self, endpoint: str, params: dict[str, str], headers: dict[str, str]) -> list[str]: ...
+
+
 class HttpTransport:
-    """Pages from the API over HTTPS; an error status raises."""
+    """Pages from the API over HTTPS."""
 
     def __init__(self, base: str, timeout: float = 60.0):
         self.base = base.rstrip("/")
         self.timeout = timeout
 
-    def fetch(self, endpoint: str, params: dict, headers: dict) -> list[str]:
+    def fetch(self, endpoint: str, params: dict[str, str], headers: dict[str, str]) -> list[str]:
         url = f"{self.base}/{endpoint.lstrip('/')}?{urllib.parse.urlencode(params)}"
         request = urllib.request.Request(url, headers=headers)
         try:
@@ -78,155 +79,57 @@ class HttpTransport:
             raise PagingError(f"HTTP {e.code} for {url}") from e
 
 
-class FileTransport:
-    """Pages stored as files, answering like the API: a missing page is empty.
-
-    A file ``offset=<n>.status`` next to a page folder makes that request fail
-    with the status it holds; a request without the authentication headers
-    fails with 401.
-    """
-
-    def __init__(self, base: str):
-        self.base = base[len("file:"):] if base.startswith("file:") else base
-
-    def fetch(self, endpoint: str, params: dict, headers: dict) -> list[str]:
-        if any(not headers.get(h) for h in AUTH_HEADERS):
-            raise PagingError(f"HTTP 401 for {endpoint}: missing authentication headers")
-        folder = os.path.join(self.base, f"endpoint={endpoint}")
-        status_file = os.path.join(folder, f"offset={params['offset']}.status")
-        if os.path.exists(status_file):
-            with open(status_file) as f:
-                raise PagingError(f"HTTP {f.read().strip()} for {endpoint} offset {params['offset']}")
-        page = os.path.join(folder, f"offset={params['offset']}")
-        if not os.path.isdir(page):
-            return []
-        records = []
-        for name in sorted(os.listdir(page)):
-            if name.startswith(("_", ".")):
-                continue
-            with open(os.path.join(page, name), encoding="utf-8") as f:
-                records.extend(line.rstrip("\n") for line in f if line.strip())
-        return records
-
-
-def make_transport(kind: str, base: str):
-    if kind == "http":
-        return HttpTransport(base)
-    if kind == "file":
-        return FileTransport(base)
-    raise ValueError(f"unknown transport {kind!r}")
-
-
-@dataclass
-class Collection:
-    key: str
-    endpoint: str
-    params: dict
-    max_pages: int
-
-
-class PagePartition(InputPartition):
-    def __init__(self, collection: Collection, first_page: int, stride: int):
-        super().__init__(None)
-        self.collection = collection
-        self.first_page = first_page
-        self.stride = stride
-
-
-def read_pages(transport, collection: Collection, first_page: int, stride: int,
-               headers: dict, page_size: int = PAGE_SIZE):
-    """Rows (collection, page_offset, position, record) of pages first, first+stride, ..."""
-    page = first_page
-    while page < collection.max_pages:
-        offset = page * page_size
-        params = dict(collection.params, limit=page_size, offset=offset)
-        records = transport.fetch(collection.endpoint, params, headers)
-        for position, record in enumerate(records):
-            yield (collection.key, offset, position, record)
-        if len(records) < page_size:
+def read_pages(transport: Transport, endpoint: str, params: dict[str, str], max_pages: int,
+               headers: dict[str, str]) -> Iterator[tuple[int, list[str]]]:
+    """(offset, records) of the pages of one collection, up to the first short one."""
+    for page in range(max_pages):
+        offset = page * PAGE_SIZE
+        records = transport.fetch(endpoint, {**params, "limit": str(PAGE_SIZE), "offset": str(offset)}, headers)
+        yield offset, records
+        if len(records) < PAGE_SIZE:
             return
-        if page == collection.max_pages - 1:
-            raise PagingError(f"{collection.key}: last allowed page {page} is full")
-        page += stride
-
-
-class PagedReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.kind = options.get("transport", "http")
-        self.base = options["base"]
-        self.headers = json.loads(options.get("headers", "{}"))
-        self.page_size = int(options.get("page_size", PAGE_SIZE))
-        self.parallelism = int(options.get("parallelism", 4))
-        default_pages = int(options.get("max_pages", MAX_PAGES))
-        self.collections = [
-            Collection(c["key"], c["endpoint"], c.get("params", {}),
-                       int(c.get("max_pages", default_pages)))
-            for c in json.loads(options["collections"])
-        ]
-
-    def partitions(self):
-        parts = []
-        for c in self.collections:
-            stride = max(1, min(self.parallelism, c.max_pages))
-            parts.extend(PagePartition(c, i, stride) for i in range(stride))
-        return parts
-
-    def read(self, partition: PagePartition):
-        transport = make_transport(self.kind, self.base)
-        yield from read_pages(transport, partition.collection, partition.first_page,
-                              partition.stride, self.headers, self.page_size)
-
-
-class PagedApiSource(DataSource):
-    """``spark.read.format("paged_api")``: records of one or more paged collections.
-
-    Options: ``transport`` (``http`` or ``file``), ``base`` (URL or folder),
-    ``collections`` (JSON list of objects with ``key``, ``endpoint``,
-    ``params`` and optionally ``max_pages``), ``headers`` (JSON object),
-    ``page_size`` (50), ``max_pages`` (2000) and ``parallelism`` (requests in
-    flight per collection).
-    """
+    raise PagingError(f"{endpoint} {params}: the last of {max_pages} allowed pages is full")
 
-    @classmethod
-    def name(cls):
-        return "paged_api"
 
-    def schema(self):
-        return SCHEMA
+def _fetched(transport: Transport, headers: dict[str, str], keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                endpoint, params, max_pages = (row.column(c)[0].as_py() for c in ("endpoint", "params", "max_pages"))
+                for offset, records in read_pages(transport, endpoint, dict(params), max_pages, headers):
+                    n = len(records)
+                    kept = [pa.repeat(row.column(c)[0], n) for c in keep]
+                    yield pa.RecordBatch.from_arrays(
+                        [*kept, pa.array([offset] * n, pa.int32()), pa.array(range(n), pa.int32()), pa.array(records, pa.string())],
+                        [*keep, "page_offset", "position", "record"])
 
-    def reader(self, schema):
-        return PagedReader(self.options)
+    return fetch
 
 
-def register(spark) -> None:
-    spark.dataSource.register(PagedApiSource)
-
-
-def auth_headers(nickname: str, cohort: str, api_key: str) -> dict:
-    return dict(zip(AUTH_HEADERS, (nickname, cohort, api_key)))
+def fetch_collections(requests: DataFrame, transport: Transport, headers: dict[str, str], tasks: int | None = None) -> DataFrame:
+    """Every record of the collections that ``requests`` lists, with its page_offset and its position on the page.
 
+    ``requests`` has the columns endpoint, params (a map of texts) and max_pages; all its other
+    columns come along with the records. ``tasks`` bounds how many collections are read at a time.
+    Each action on the result fetches anew, so write it first if several steps need it.
+    """
+    ship_package(requests.sparkSession)
+    keep = [c for c in requests.columns if c not in ("endpoint", "params", "max_pages")]
+    kept = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in requests.select(*keep).schema.fields)
+    return (requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "endpoint")
+            .mapInArrow(_fetched(transport, headers, keep), f"{kept}page_offset int, position int, record string"))
 
-def read_collections(spark, transport: str, base: str, collections: list[dict], headers: dict,
-                     parallelism: int = 4, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES):
-    """All records of the given collections as a DataFrame (see ``PagedApiSource``)."""
-    register(spark)
-    return (spark.read.format("paged_api")
-            .option("transport", transport).option("base", base)
-            .option("collections", json.dumps(collections))
-            .option("headers", json.dumps(headers))
-            .option("parallelism", str(parallelism))
-            .option("page_size", str(page_size)).option("max_pages", str(max_pages))
-            .load())
 
+def id_order() -> Column:
+    """Request parameters of couriers and restaurants: sorted by id."""
+    return F.create_map(*map(F.lit, ("sort_field", "id", "sort_direction", "asc")))
 
-def entity_collection(key: str, entity: str, max_pages: int = MAX_PAGES) -> dict:
-    """A dimension endpoint sorted by id, as the couriers and restaurants are read."""
-    return {"key": key, "endpoint": entity, "max_pages": max_pages,
-            "params": {"sort_field": "id", "sort_direction": "asc"}}
 
+def window_order(window_from: Column, window_to: Column) -> Column:
+    """Request parameters of the deliveries of one load window: sorted by date."""
+    def text(at: Column) -> Column:
+        return F.date_format(at, "yyyy-MM-dd HH:mm:ss")
 
-def window_collection(key: str, window_from: str, window_to: str, page_budget: int) -> dict:
-    """The deliveries of one load window sorted by date, with a page budget."""
-    return {"key": key, "endpoint": "deliveries", "max_pages": page_budget,
-            "params": {"sort_field": "date", "from": window_from, "to": window_to,
-                       "sort_direction": "asc"}}
+    return F.create_map(F.lit("sort_field"), F.lit("date"), F.lit("sort_direction"), F.lit("asc"),
+                        F.lit("from"), text(window_from), F.lit("to"), text(window_to))

@@ -1,75 +1,97 @@
 """Reading a paged collection: every record once, early stop, budget and error handling."""
 
 import json
-import os
-import tempfile
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from settlekit.sources import paged
+from settlekit.plans import loader
+from settlekit.schemas import ORDER_DOCUMENTS
+from settlekit.sources import documents, paged
+from settlekit.sources.tables import Warehouse
 
-# Made-up credentials for the file transport.
+# Made-up credentials.
 HEADERS = paged.auth_headers("tester", "1", "not-a-real-key")
 
 
-def write_collection(root, endpoint, n):
-    records = [json.dumps({"_id": f"id{i:04d}", "name": f"n {i}"}) for i in range(n)]
-    for page in range(0, n, 50):
-        folder = os.path.join(root, f"endpoint={endpoint}", f"offset={page}")
-        os.makedirs(folder)
-        with open(os.path.join(folder, "part-0.txt"), "w") as f:
-            f.write("\n".join(records[page:page + 50]) + "\n")
-    return records
+def made_up_api(collections, failing=None):
+    """An API that serves lists of texts. Its class is local, so that it travels to Spark's workers."""
+    class Api:
+        calls = []
 
+        def fetch(self, endpoint, params, headers):
+            self.calls.append(params["offset"])
+            if endpoint == failing or not all(headers.get(h) for h in paged.AUTH_HEADERS):
+                raise paged.PagingError("HTTP 503")
+            first = int(params["offset"])
+            return collections.get(endpoint, [])[first : first + int(params["limit"])]
 
-class Counting:
-    def __init__(self, inner):
-        self.inner, self.calls = inner, []
-
-    def fetch(self, endpoint, params, headers):
-        self.calls.append(params["offset"])
-        return self.inner.fetch(endpoint, params, headers)
+    return Api()
 
 
 @pytest.mark.parametrize("n,requests", [(0, 1), (49, 1), (50, 2), (120, 3)])
-def test_single_partition_requests(n, requests):
-    root = tempfile.mkdtemp()
-    records = write_collection(root, "c", n)
-    t = Counting(paged.FileTransport(root))
-    coll = paged.Collection("c", "c", {}, paged.MAX_PAGES)
-    got = [r[3] for r in paged.read_pages(t, coll, 0, 1, HEADERS)]
-    assert got == records and len(t.calls) == requests
-
-
-@pytest.mark.parametrize("n", [0, 49, 50, 120, 260])
-def test_parallel_read_covers_every_record_once(spark, n):
-    root = tempfile.mkdtemp()
-    records = write_collection(root, "c", n)
-    df = paged.read_collections(spark, "file", root, [paged.entity_collection("c", "c")], HEADERS,
-                                parallelism=3)
-    rows = sorted((r.page_offset, r.position, r.record) for r in df.collect())
-    assert [r[2] for r in rows] == records
-    assert all(o == 50 * (i // 50) and p == i % 50 for i, (o, p, _) in enumerate(rows))
-
-
-def test_full_last_allowed_page_raises():
-    root = tempfile.mkdtemp()
-    write_collection(root, "c", 120)
-    coll = paged.Collection("c", "c", {}, 2)
-    with pytest.raises(paged.PagingError):
-        list(paged.read_pages(paged.FileTransport(root), coll, 0, 1, HEADERS))
+def test_reading_stops_at_the_first_short_page(n, requests):
+    api = made_up_api({"c": [str(i) for i in range(n)]})
+    pages = list(paged.read_pages(api, "c", {}, 9, HEADERS))
+    assert [r for _, records in pages for r in records] == [str(i) for i in range(n)] and len(api.calls) == requests
+
+
+def test_every_record_of_every_collection_once(spark):
+    texts = {"a": ["line\nbreak\r\n", "", " ", "{not json", None] * 30, "b": [], "c": ["x"] * 50}
+    requests = spark.createDataFrame([(e, "kept") for e in texts], "endpoint string, note string").withColumn(
+        "params", paged.id_order()).withColumn("max_pages", F.lit(5))
+    rows = paged.fetch_collections(requests.withColumn("name", F.col("endpoint")), made_up_api(texts), HEADERS).collect()
+    got = sorted((r.name, r.page_offset + r.position, r.record, r.note) for r in rows)
+    assert got == [(e, i, t, "kept") for e, all_texts in texts.items() for i, t in enumerate(all_texts)]
+    assert all(r.position < 50 and r.page_offset % 50 == 0 for r in rows)
 
 
-def test_error_status_and_missing_headers_raise():
-    root = tempfile.mkdtemp()
-    write_collection(root, "c", 120)
-    coll = paged.Collection("c", "c", {}, paged.MAX_PAGES)
+def test_full_last_page_error_status_and_missing_headers_raise():
+    with pytest.raises(paged.PagingError, match="allowed pages"):
+        list(paged.read_pages(made_up_api({"c": ["x"] * 100}), "c", {}, 2, HEADERS))
     with pytest.raises(paged.PagingError):
-        list(paged.read_pages(paged.FileTransport(root), coll, 0, 1, {}))
-    with open(os.path.join(root, "endpoint=c", "offset=50.status"), "w") as f:
-        f.write("503")
+        list(paged.read_pages(made_up_api({}, failing="c"), "c", {}, 2, HEADERS))
     with pytest.raises(paged.PagingError):
-        list(paged.read_pages(paged.FileTransport(root), coll, 0, 1, HEADERS))
+        list(paged.read_pages(made_up_api({}), "c", {}, 2, {}))
+
+
+def test_a_loader_run_that_stops_midway_can_be_repeated(spark, tmp_path):
+    import datetime as dt
+
+    day = dt.datetime(2025, 3, 5)
+    polls = spark.createDataFrame(
+        [(e, "gw", day, dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 28), e) for e in ("couriers", "restaurants", "deliveries")],
+        "entity string, source string, polled_at timestamp_ntz, window_from timestamp_ntz, window_to timestamp_ntz, endpoint string")
+    # Made-up orders: as many in February as the deliveries need pages for, and others.
+    orders = spark.createDataFrame([(str(i), dt.datetime(2025, 2, 2), None, None, None) for i in range(60)]
+                                   + [("later", dt.datetime(2025, 3, 2), None, None, None)], ORDER_DOCUMENTS)
+    texts = {"couriers": ["c1", "c2", "c1"], "restaurants": ["r"], "deliveries": [f"d{i}" for i in range(101)]}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(PythonException):
+        loader.load_raw_data(wh, polls, orders, made_up_api(texts, failing="deliveries"), HEADERS)
+    assert loader.staged_records(wh).count() == 0
+    for _ in range(2):
+        loader.load_raw_data(wh, polls, orders, made_up_api(texts), HEADERS)
+        staged = loader.staged_records(wh).collect()
+        assert sorted((r.entity, r.workflow_value) for r in staged) == sorted((e, t) for e, x in texts.items() for t in set(x))
+    assert {r.from_date for r in staged if r.entity == "deliveries"} == {dt.datetime(2025, 2, 1)}
+    with pytest.raises(PythonException, match="allowed pages"):
+        loader.load_raw_data(wh, polls, orders.limit(0), made_up_api(texts), HEADERS)
+
+
+def test_order_export(spark, tmp_path):
+    # A made-up export with a line that was cut off and one whose date is none.
+    lines = ['{"doc_id": "a", "date": "2025-05-01T10:00:00", "final_status": "CLOSED", "more": 1}', '{"doc_id": "b"}',
+             '{"doc_id": "c", "da', '{"doc_id": "d", "date": "soon"}']
+    (tmp_path / "export.json").write_text("\n".join(lines))
+    rows = documents.read_export(spark, str(tmp_path), skip_broken=True).collect()
+    assert sorted((r.doc_id or "", r.final_status or "", r.broken_line or "") for r in rows) == [
+        ("", "", lines[2]), ("", "", lines[3]), ("a", "CLOSED", ""), ("b", "", "")]
+    with pytest.raises(Exception, match="broken line"):
+        documents.read_export(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        documents.read_export(spark, str(tmp_path / "none"))
 
 
 def test_split_array_keeps_exact_texts():
@@ -108,9 +130,9 @@ def test_http_transport_sends_headers_and_paging_parameters(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
     transport = paged.HttpTransport("https://api.example.invalid")
-    coll = paged.Collection("c", "couriers", {"sort_field": "id", "sort_direction": "asc"}, 10)
-    rows = list(paged.read_pages(transport, coll, 0, 1, HEADERS))
-    assert len(rows) == 51 and rows[50][3] == '{"_id": "y", "name": "m"}'
+    params = {"sort_field": "id", "sort_direction": "asc"}
+    pages = list(paged.read_pages(transport, "couriers", params, 10, HEADERS))
+    assert [len(records) for _, records in pages] == [50, 1] and pages[1][1] == ['{"_id": "y", "name": "m"}']
     assert [p["offset"] for _, p, _ in seen] == ["0", "50"]
     assert all(p["limit"] == "50" and p["sort_field"] == "id" for _, p, _ in seen)
     assert all(h.get("X-api-key") == "not-a-real-key" for _, _, h in seen)
@@ -120,4 +142,4 @@ def test_http_transport_sends_headers_and_paging_parameters(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", failing)
     with pytest.raises(paged.PagingError):
-        list(paged.read_pages(transport, coll, 0, 1, HEADERS))
+        list(paged.read_pages(transport, "couriers", params, 10, HEADERS))

@@ -1,62 +1,51 @@
 """JSON text in the form staging stores and deduplicates on.
 
-Staged payloads were written by Python's ``json.dumps`` with default
-settings: ``", "`` between items, ``": "`` after keys, and every character
-outside printable ASCII escaped. Serializing a record the same way keeps
-landing idempotent, since staging compares texts byte for byte. Everything
-here is built from Spark SQL functions and runs inside the JVM.
+Staged payloads have ``", "`` between items, ``": "`` after keys and nothing but printable ASCII.
+Writing every record the same way keeps landing idempotent, since staging compares texts byte for byte.
+
+Records nest to any depth, and a number's text depends on whether it was written as an integer, which
+Spark's own JSON functions don't keep, so texts go through Python's JSON reader and writer in Arrow batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+import sys
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Characters json.dumps writes with a short escape, by code point.
-SHORT_ESCAPES = {8: "\\b", 9: "\\t", 10: "\\n", 12: "\\f", 13: "\\r", 34: '\\"', 92: "\\\\"}
+from settlekit.session import ship_package
 
 
-def _escape_unit(unit: Column) -> Column:
-    """One UTF-16 code unit, given as 4 hex digits, as json.dumps writes it."""
-    code = F.conv(unit, 16, 10).cast("int")
-    expr = F.when(code.between(32, 126) & ~code.isin(34, 92), F.chr(code))
-    for point, text in SHORT_ESCAPES.items():
-        expr = expr.when(code == point, F.lit(text))
-    return expr.otherwise(F.concat(F.lit("\\u"), F.lower(unit)))
+def _not_json(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
 
 
-def quote(text: Column) -> Column:
-    """A string as a JSON string literal with ASCII-only output.
+def written_anew(text: str) -> str:
+    """A JSON text in the staging form; one that isn't exactly one JSON value stays as it is.
 
-    Non-ASCII characters become lower-case ``\\uXXXX`` escapes of their UTF-16
-    code units, so characters beyond the basic plane become surrogate pairs.
+    Keys keep their order; a repeated key keeps its first place and its last value. Integers keep
+    their digits. Other numbers are 64-bit floats in the fewest digits that read back equal; a text
+    with one beyond their range, or nested too deeply to be read, stays as it is.
     """
-    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    body = F.array_join(F.transform(units, _escape_unit), "")
-    return F.concat(F.lit('"'), body, F.lit('"'))
-
-
-def value_text(value: Column) -> Column:
-    """A VARIANT value as JSON text: strings quoted and escaped, null as null."""
-    kind = F.schema_of_variant(value)
-    return (F.when(kind == "STRING", quote(value.cast("string")))
-            .when(kind == "VOID", F.lit("null"))
-            .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.to_json(value))
-            .otherwise(value.cast("string")))
+    try:
+        return json.dumps(json.loads(text, parse_constant=_not_json), allow_nan=False)
+    except (ValueError, RecursionError):
+        return text
 
 
-def ordered_record(text: Column) -> Column:
-    """A JSON object text as an ordered map of its top-level keys to VARIANT values."""
-    return F.from_json(text, "map<string,variant>")
+def _texts(texts: pa.Array) -> pa.Array:
+    sys.set_int_max_str_digits(0)  # integers of any length
+    return pa.array([None if t is None else written_anew(t) for t in texts.to_pylist()], pa.string())
 
 
-def serialize(record: Column) -> Column:
-    """An ordered map of keys to VARIANT values as json.dumps would write the object."""
-    items = F.transform(
-        F.map_entries(record),
-        lambda e: F.concat(quote(e["key"]), F.lit(": "), value_text(e["value"])),
-    )
-    return F.concat(F.lit("{"), F.array_join(items, ", "), F.lit("}"))
+def serialize(spark: SparkSession, text: Column) -> Column:
+    """``written_anew`` for a column of texts; NULL stays NULL."""
+    ship_package(spark)
+    return F.arrow_udf(_texts, StringType())(text)
 
 
 # Serializing the parsed courier records gives back the stored texts, stated as SQL.

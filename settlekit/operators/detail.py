@@ -32,10 +32,11 @@ def range_rules() -> list[tuple[str, Column]]:
 
 # -- typing -----------------------------------------------------------------
 def type_payloads(staging: DataFrame, id_col: str = "id", text_col: str = "workflow_value",
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), fields: tuple[str, ...] = ()) -> DataFrame:
     """Every staged row with its typed columns and ``reason`` (NULL when typable).
 
-    Output: staging_id, workflow_value, the typed columns, reason, plus ``keep``.
+    Output: staging_id, workflow_value, the typed columns, reason, plus ``keep`` and, as
+    text, further top-level ``fields`` of the payload.
     Each step is a separate projection, so every payload is parsed once and
     every field read once. The last step passes the row through a generator,
     which keeps later filters on ``reason`` from being pushed down and
@@ -46,7 +47,9 @@ def type_payloads(staging: DataFrame, id_col: str = "id", text_col: str = "workf
                             *keep, P.parse(F.col(text_col)).alias("_v"))
     texts = parsed.select(*base, F.col("_v").isNotNull().alias("parsed"),
                           P.is_object(F.col("workflow_value"), F.col("_v")).alias("object"),
-                          *P.delivery_field_texts(F.col("_v")))
+                          *P.delivery_field_texts(F.col("_v")),
+                          *(P.field_text(F.col("_v"), f).alias(f) for f in fields))
+    base += fields
     text_cols = [f"{k}_text" for k in P.DELIVERY_FIELDS]
     values = texts.select(*base, "parsed", "object", *text_cols, *P.delivery_values())
     typed_cols = ["order_id", "order_ts", "courier_id", "rate", "sum_raw", "tip_raw"]

@@ -44,12 +44,12 @@ def pay_columns(tiers: tuple[Tier, ...]) -> list[str]:
     return [f"pay_{i}" for i in range(len(tiers))]
 
 
-def courier_month_state(facts: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS) -> DataFrame:
-    """Additive aggregate of the facts per (courier_id, settlement_year, settlement_month)."""
+def courier_month_state(facts: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive aggregate of the facts per (courier_id, settlement_year, settlement_month) and the columns ``by``."""
     amount = F.col("sum_delivery")
     pays = [F.sum(payout(amount, F.lit(t.rate), F.lit(t.minimum))).alias(f"pay_{i}")
             for i, t in enumerate(tiers)]
-    return (with_period(facts).groupBy(*PERIOD).agg(
+    return (with_period(facts).groupBy(*PERIOD, *by).agg(
         F.min("id").alias("first_fact_id"),
         F.max("id").alias("last_fact_id"),
         F.count(F.lit(1)).alias("facts"),
@@ -93,6 +93,11 @@ def _with_tiers(state: DataFrame, scope: str, tiers: tuple[Tier, ...]) -> DataFr
     return state.withColumn("tier", tier_index(F.coalesce(rs, F.lit(0)), rc, tiers))
 
 
+def with_month_tier(state: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS) -> DataFrame:
+    """Adds ``tier``, from the ratings of each row's own month."""
+    return _with_tiers(state, "month", tiers)
+
+
 def order_sum(tiers: tuple[Tier, ...]) -> Column:
     """Exact payout sum of a state row under its tier; a NULL courier gets the fallback minimum."""
     chosen = pick(F.col("tier"), [F.col(c) for c in pay_columns(tiers)], tiers)

@@ -19,6 +19,8 @@ from settlekit.operators import audits as A
 from settlekit.operators import detail as D
 from settlekit.operators import landing as L
 from settlekit.operators import ledger as G
+from settlekit.plans import current as C
+from settlekit.plans import payments as H
 from settlekit.plans import settlement as ST
 from settlekit.plans import warehouse as W
 from settlekit.session import configure, run_folder
@@ -181,10 +183,18 @@ def new_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_serialize(spark: SparkSession, folder: str) -> DataFrame:
-    """Courier records re-serialized in the staging text form, one per courier poll row."""
+    """Courier records written anew in the staging text form, one per courier poll row."""
     configure(spark)
     feed = read_raw(spark, folder, "courier_feed")
-    return feed.select("fetch_id", S.serialize(S.ordered_record(F.col("payload"))).alias("text"))
+    return feed.select("fetch_id", S.serialize(spark, F.col("payload")).alias("text"))
+
+
+def restage_raw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the texts that an older loader staged in the present form, and add those that are missing."""
+    wh = new_warehouse(spark, "restage_raw")
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
+    W.restage_deliveries(wh, read_raw(spark, folder, "delivery_staging_raw"))
+    return W.read(wh, "stg.deliveries")
 
 
 def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,6 +240,37 @@ def minimum_payout_share(spark: SparkSession, folder: str) -> DataFrame:
     return G.minimum_payout_share(G.delivery_payouts(facts(spark, folder, "minimum_payout_share")))
 
 
+def courier_payout_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and month, payout and reward as first settled and as they are now."""
+    configure(spark)
+    return H.payout_history(settled_ledger(spark, folder))
+
+
+def settlement_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments of every settlement day: the month just ended, and corrections to earlier ones."""
+    wh = new_warehouse(spark, "settlement_payments")
+    rows = known_texts(spark, folder)
+    H.pay(wh, settled_ledger(spark, folder), H.last_settlement_day(rows))
+    return H.read_payments(wh)
+
+
+def known_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivery texts of staging and polls, with the settlement day from which each row is known."""
+    return H.known_texts(read_raw(spark, folder, "delivery_staging"), read_raw(spark, folder, "delivery_feed"))
+
+
+def settled_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly ledger on every settlement day that changed it."""
+    return H.settled_ledger(H.known_facts(known_texts(spark, folder), D.courier_ids(read_raw(spark, folder, "courier_feed"))))
+
+
+def current_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every order, merged from the earlier staging and all polls."""
+    wh = new_warehouse(spark, "current_deliveries")
+    C.merge(wh, C.arrivals(read_raw(spark, folder, "delivery_staging"), read_raw(spark, folder, "delivery_feed")))
+    return C.read_current(wh)
+
+
 def monthly_settlement_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Company-wide ledger totals per settlement month."""
     return G.monthly_settlement_totals(courier_ledger(spark, folder))

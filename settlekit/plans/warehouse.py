@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlekit.functions import serialize as S
 from settlekit.functions.tiers import DEFAULT_TIERS, Tier
 from settlekit.operators import detail as D
 from settlekit.operators import landing as L
@@ -165,6 +166,16 @@ def land_deliveries(wh: Warehouse, feed: DataFrame) -> None:
     publish_staged(wh, wh.stage("stg.deliveries", L.staged_delivery_rows(new, read(wh, "stg.deliveries"), feed), "append"))
 
 
+def restage_deliveries(wh: Warehouse, raw: DataFrame) -> None:
+    """Add the texts of an older staging table that stg.deliveries lacks once they are written in its form.
+
+    The earliest row that gives a text also gives its load window.
+    """
+    texts = S.serialize(wh.spark, F.col("workflow_value"))
+    land_deliveries(wh, raw.select(F.col("id").alias("fetch_id"), F.lit(None).cast(TS).alias("polled_at"), texts.alias("payload"),
+                                   F.col("from_date").alias("window_from"), F.col("to_date").alias("window_to")))
+
+
 # -- detail layer -------------------------------------------------------------
 def stage_dimensions(wh: Warehouse):
     """Stage dds.couriers, dds.restaurants and the courier key report from staging."""

@@ -26,12 +26,13 @@ QUARANTINE_REASONS = ("not_json", "not_object", "bad_order_ts", "bad_rate", "bad
 def parse(text: Column) -> Column:
     """The text as a VARIANT, or NULL when it is not exactly one valid JSON value.
 
-    The parser stops after the first value, so the text is also tried inside an array
-    and inside an object: whatever follows a value breaks at least one of them.
+    The parser stops after the first value, so the text is read as the only element of an array.
+    Only a text with a ``]`` of its own could close that array early; it is tried inside an object too.
     """
-    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    return F.when(alone, F.try_parse_json(text))
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closed_late = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(F.try_variant_get(elements, "$[1]", "variant").isNull() & closed_late,
+                  F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

@@ -281,6 +281,16 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return W.read(refreshed_warehouse(spark, folder, "warehouse_refresh"), "cdm.dm_courier_ledger")
 
 
+def create_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a warehouse from nothing, load its seven tables, and list their columns."""
+    wh = new_warehouse(spark, "create_layers")
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
+    W.create_layers(wh)
+    W.refresh(wh, read_raw(spark, folder, "courier_feed"), read_raw(spark, folder, "restaurant_feed"),
+              read_raw(spark, folder, "delivery_feed"))
+    return W.describe_layers(wh)
+
+
 def duplicate_key_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads staged by the older loader that repeat a top-level key, typed by the last values."""
     configure(spark)

@@ -8,6 +8,8 @@ the lineage between steps.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,20 @@ def create_layers(wh: Warehouse) -> None:
             wh.replace(table, wh.spark.createDataFrame([], TABLE_SCHEMAS[table]))
 
 
+def describe_layers(wh: Warehouse) -> DataFrame:
+    """Every column of the seven layer tables: its place and type, the table's rows, and how many have a value."""
+    parts = []
+    for table in LAYER_TABLES:
+        layer, name = table.split(".")
+        fields = TABLE_SCHEMAS[table].fields
+        counts = read(wh, table).agg(F.count(F.lit(1)).alias("row_count"), *(F.count(f.name).alias(f"filled_{i}") for i, f in enumerate(fields)))
+        columns = F.array(*(F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                                     F.lit(f.dataType.simpleString()).alias("data_type"), "row_count",
+                                     F.col(f"filled_{i}").alias("filled")) for i, f in enumerate(fields)))
+        parts.append(counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(columns)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_concurrently(*steps):
     """Run independent steps as concurrent Spark jobs from driver threads; results in order.
 

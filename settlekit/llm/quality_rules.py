@@ -168,7 +168,8 @@ def quality_report(documents: DataFrame) -> DataFrame:
     ``distance_limits`` allows; short texts aren't compared. A null or empty text has no words and fails.
     """
     measured = stored(measure(documents))
-    compared = measured.join(language_references(measured), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    # One row for each language, of which there are at most some thousands.
+    compared = measured.join(F.broadcast(language_references(measured)), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     by_class = F.when(F.aggregate("classes", F.lit(0).cast("long"), lambda a, x: a + x) >= LEAST_CHARS_COMPARED,
                       jensen_shannon(shares(F.col("classes")), F.col("lang_classes")))
     by_word = F.when(F.col("n_words") >= LEAST_WORDS_COMPARED,

@@ -133,6 +133,34 @@ def test_secrets(spark):
     assert spans[8].startswith("assign:0:") and "endpoint" in spans[8] and "secret_key" in spans[8]
 
 
+def test_secret_spans_equal_brute_force(spark):
+    rng = random.Random(7)
+    # Made-up texts of whole and broken secrets.
+    bits = [KEY, "AKIA1", SECRET, "token=abcdefgh12", "password: short", "Api_Key = 'x.y/z+12345'", "0" * 31, "f" * 40, "https://a.example.com/x", "é", "word", "="]
+    texts = ["".join(rng.choice(bits) + rng.choice(["", " ", "\n", " " * 290]) for _ in range(rng.randrange(12))) for _ in range(150)]
+    texts.append("token=abcdefgh12 " * 100_000)
+    kinds = [("assign", secret_scan.ASSIGN, 2, 8),
+             ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+
+    def near(part, spans, kind):
+        return [s for s in spans if s[1] == kind and abs(s[0] - part[0]) <= 300]
+
+    twice = documents(spark, texts).unionByName(documents(spark, texts[:50]))
+    for r in secret_scan.secret_report(twice).collect():
+        t = texts[r.doc_id]
+        base = sorted((m.start(), i, m.end()) for i, (_, p, g, least) in enumerate(kinds) for m in re.finditer(p, t) if len(m[g]) >= least)
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(b[1] == i for b in base) for i in range(3))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{kinds[i][0]}:{a}:{b}" for a, i, b in base).encode()).hexdigest()
+        if len(base) < 100:
+            weak = [(m.start(), i, m.end()) for i, p in ((3, secret_scan.SECRET_KEY), (4, secret_scan.ENDPOINT)) for m in re.finditer(p, t)]
+            all_parts = base + weak
+            linked = [w for w in weak if (
+                (near(w, all_parts, 1) or near(w, all_parts, 0) and near(w, all_parts, 4)) if w[1] == 3
+                else near(w, all_parts, 3) and (near(w, all_parts, 1) or near(w, all_parts, 0)))]
+            assert r.spans == ",".join(f"{secret_scan.KINDS[i]}:{a}:{b}" for a, i, b in sorted(base + linked))
+            assert r.links.count(" with ") == len(linked)
+
+
 def test_secrets_in_env_files(spark):
     env = f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={SECRET}\n"  # made up for the test
     padded = f"AWS_ACCESS_KEY_ID={KEY}\nDATA={SECRET}=\n"

@@ -170,7 +170,7 @@ def delivery_payouts(facts: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS)
     joined = with_period(facts).join(t, "courier_id", "left")
     minimum = F.coalesce(F.col("minimum_payout"), F.lit(UNMATCHED_MINIMUM).cast(MONEY))
     return joined.select(
-        F.col("id").alias("fact_id"), "courier_id", "settlement_year", "settlement_month",
+        F.col("id").alias("fact_id"), "order_id", "courier_id", "settlement_year", "settlement_month",
         "sum_delivery", "rate_coef",
         payout(F.col("sum_delivery"), F.col("rate_coef"), minimum).alias("payout"),
         minimum.alias("minimum_payout"),

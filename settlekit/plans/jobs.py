@@ -19,6 +19,7 @@ from settlekit.operators import audits as A
 from settlekit.operators import detail as D
 from settlekit.operators import landing as L
 from settlekit.operators import ledger as G
+from settlekit.operators import orders as O
 from settlekit.plans import current as C
 from settlekit.plans import payments as H
 from settlekit.plans import settlement as ST
@@ -227,7 +228,7 @@ def monthly_courier_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_payouts(spark: SparkSession, folder: str) -> DataFrame:
     """Per fact: the courier's rate and the payout."""
-    return G.delivery_payouts(facts(spark, folder, "delivery_payouts")).drop("minimum_payout")
+    return G.delivery_payouts(facts(spark, folder, "delivery_payouts")).drop("minimum_payout", "order_id")
 
 
 def tier_scope_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,6 +255,19 @@ def settlement_payments(spark: SparkSession, folder: str) -> DataFrame:
     return H.read_payments(wh)
 
 
+def correction_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each correction was paid: late deliveries, a changed tier, or both."""
+    configure(spark)
+    return H.correction_causes(settled_ledger(spark, folder))
+
+
+def resent_order_overpayments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and month, what paying every version of a resent order costs too much."""
+    couriers = D.courier_ids(read_raw(spark, folder, "courier_feed"))
+    current = current_deliveries(spark, folder)
+    return H.overpayments(H.known_facts(known_texts(spark, folder), couriers), current, couriers)
+
+
 def known_texts(spark: SparkSession, folder: str) -> DataFrame:
     """All delivery texts of staging and polls, with the settlement day from which each row is known."""
     return H.known_texts(read_raw(spark, folder, "delivery_staging"), read_raw(spark, folder, "delivery_feed"))
@@ -379,6 +393,30 @@ def late_after_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return A.late_after_settlement(typed.where(F.col("reason").isNull()))
 
 
+def restaurant_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant and month, its orders by outcome and the delivered value."""
+    return O.restaurant_monthly_orders(read_raw(spark, folder, "order_documents"), current_deliveries(spark, folder),
+                                       O.restaurant_names(read_raw(spark, folder, "restaurant_feed")))
+
+
+def order_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """For every order, how far it got from the order store to the ledger, and why it was set aside."""
+    wh = new_warehouse(spark, "order_trace")
+    W.seed_deliveries(wh, raw_location(folder, "delivery_staging"))
+    W.land_dimension(wh, "stg.couriers", read_raw(spark, folder, "courier_feed"))
+    W.land_deliveries(wh, read_raw(spark, folder, "delivery_feed"))
+    W.rebuild_detail(wh)
+    return O.order_trace(read_raw(spark, folder, "order_documents"), W.read(wh, "dds.delivery_typed"),
+                         G.delivery_payouts(W.read(wh, "dds.deliveries")), W.read(wh, "dds.delivery_quarantine"))
+
+
+def courier_busy_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and month, the time with orders under way and the reward per hour of it."""
+    current = current_deliveries(spark, folder)
+    rewards = H.payout_history(settled_ledger(spark, folder)).withColumnRenamed("current_reward_sum", "reward_sum")
+    return O.courier_busy_time(current, rewards)
+
+
 # -- profiles -----------------------------------------------------------------
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level keys of the staged payloads by JSON type, with their share."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType
 
 from settlekit.functions import payloads as P
-from settlekit.functions.tiers import DEFAULT_TIERS, TIP_SHARE, Tier
+from settlekit.functions.tiers import DEFAULT_TIERS, TIP_SHARE, Tier, pick, rate_of
 from settlekit.operators import detail as D
 from settlekit.operators import ledger as G
 from settlekit.schemas import MONEY, _schema
@@ -73,18 +73,26 @@ def settled_ledger(facts: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS) ->
     """Order and reward sums of every courier-month on the settlement days that changed them.
 
     Columns: courier_id, settlement_year, settlement_month, settlement_date (when the month was due),
-    as_of (the settlement day), order_sum and reward_sum. What was known before a month was due counts
-    on the day it was due. Facts without an order time are left out.
+    as_of (the settlement day), order_sum, reward_sum, and what changed them: late_deliveries became known
+    since the day before, rate_before turned into rate_after, and earlier deliveries were repriced by so much.
+    What was known before a month was due counts on the day it was due. Facts without an order time are left out.
     """
     due = G.settlement_date(F.col("settlement_year"), F.col("settlement_month"))
     dated = G.with_period(facts.where(F.col("order_ts").isNotNull())).withColumn("as_of", F.greatest("known_on", due))
     changes = G.courier_month_state(dated, tiers, by=("as_of",))
     so_far = Window.partitionBy(*G.PERIOD).orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    sums = ["facts", "tips_total", "rating_sum", "rating_count", *G.pay_columns(tiers)]
-    state = G.with_month_tier(changes.select(*G.PERIOD, "as_of", *(F.sum(c).over(so_far).alias(c) for c in sums)), tiers)
+    pays = G.pay_columns(tiers)
+    sums = (F.sum(c).over(so_far).alias(c) for c in ("facts", "tips_total", "rating_sum", "rating_count", *pays))
+    state = G.with_month_tier(changes.select(*G.PERIOD, "as_of", F.col("facts").alias("late_deliveries"), *sums), tiers)
+    before = Window.partitionBy(*G.PERIOD).orderBy("as_of")
+    state = state.select("*", F.lag("tier").over(before).alias("tier_before"), *(F.lag(c).over(before).alias(f"{c}_before") for c in pays))
+    earlier = [F.col(f"{c}_before") for c in pays]
+    repriced = pick(F.col("tier"), earlier, tiers) - pick(F.col("tier_before"), earlier, tiers)
     order_sum = G.order_sum(tiers)
     return state.select(*G.PERIOD, due.alias("settlement_date"), "as_of", order_sum.cast(MONEY).alias("order_sum"),
-                        (order_sum + F.col("tips_total") * F.lit(TIP_SHARE)).cast(MONEY).alias("reward_sum"))
+                        (order_sum + F.col("tips_total") * F.lit(TIP_SHARE)).cast(MONEY).alias("reward_sum"), "late_deliveries",
+                        rate_of(F.col("tier_before"), tiers).alias("rate_before"), rate_of(F.col("tier"), tiers).alias("rate_after"),
+                        F.coalesce(repriced, F.lit(0)).cast(MONEY).alias("repriced"))
 
 
 def payout_history(settled: DataFrame) -> DataFrame:
@@ -98,16 +106,46 @@ def payout_history(settled: DataFrame) -> DataFrame:
 def payments_due(settled: DataFrame) -> DataFrame:
     """Every payment that the settled ledger calls for: a month's first one, then each change of its reward.
 
-    Courier-months without a courier are not paid, and a missing reward counts as 0.
+    Courier-months without a courier are not paid, and a missing reward counts as 0. The causes of the
+    change come along.
     """
     reward = F.coalesce("reward_sum", F.lit(0))
     before = F.lag(reward, 1, 0).over(Window.partitionBy(*G.PERIOD).orderBy("as_of"))
     kind = F.when(F.col("as_of") == F.col("settlement_date"), "first").otherwise("correction")
     return (settled.where(F.col("courier_id").isNotNull())
-            .select(F.col("as_of").alias("payment_date"), *G.PERIOD, kind.alias("kind"), (reward - before).cast(MONEY).alias("amount"))
+            .select(F.col("as_of").alias("payment_date"), *G.PERIOD, kind.alias("kind"), (reward - before).cast(MONEY).alias("amount"),
+                    "late_deliveries", "rate_before", "rate_after", "repriced")
             .where("amount <> 0"))
 
 
+def correction_causes(settled: DataFrame) -> DataFrame:
+    """Every correction with its causes: deliveries that became known late, and a tier that repriced the earlier ones."""
+    return payments_due(settled).where("kind = 'correction'").drop("kind")
+
+
+def overpayments(built: DataFrame, current: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Courier-months that cost another reward because orders sent again were paid in every version.
+
+    ``built`` are the facts as they are paid, ``current`` the latest version of each order, and
+    ``couriers`` the ids of the courier records. Facts without an order id count in both.
+    """
+    columns = ["id", "order_id", "order_ts", "courier_id", "rate", "sum_delivery", "tip_sum"]
+    once = D.with_known_courier(current.where(D.passes_ranges()), couriers).where("known").withColumn("id", F.lit(0).cast("long"))
+    correct = once.select(*columns).unionByName(built.where(F.col("order_id").isNull()).select(*columns))
+    ledgers = built.select(*columns, F.lit("built").alias("ledger")).unionByName(correct.withColumn("ledger", F.lit("correct")))
+    state = G.with_month_tier(G.courier_month_state(ledgers, by=("ledger",)))
+    reward = (G.order_sum(DEFAULT_TIERS) + F.col("tips_total") * F.lit(TIP_SHARE)).cast(MONEY)
+
+    def of(ledger: str, value: Column) -> Column:
+        return F.coalesce(F.max(F.when(F.col("ledger") == ledger, value)), F.lit(0))
+
+    sides = ("built", "correct")
+    both = state.groupBy(*G.PERIOD).agg(*(of(s, F.col("orders_count")).cast("int").alias(f"{s}_orders") for s in sides),
+                                        *(of(s, reward).cast(MONEY).alias(f"{s}_reward") for s in sides))
+    return (both.select(*G.PERIOD, "built_orders", "correct_orders", "built_reward", "correct_reward",
+                        (F.col("built_reward") - F.col("correct_reward")).cast(MONEY).alias("overpaid")).where("overpaid <> 0"))
+
+
 def read_payments(wh: Warehouse) -> DataFrame:
     """The payment log."""
     return wh.read(PAYMENTS_TABLE, PAYMENTS)

@@ -20,6 +20,7 @@ from settlekit.operators import detail as D
 from settlekit.operators import landing as L
 from settlekit.operators import ledger as G
 from settlekit.operators import orders as O
+from settlekit.plans import courier_versions as V
 from settlekit.plans import current as C
 from settlekit.plans import payments as H
 from settlekit.plans import settlement as ST
@@ -447,6 +448,15 @@ def courier_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return A.courier_name_history(read_raw(spark, folder, "courier_feed"))
 
 
+def courier_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The courier dimension with its history: all earlier polls merged first, then the latest."""
+    wh = new_warehouse(spark, "courier_versions")
+    feed = read_raw(spark, folder, "courier_feed")
+    V.merge(wh, feed.where(F.col("polled_at") < F.lit(feed.agg(F.max("polled_at")).first()[0])))
+    V.merge(wh, feed)
+    return V.read_versions(wh)
+
+
 def restaurant_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Restaurant names shared by several restaurant ids."""
     configure(spark)
@@ -464,7 +474,6 @@ def sorted_page(spark: SparkSession, folder: str, offset: int = 0, limit: int =
     return D.sorted_page(dim_couriers(spark, folder), offset, limit)
 
 
-
 def ledger_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per settlement month, whether the rebuilt ledger accounts for every fact."""
     wh = detail_warehouse(spark, folder, "ledger_fact_reconciliation")

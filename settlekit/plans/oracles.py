@@ -33,6 +33,7 @@ from settlekit.operators.ledger import (
     top_couriers_by_month_sql,
 )
 from settlekit.operators.landing import NEW_PAYLOADS_SQL, STAGING_KEY_VIOLATIONS_SQL
+from settlekit.plans.courier_versions import COURIER_VERSIONS_SQL
 from settlekit.sources.documents import ORDER_WINDOW_COUNT_SQL, ORDERS_IN_WINDOW_SQL
 
 
@@ -150,6 +151,7 @@ ORACLE_SQL: dict[str, str] = {
     "dim_couriers": DIM_COURIERS_SQL,
     "restaurant_name_collisions": RESTAURANT_NAME_COLLISIONS_SQL,
     "courier_name_history": COURIER_NAME_HISTORY_SQL,
+    "courier_versions": COURIER_VERSIONS_SQL,
     "poll_summary": poll_summary_sql(NEW_PAYLOADS_SQL),
     "typed_deliveries": TYPED_DELIVERIES_SQL,
     "payload_quarantine": PAYLOAD_QUARANTINE_SQL,

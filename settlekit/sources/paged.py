@@ -80,15 +80,19 @@ class HttpTransport:
 
 
 def read_pages(transport: Transport, endpoint: str, params: dict[str, str], max_pages: int,
-               headers: dict[str, str]) -> Iterator[tuple[int, list[str]]]:
-    """(offset, records) of the pages of one collection, up to the first short one."""
-    for page in range(max_pages):
+               headers: dict[str, str], first: int = 0, step: int = 1) -> Iterator[tuple[int, list[str]]]:
+    """(offset, records) of the pages of one collection, up to the first short one.
+
+    Several readers can share a collection: each takes every ``step``-th page from its own ``first`` one on.
+    """
+    for page in range(first, max_pages, step):
         offset = page * PAGE_SIZE
         records = transport.fetch(endpoint, {**params, "limit": str(PAGE_SIZE), "offset": str(offset)}, headers)
         yield offset, records
         if len(records) < PAGE_SIZE:
             return
-    raise PagingError(f"{endpoint} {params}: the last of {max_pages} allowed pages is full")
+        if page + 1 == max_pages:
+            raise PagingError(f"{endpoint} {params}: the last of {max_pages} allowed pages is full")
 
 
 def _fetched(transport: Transport, headers: dict[str, str], keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

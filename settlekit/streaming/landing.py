@@ -17,6 +17,9 @@ from settlekit.plans import warehouse as W
 from settlekit.schemas import DELIVERY_FEED, DIMENSION_FEED
 from settlekit.sources.tables import Warehouse
 
+POLLED_TABLE = "stg.polled"
+
+
 def poll_stream(spark: SparkSession, folder: str, kind: str = "deliveries",
                 files_per_batch: int = 1) -> DataFrame:
     """Poll files arriving in ``folder`` as a stream, oldest first."""
@@ -41,6 +44,19 @@ def land_delivery_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> S
     return _run(stream, handle, checkpoint, "land_deliveries")
 
 
+def land_api_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Append the new delivery texts of a stream that asks the API (see ``sources.delivery_api``).
+
+    What a batch fetches is written before it is landed, so that the API is asked once.
+    """
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        load = wh.begin()
+        load.replace(POLLED_TABLE, batch)
+        W.land_deliveries(load, load.read(POLLED_TABLE, DELIVERY_FEED))
+        load.commit()
+    return _run(stream, handle, checkpoint, "land_api_deliveries")
+
+
 def land_dimension_stream(wh: Warehouse, table: str, stream: DataFrame,
                           checkpoint: str) -> StreamingQuery:
     """Append each batch's new texts to stg.couriers or stg.restaurants."""

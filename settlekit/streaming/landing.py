@@ -29,9 +29,13 @@ def poll_stream(spark: SparkSession, folder: str, kind: str = "deliveries",
             .parquet(folder))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
+def _run(wh: Warehouse, stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        handler(batch, epoch_id)
+        wh.merge_folders()
+
     return (stream.writeStream.queryName(name)
-            .foreachBatch(handler)
+            .foreachBatch(step)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
@@ -41,7 +45,7 @@ def land_delivery_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> S
     """Append each batch's new delivery texts to stg.deliveries."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         W.land_deliveries(wh, batch)
-    return _run(stream, handle, checkpoint, "land_deliveries")
+    return _run(wh, stream, handle, checkpoint, "land_deliveries")
 
 
 def land_api_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> StreamingQuery:
@@ -54,7 +58,7 @@ def land_api_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) -> Stream
         load.replace(POLLED_TABLE, batch)
         W.land_deliveries(load, load.read(POLLED_TABLE, DELIVERY_FEED))
         load.commit()
-    return _run(stream, handle, checkpoint, "land_api_deliveries")
+    return _run(wh, stream, handle, checkpoint, "land_api_deliveries")
 
 
 def land_dimension_stream(wh: Warehouse, table: str, stream: DataFrame,
@@ -62,7 +66,7 @@ def land_dimension_stream(wh: Warehouse, table: str, stream: DataFrame,
     """Append each batch's new texts to stg.couriers or stg.restaurants."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         W.land_dimension(wh, table, batch)
-    return _run(stream, handle, checkpoint, f"land_{table.split('.')[1]}")
+    return _run(wh, stream, handle, checkpoint, f"land_{table.split('.')[1]}")
 
 
 # -- ledger state -------------------------------------------------------------
@@ -96,4 +100,4 @@ def refresh_ledger_stream(wh: Warehouse, stream: DataFrame, checkpoint: str) ->
         W.append_new_facts(load, batch)
         fold_new_facts(load)
         load.commit()
-    return _run(stream, handle, checkpoint, "ledger_refresh")
+    return _run(wh, stream, handle, checkpoint, "ledger_refresh")

@@ -197,6 +197,18 @@ def parse_records(df: DataFrame, text_col: str, keep: tuple[str, ...] = (),
     return rows.select(*keep, "record_id", "name")
 
 
+def courier_records(staged_couriers: DataFrame) -> DataFrame:
+    """The courier id and name in every staged courier text, with the text's ``staging_id``."""
+    return (parse_records(staged_couriers.withColumnRenamed("id", "staging_id"), "workflow_value", keep=("staging_id",))
+            .select("staging_id", F.col("record_id").alias("courier_id"), F.col("name").alias("couriers_name")))
+
+
+def restaurant_records(staged_restaurants: DataFrame) -> DataFrame:
+    """The restaurant name in every staged restaurant text, with the text's ``staging_id``."""
+    return (parse_records(staged_restaurants.withColumnRenamed("id", "staging_id"), "workflow_value", keep=("staging_id",))
+            .select("staging_id", F.col("name").alias("rest_name")))
+
+
 def courier_pairs(staged_couriers: DataFrame) -> DataFrame:
     """Distinct (courier_id, couriers_name) pairs of the staged courier records."""
     return (parse_records(staged_couriers, "workflow_value")
@@ -219,12 +231,9 @@ def dim_couriers(pairs: DataFrame) -> DataFrame:
             .select("courier_id", "couriers_name"))
 
 
-def dim_restaurants(staged_restaurants: DataFrame) -> DataFrame:
+def dim_restaurants(records: DataFrame) -> DataFrame:
     """Distinct restaurant names (NULL as one row), each with the smallest staged id behind it."""
-    rows = parse_records(staged_restaurants, "workflow_value", keep=("id",))
-    return (rows.groupBy(F.col("name").alias("rest_name"))
-            .agg(F.min("id").alias("id"))
-            .select("id", "rest_name"))
+    return records.groupBy("rest_name").agg(F.min("staging_id").alias("id")).select("id", "rest_name")
 
 
 def sorted_page(couriers: DataFrame, offset: int = 0, limit: int = 50) -> DataFrame:

@@ -50,6 +50,10 @@ DDS_CANDIDATES = _schema(
     ("rate", IntegerType()), ("sum_raw", RAW_DECIMAL), ("tip_raw", RAW_DECIMAL),
     ("sum_delivery", MONEY), ("tip_sum", MONEY), ("known", BooleanType()), ("digest", BinaryType()),
 )
+# Parsed texts of the staged couriers and restaurants, one row for each text.
+DDS_COURIER_RECORDS = _schema(("staging_id", LongType()), ("courier_id", StringType()), ("couriers_name", StringType()))
+DDS_RESTAURANT_RECORDS = _schema(("staging_id", LongType()), ("rest_name", StringType()))
+DDS_DELETED_COURIERS = _schema(("courier_id", StringType()))
 # Digests of the texts in a staging table, beside the table itself.
 DIGESTS = _schema(("digest", BinaryType()))
 
@@ -62,6 +66,9 @@ TABLE_SCHEMAS = {
     "dds.deliveries": DDS_DELIVERIES,
     "dds.delivery_quarantine": DDS_QUARANTINE,
     "dds.courier_key_violations": DDS_COURIER_KEY_VIOLATIONS,
+    "dds.courier_records": DDS_COURIER_RECORDS,
+    "dds.restaurant_records": DDS_RESTAURANT_RECORDS,
+    "dds.deleted_couriers": DDS_DELETED_COURIERS,
     "dds.delivery_typed": DDS_TYPED,
     "dds.delivery_candidates": DDS_CANDIDATES,
     "cdm.dm_courier_ledger": LEDGER,
@@ -193,13 +200,43 @@ def restage_deliveries(wh: Warehouse, raw: DataFrame) -> None:
 
 
 # -- detail layer -------------------------------------------------------------
-def stage_dimensions(wh: Warehouse):
-    """Stage dds.couriers, dds.restaurants and the courier key report from staging."""
-    pairs = D.courier_pairs(read(wh, "stg.couriers"))
+def watermark(wh: Warehouse, table: str) -> int:
+    """The largest staging id that a table of typed rows already covers."""
+    return read(wh, table).agg(F.max("staging_id")).first()[0] or 0
+
+
+def stage_records(wh: Warehouse, mode: str) -> list[PendingWrite]:
+    """Parse staged couriers and restaurants: all of them to ``replace`` the records, or the new ones to ``append``."""
+    def parsed(staging: str, table: str, parse) -> PendingWrite:
+        rows = read(wh, staging)
+        if mode == "append":
+            rows = rows.where(F.col("id") > watermark(wh, table))
+        return wh.stage(table, parse(rows), mode)
+
+    return run_concurrently(lambda: parsed("stg.couriers", "dds.courier_records", D.courier_records),
+                            lambda: parsed("stg.restaurants", "dds.restaurant_records", D.restaurant_records))
+
+
+def without_deleted(wh: Warehouse, couriers: DataFrame) -> DataFrame:
+    """Rows with a ``courier_id`` that nobody has deleted; a NULL one stays."""
+    return couriers.join(read(wh, "dds.deleted_couriers"), "courier_id", "left_anti")
+
+
+def stage_dimensions(wh: Warehouse) -> list[PendingWrite]:
+    """Stage dds.couriers, dds.restaurants and the courier key report, with the staged records behind them."""
+    load = wh.begin()
+    records = stage_records(load, "replace")
+    load.publish(*records)
+    return [*records, *stage_dimensions_of_records(load)]
+
+
+def stage_dimensions_of_records(wh: Warehouse) -> list[PendingWrite]:
+    """Stage the dimensions from records that are parsed already."""
+    pairs = without_deleted(wh, read(wh, "dds.courier_records")).select("courier_id", "couriers_name").distinct()
     violations, couriers, restaurants = run_concurrently(
         lambda: wh.stage("dds.courier_key_violations", D.courier_key_violations(pairs), "replace"),
         lambda: wh.stage("dds.couriers", D.dim_couriers(pairs), "replace"),
-        lambda: wh.stage("dds.restaurants", D.dim_restaurants(read(wh, "stg.restaurants")), "replace"))
+        lambda: wh.stage("dds.restaurants", D.dim_restaurants(read(wh, "dds.restaurant_records")), "replace"))
     assert_empty(labelled(key_violations(wh.read_pending(couriers, DDS_COURIERS), ["courier_id"]),
                           "dds.couriers key")
                  .unionByName(labelled(key_violations(wh.read_pending(restaurants, DDS_RESTAURANTS),
@@ -216,7 +253,7 @@ def stage_facts(wh: Warehouse):
     typed_p = wh.stage("dds.delivery_typed", typed_all.select(*DDS_TYPED.fieldNames()), "replace")
     typed = wh.read_pending(typed_p, DDS_TYPED)
 
-    parents = D.courier_ids(read(wh, "stg.couriers").select(F.col("workflow_value").alias("payload")))
+    parents = without_deleted(wh, D.courier_ids(read(wh, "stg.couriers").select(F.col("workflow_value").alias("payload"))))
     candidates = candidate_rows(typed.where(F.col("reason").isNull()), parents)
     cand = wh.stage("dds.delivery_candidates", candidates, "replace")
     checked = wh.read_pending(cand, DDS_CANDIDATES)
@@ -295,15 +332,16 @@ def rebuild_ledger(wh: Warehouse, scope: str = "all_time",
 
 def refresh(wh: Warehouse, courier_feed: DataFrame, restaurant_feed: DataFrame,
             delivery_feed: DataFrame, scope: str = "all_time") -> DataFrame:
-    """One scheduled run: land the three feeds, rebuild the detail layer, then the ledger.
+    """One scheduled run: land the three feeds, bring the detail layer up to them, then rebuild the ledger.
 
-    All tables are validated before any changes, and they change together.
+    The first run builds the detail layer; later ones read only what they have landed. All tables
+    are validated before any changes, and they change together.
     """
     load = wh.begin()
     run_concurrently(lambda: land_dimension(load, "stg.couriers", courier_feed),
                      lambda: land_dimension(load, "stg.restaurants", restaurant_feed),
                      lambda: land_deliveries(load, delivery_feed))
-    rebuild_detail(load)
+    update_detail(load)
     rebuild_ledger(load, scope)
     load.commit()
     return read(wh, "cdm.dm_courier_ledger")
@@ -311,36 +349,58 @@ def refresh(wh: Warehouse, courier_feed: DataFrame, restaurant_feed: DataFrame,
 
 # -- changes to the detail layer ------------------------------------------------
 def delete_couriers(wh: Warehouse, deleted: DataFrame) -> None:
-    """Remove couriers from dds.couriers and, with them, all their facts."""
+    """Remove couriers from dds.couriers and, with them, all their facts.
+
+    Staging keeps their texts, but later loads leave them out: their deliveries then have an unknown courier.
+    """
     gone = deleted.select("courier_id").where(F.col("courier_id").isNotNull()).distinct()
     couriers = wh.stage("dds.couriers", read(wh, "dds.couriers").join(gone, "courier_id", "left_anti"),
                         "replace")
     facts = wh.stage("dds.deliveries", D.cascade_delete(read(wh, "dds.deliveries"), gone), "replace")
     validate_facts(wh.read_pending(facts, DDS_DELIVERIES))
     load = wh.begin()
-    load.publish(couriers, facts)
+    load.publish(couriers, facts, wh.stage("dds.deleted_couriers", gone, "append"))
     rebuild_month_state(load)
     load.commit()
 
 
-def typed_watermark(wh: Warehouse) -> int:
-    """The largest staging id the detail layer has already typed."""
-    return read(wh, "dds.delivery_typed").agg(F.max("staging_id")).first()[0] or 0
+def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
+    """Land the feed, if there is one, and bring the detail layer up to staging."""
+    if feed is not None:
+        land_deliveries(wh, feed)
+    update_detail(wh)
 
 
-def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
-    """Land the feed, then append the facts of staged rows not yet typed, without rebuilding.
+def update_detail(wh: Warehouse) -> None:
+    """Bring the dds layer up to the stg layer; afterwards it holds what a rebuild would give.
 
-    Staged rows above the typed watermark are typed; a new typed row is
-    dropped when the digest of its typed values already occurs among the
-    candidates behind the table. Untypable rows and rule failures go to quarantine. The typed table, which carries
-    the watermark, is published in one step with the facts, so a rerun after
-    a failure neither loses nor repeats anything.
+    Only staged rows that no earlier load has typed are read. Facts are appended, and those that
+    waited in quarantine for a courier's record follow once it has arrived. All tables change in one
+    step, with the typed rows that tell how far staging has been read, so a
+    rerun after a failure neither loses nor repeats anything.
     """
-    if feed is not None:
-        land_deliveries(wh, feed)
-    mark = typed_watermark(wh)
-    new_rows = read(wh, "stg.deliveries").where(F.col("id") > F.lit(mark))
+    if not wh.exists("dds.courier_records"):
+        return rebuild_detail(wh)
+    load = wh.begin()
+    earlier = read(load, "dds.courier_records").select("courier_id")
+    records = stage_records(load, "append")
+    fresh = load.read_pending(records[0], DDS_COURIER_RECORDS)
+    arrived = without_deleted(load, fresh.select("courier_id").distinct()).join(earlier, "courier_id", "left_anti")
+    if not fresh.isEmpty() or not load.read_pending(records[1], DDS_RESTAURANT_RECORDS).isEmpty():
+        load.publish(*records)
+        load.publish(*stage_dimensions_of_records(load))
+    load.publish(*stage_new_facts(load))
+    release_facts(load, arrived.where("courier_id IS NOT NULL"))
+    load.commit()
+
+
+def stage_new_facts(wh: Warehouse) -> list[PendingWrite]:
+    """Stage the facts and quarantined rows of staged deliveries that are not typed yet.
+
+    A new typed row is dropped when the digest of its typed values already occurs among the
+    candidates behind the table.
+    """
+    new_rows = read(wh, "stg.deliveries").where(F.col("id") > watermark(wh, "dds.delivery_typed"))
     typed_new = D.type_payloads(new_rows, keep=("from_date", "to_date")).withColumn(
         "workflow_value", F.when(F.col("reason").isNotNull(), F.col("workflow_value")))
     typed_p = wh.stage("dds.delivery_typed", typed_new.select(*DDS_TYPED.fieldNames()), "append")
@@ -349,11 +409,34 @@ def append_new_facts(wh: Warehouse, feed: DataFrame | None = None) -> None:
     fresh = typed.where(F.col("reason").isNull())
     unseen = L.without_known(fresh.withColumn("digest", L.digest(*D.TYPED_KEY)),
                              read(wh, "dds.delivery_candidates").select("digest"))
-    parents = D.courier_ids(read(wh, "stg.couriers").select(F.col("workflow_value").alias("payload")))
+    parents = without_deleted(wh, read(wh, "dds.courier_records").select("courier_id").distinct())
     cand = wh.stage("dds.delivery_candidates", candidate_rows(unseen, parents), "append")
     checked = wh.read_pending(cand, DDS_CANDIDATES)
-    facts = wh.stage("dds.deliveries", D.facts_from_candidates(checked), "append")
-    quarantine = wh.stage("dds.delivery_quarantine",
-                          D.untypable(typed).unionByName(D.rule_violations(checked)), "append")
+    facts, quarantine = run_concurrently(
+        lambda: wh.stage("dds.deliveries", D.facts_from_candidates(checked), "append"),
+        lambda: wh.stage("dds.delivery_quarantine",
+                         D.untypable(typed).unionByName(D.rule_violations(checked)), "append"))
     validate_facts(wh.read_pending(facts, DDS_DELIVERIES))
-    wh.publish(cand, facts, quarantine, typed_p)
+    return [typed_p, cand, facts, quarantine]
+
+
+def release_facts(wh: Warehouse, arrived: DataFrame) -> None:
+    """Load the facts that earlier loads kept back because nothing was known of the couriers who have now ``arrived``.
+
+    They keep the ids that their staged rows gave them. The streaming ledger counts facts above the
+    last id it has seen, so released ones below it are added here.
+    """
+    waiting = (read(wh, "dds.delivery_candidates").where("NOT known")
+               .join(arrived, "courier_id", "left_semi").withColumn("known", F.lit(True)))
+    if arrived.isEmpty() or waiting.isEmpty():
+        return
+    released = wh.stage("dds.deliveries", D.facts_from_candidates(waiting), "append")
+    facts = wh.read_pending(released, DDS_DELIVERIES)
+    validate_facts(facts)
+    solved = arrived.withColumn("reason", F.lit(D.FOREIGN_KEY_RULE))
+    quarantine = read(wh, "dds.delivery_quarantine").join(solved, ["courier_id", "reason"], "left_anti")
+    wh.publish(released, wh.stage("dds.delivery_quarantine", quarantine.select(*DDS_QUARANTINE.fieldNames()), "replace"))
+    if wh.exists(STATE_TABLE):
+        state = wh.read(STATE_TABLE, month_state_schema())
+        counted = facts.where(F.col("id") <= (state.agg(F.max("last_fact_id")).first()[0] or 0))
+        wh.replace(STATE_TABLE, G.merge_states(state, G.courier_month_state(counted)).select(*month_state_schema().fieldNames()))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.llm.storage import map_batches, stored
-from settlekit.llm.text_batches import mixed_bits, shingles, slices, text_bytes, word_hashes
+from settlekit.llm.text_batches import mixed_bits, shingles, slices, spans, text_bytes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -64,41 +64,15 @@ def bag_min_hash(shingle: np.ndarray, text_of: np.ndarray, n_texts: int, size: i
     total = np.bincount(text_of, minlength=n_texts)
     shingle, text_of = shingle[at], text_of[at]
 
-    # One process for each element and interval (low, low + width] that its weight reaches into.
-    levels = [0, *(1 << i for i in range(int(weight.max() - 1).bit_length()))]
-    member = [np.flatnonzero(weight > low) for low in levels]
-    low = np.repeat(levels, [len(m) for m in member])
-    member = np.concatenate(member)
-    width = np.maximum(low, 1)
-    seed = mixed_bits(shingle[member] ^ mixed_bits(low.astype(np.uint64)))
-    text_of, weight = text_of[member], weight[member]
-
     todo, spread = total > 0, np.log(size) + 3.0
     while todo.any():
         limit = spread * size / np.maximum(total, 1)
         first = np.full(n_texts * size, np.inf)
         owner = np.zeros(n_texts * size, np.uint64)
-        running = np.flatnonzero(todo[text_of])
-        time, made = np.zeros(len(running)), 0
-        while len(running):
-            # Few processes go on for long: make more of their points at once.
-            steps = min(64, max(1, 20_000 // len(running)))
-            number = np.arange(made, made + steps, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
-            bits = mixed_bits(seed[running, None] + number)
-            gap = _exponential(bits) / width[running, None]
-            gap[:, 0] += time
-            times = np.cumsum(gap, axis=1)
-            row, column = np.nonzero(times < limit[text_of[running], None])
-            process, point = running[row], mixed_bits(bits[row, column])
-            level = low[process] + 1 + ((point >> np.uint64(32)) % width[process].astype(np.uint64)).astype(np.int64)
-            hit = level <= weight[process]
-            register = (text_of[process] * size + (point % np.uint64(size)).astype(np.int64))[hit]
-            when, point = times[row, column][hit], point[hit]
-            np.minimum.at(first, register, when)
-            best = first[register] == when
-            owner[register[best]] = point[best]
-            alive = times[:, -1] < limit[text_of[running]]
-            running, time, made = running[alive], times[alive, -1], made + steps
+        for a, b in spans(0, len(shingle)):
+            part = np.flatnonzero(todo[text_of[a:b]]) + a
+            if len(part):
+                _draw_points(shingle[part], text_of[part], weight[part], limit, size, first, owner)
         filled = np.isfinite(first).reshape(n_texts, size).all(axis=1) & todo
         signature[filled] = owner.reshape(n_texts, size)[filled]
         todo &= ~filled
@@ -106,6 +80,39 @@ def bag_min_hash(shingle: np.ndarray, text_of: np.ndarray, n_texts: int, size: i
     return signature
 
 
+def _draw_points(shingle: np.ndarray, text_of: np.ndarray, weight: np.ndarray, limit: np.ndarray, size: int,
+                 first: np.ndarray, owner: np.ndarray) -> None:
+    """Put the points that some elements have before their text's ``limit`` into its registers: times in ``first``, points in ``owner``."""
+    # One process for each element and interval (low, low + width] that its weight reaches into.
+    levels = [0, *(1 << i for i in range(int(weight.max() - 1).bit_length()))]
+    member = [np.flatnonzero(weight > low) for low in levels]
+    low = np.repeat(levels, [len(m) for m in member])
+    member = np.concatenate(member)
+    width = np.maximum(low, 1)
+    seed = mixed_bits(shingle[member] ^ mixed_bits(low.astype(np.uint64)))
+    text_of, weight = text_of[member], weight[member]
+    running, time, made = np.arange(len(member)), np.zeros(len(member)), 0
+    while len(running):
+        # Few processes go on for long: make more of their points at once.
+        steps = min(64, max(1, 20_000 // len(running)))
+        number = np.arange(made, made + steps, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
+        bits = mixed_bits(seed[running, None] + number)
+        gap = _exponential(bits) / width[running, None]
+        gap[:, 0] += time
+        times = np.cumsum(gap, axis=1)
+        row, column = np.nonzero(times < limit[text_of[running], None])
+        process, point = running[row], mixed_bits(bits[row, column])
+        level = low[process] + 1 + ((point >> np.uint64(32)) % width[process].astype(np.uint64)).astype(np.int64)
+        hit = level <= weight[process]
+        register = (text_of[process] * size + (point % np.uint64(size)).astype(np.int64))[hit]
+        when, point = times[row, column][hit], point[hit]
+        np.minimum.at(first, register, when)
+        best = first[register] == when
+        owner[register[best]] = point[best]
+        alive = times[:, -1] < limit[text_of[running]]
+        running, time, made = running[alive], times[alive, -1], made + steps
+
+
 def _elements(shingle: np.ndarray, text_of: np.ndarray, n_texts: int) -> list[bytes]:
     """Each text's multiset as a set of 32-bit hashes: of each shingle together with how often it came before."""
     order = np.lexsort((shingle, text_of))
@@ -117,18 +124,24 @@ def _elements(shingle: np.ndarray, text_of: np.ndarray, n_texts: int) -> list[by
     return [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
 
 
+def _fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Of each text the number of words and two hashes of their sequence; and the shingles of all texts."""
+    n, (words, text_of) = len(texts), word_hashes(*text_bytes(texts))
+    count = np.bincount(text_of, minlength=n)
+    firsts, prints = np.cumsum(count) - count, np.zeros((2, n), np.uint64)
+    for a, b in spans(0, len(words)):
+        place = np.arange(a, b) - firsts[text_of[a:b]]
+        for salt in (0, 1):
+            np.add.at(prints[salt], text_of[a:b], mixed_bits(words[a:b] ^ mixed_bits((place * 2 + salt).astype(np.uint64))))
+    return count, prints, shingles(words, text_of, n, SHINGLE_WORDS)
+
+
 def _signed(bands: int, rows: int, with_elements: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 n = part.num_rows
-                words, text_of = word_hashes(*text_bytes(part.column("text")))
-                count = np.bincount(text_of, minlength=n)
-                place = np.arange(len(words)) - np.repeat(np.cumsum(count) - count, count)
-                prints = np.zeros((2, n), np.uint64)
-                for salt in (0, 1):
-                    np.add.at(prints[salt], text_of, mixed_bits(words ^ mixed_bits((place * 2 + salt).astype(np.uint64))))
-                found = shingles(words, text_of, n, SHINGLE_WORDS)
+                count, prints, found = _fingerprints(part.column("text"))
                 registers = bag_min_hash(*found, n, bands * rows)
                 band = np.zeros((n, bands), np.uint64)
                 for i in range(rows):

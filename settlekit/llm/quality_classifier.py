@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.llm.storage import map_batches
-from settlekit.llm.text_batches import slices, text_bytes, word_hashes
+from settlekit.llm.text_batches import slices, spans, text_bytes, word_hashes
 from settlekit.session import ship_package
 
 #: Labelled documents of each class that the model is fitted to, drawn by a hash of their ids.
@@ -43,8 +43,7 @@ def _byte_kinds() -> np.ndarray:
 def features(texts: pa.Array) -> list[np.ndarray]:
     """The sorted numbers of the features that occur in each text; null and empty texts have none."""
     data, offsets = text_bytes(texts)
-    kinds = _byte_kinds()[data]
-    trigrams = (kinds[:-2] * _KINDS + kinds[1:-1]) * _KINDS + kinds[2:] if len(data) > 2 else kinds[:0]
+    kind_of = _byte_kinds()
     words, text_of = word_hashes(data, offsets)
     bounds = np.searchsorted(text_of, np.arange(len(texts) + 1))
     bucket = _TRIGRAMS + (words % np.uint64(_WORDS)).astype(np.int64)
@@ -55,7 +54,9 @@ def features(texts: pa.Array) -> list[np.ndarray]:
     for i in range(len(texts)):
         a, b = offsets[i], offsets[i + 1]
         first, last = bounds[i], bounds[i + 1]
-        seen[trigrams[a : max(a, b - 2)]] = True
+        for p, q in spans(a, b - 2):
+            kinds = kind_of[data[p : q + 2]]
+            seen[(kinds[:-2] * _KINDS + kinds[1:-1]) * _KINDS + kinds[2:]] = True
         seen[bucket[first:last]] = True
         if last > first:  # the share of words that repeat one of the eight before them, a feature for each 1/31, and length
             share = equal[first + 1 : last].mean() if last > first + 1 else 0.0

@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from settlekit.llm.storage import map_batches, stored
-from settlekit.llm.text_batches import SPACE_BYTES, mixed_bits, shingles, slices, text_bytes, word_hashes
+from settlekit.llm.text_batches import SPACE_BYTES, mixed_bits, slices, spans, text_bytes, word_hashes
 
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -66,12 +66,15 @@ def repeated_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     words, text_of = word_hashes(data, offsets, exact=True)
     count = np.bincount(text_of, minlength=n)
     window = np.flatnonzero(np.repeat(np.cumsum(count), count) - np.arange(len(words)) >= WINDOW_WORDS)
-    value = np.zeros(len(window), np.uint64)
-    for i in range(WINDOW_WORDS):
-        value = mixed_bits(value ^ words[window + i])
-    value ^= mixed_bits(text_of[window].astype(np.uint64))  # windows of different texts differ
-    order = np.argsort(value)
-    same = value[order][1:] == value[order][:-1]
+    values = np.zeros(len(window), np.uint64)
+    for a, b in spans(0, len(window)):
+        value = values[a:b]
+        for i in range(WINDOW_WORDS):
+            value = mixed_bits(value ^ words[window[a:b] + i])
+        values[a:b] = value ^ mixed_bits(text_of[window[a:b]].astype(np.uint64))  # windows of different texts differ
+    order = np.argsort(values)
+    values = values[order]
+    same = values[1:] == values[:-1]
     again = window[order[np.append(same, False) | np.append(False, same)]] if len(window) else window
     change = np.zeros(len(words) + WINDOW_WORDS + 1, np.int64)
     change[again] += 1
@@ -79,6 +82,15 @@ def repeated_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return count, np.bincount(text_of[np.cumsum(change)[: len(words)] > 0], minlength=n)
 
 
+def byte_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each of the 256 bytes occurs in each text."""
+    counts = np.zeros((len(offsets) - 1, 256), np.int64)
+    for i, row in enumerate(counts):
+        for a, b in spans(offsets[i], offsets[i + 1]):
+            row += np.bincount(data[a:b], minlength=256)
+    return counts
+
+
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds, symbols = _class_of_bytes(), np.isin(np.arange(256), list(SYMBOLS))
     common, number = _common_hashes()
@@ -87,7 +99,8 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             n, (data, offsets) = part.num_rows, text_bytes(part.column("text"))
-            per_text = lambda flags: np.diff(np.append(0, np.cumsum(flags[data]))[offsets])
+            found = byte_counts(data, offsets)
+            per_text = lambda flags: found[:, flags].sum(axis=1)
             n_words, n_repeat = repeated_words(data, offsets)
             classes = np.stack([per_text(begins & (kinds == k)) for k in range(CLASSES)], axis=1)
             words, text_of = word_hashes(data, offsets)

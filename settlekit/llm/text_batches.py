@@ -38,6 +38,12 @@ def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
         first = last
 
 
+def spans(first: int, last: int, size: int = 1 << 18) -> Iterator[tuple[int, int]]:
+    """The places from ``first`` to ``last`` in runs, for work whose arrays would grow with a long text."""
+    for a in range(first, last, size):
+        yield a, min(a + size, last)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts, with the end last. Null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -86,23 +92,43 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word (see ``_word_bytes``), and the number of the text that it is in."""
+    """A hash of each word (see ``_word_bytes``), and the number of the text that it is in.
+
+    The bytes are worked through in pieces that end between words, so the memory needed grows with the number of words.
+    """
+    hashes, starts, first = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while first < len(data):
+        last = _word_end(data, first + SLICE_BYTES, exact)
+        edges = offsets[np.searchsorted(offsets, first, side="right") : np.searchsorted(offsets, last)]
+        found = _piece_hashes(data[first:last], edges - first, exact)
+        hashes.append(found[0])
+        starts.append(found[1] + first)
+        first = last
+    return np.concatenate(hashes), np.searchsorted(offsets, np.concatenate(starts), side="right") - 1
+
+
+def _word_end(data: np.ndarray, place: int, exact: bool) -> int:
+    """The first place from ``place`` on that is in no word, or the end."""
+    for a, b in spans(place, len(data), 4096):
+        outside = _word_bytes(exact)[data[a:b]] == 0
+        if outside.any():
+            return a + int(outside.argmax())
+    return len(data)
+
+
+def _piece_hashes(data: np.ndarray, edges: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and first places of the words in ``data``, where other texts begin at ``edges``."""
     values = _word_bytes(exact)[data]
     inside = values != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    edges = offsets[1:-1]
-    edges = edges[edges < len(data)]
     begins[edges] = inside[edges]  # a word ends with its text
     starts = np.flatnonzero(begins)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     # Sums of value * base^position between two places, moved to position 0.
     up, down = _powers(1 << max(16, int(len(data)).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(values * up[: len(data)])])
     bounds = np.append(starts, len(data))
-    hashes = mixed_bits((sums[bounds[1:]] - sums[bounds[:-1]]) * down[starts])
-    return hashes, np.searchsorted(offsets, starts, side="right") - 1
+    return mixed_bits((sums[bounds[1:]] - sums[bounds[:-1]]) * down[starts]), starts
 
 
 def shingles(hashes: np.ndarray, text_of: np.ndarray, n_texts: int, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -111,9 +137,11 @@ def shingles(hashes: np.ndarray, text_of: np.ndarray, n_texts: int, length: int
     ends = np.cumsum(count)
     firsts = ends - count
     padded = np.concatenate([hashes, np.zeros(length, np.uint64)])
-    value = np.zeros(len(hashes), np.uint64)
-    left = np.repeat(ends, count) - np.arange(len(hashes))
-    for i in range(length):
-        value = mixed_bits(value ^ np.where(left > i, padded[i : i + len(hashes)], np.uint64(i)))
-    keep = (left >= length) | (np.arange(len(hashes)) == firsts[text_of])
-    return value[keep], text_of[keep]
+    values, keep = np.zeros(len(hashes), np.uint64), np.zeros(len(hashes), bool)
+    for a, b in spans(0, len(hashes)):
+        place, value = np.arange(a, b), values[a:b]
+        left = ends[text_of[a:b]] - place
+        for i in range(length):
+            value = mixed_bits(value ^ np.where(left > i, padded[a + i : b + i], np.uint64(i)))
+        values[a:b], keep[a:b] = value, (left >= length) | (place == firsts[text_of[a:b]])
+    return values[keep], text_of[keep]

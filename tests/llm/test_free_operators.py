@@ -6,10 +6,12 @@ All texts and pages here are made up for the tests.
 import collections
 import os
 import random
+import re
 import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from settlekit.llm import main_text, near_duplicates, quality_classifier, quality_rules, token_files
@@ -175,3 +177,47 @@ def test_hidden_elements_end_at_their_own_tag():
             '<noscript><style>p{}</style>no</noscript><p>Last.</p></article>')
     assert [b[0] for b in main_text.blocks(page)] == ["T", "First one.", "Last."]
     assert [b[0] for b in main_text.blocks("<p>a</p><svg><g>no</g><p>no")] == ["a"]
+
+
+def test_quality_counts_equal_brute_force(spark):
+    rng = random.Random(9)
+    bits = ["word", "Ünï", "#", "<b>", "a$b", "|", "x" * 40, "the", "\x0b", "\x85"]  # the last is no white space here
+    text = lambda n, kinds: "".join(rng.choice(bits[:kinds]) + rng.choice([" ", " ", "\t", "\n", "\n\n"]) for _ in range(n))
+    texts = [None, "", "\n", *(text(rng.randrange(60), rng.randint(2, 10)) for _ in range(60)), text(250_000, 10) + "end " * 9]
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t)
+    expected = {}
+    for i, t in enumerate(texts):
+        words, seen, again, places = split(t or ""), set(), 0, collections.defaultdict(list)
+        for line in (t or "").split("\n"):
+            again += line in seen
+            seen |= {line} if split(line) else set()
+        for k in range(len(words) - 4):
+            places[tuple(words[k:k + 5])].append(k)
+        repeated = len({k + j for found in places.values() if len(found) > 1 for k in found for j in range(5)})
+        expected[i] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", t or "")), again, repeated,
+                       len(words) < 10 or 100 * repeated > 20 * len(words))
+    docs = documents(spark, texts)
+    rows = quality_rules.quality_report(docs.union(docs)).collect()  # repeated rows are each reported
+    assert len(rows) == 2 * len(texts)
+    assert all(tuple(r)[1:7] == expected[r.doc_id] and not (r.base_failed and r.kept) for r in rows)
+    assert quality_rules.quality_report(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_compared_whole(spark):
+    rng = random.Random(10)
+    words = prose(rng, 300_000).split()
+    near = [w if i % 60 else "edit" for i, w in enumerate(words)]  # a similarity of about 0.85
+    far = words[:180_000] + prose(rng, 120_000).split()
+    docs = documents(spark, [" ".join(w) for w in (words, near, far, words)])
+    assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 0}
+
+
+def test_features_of_a_text_do_not_depend_on_others():
+    rng = random.Random(11)
+    texts = [prose(rng, n) + "\n#" for n in (0, 1, 5, 200_000, 3)] + [None, "", "é", "ab"]
+    together = quality_classifier.features(pa.array(texts))
+    assert all((x == quality_classifier.features(pa.array([t], pa.string()))[0]).all() for x, t in zip(together, texts))
+    half = len(texts[3]) // 2
+    parts = quality_classifier.features(pa.array([texts[3][: half + 2], texts[3][half:]]))
+    trigrams = lambda x: set(x[x < quality_classifier.N_FEATURES - (1 << 15) - 64].tolist())
+    assert trigrams(together[3]) == trigrams(parts[0]) | trigrams(parts[1])

@@ -12,8 +12,8 @@ columns of the recorded delivery polls. ``register`` makes the source known to a
   up for, once for each window, since they would all get today's answer.
 
 Options: ``first``, the time of the first poll; ``until``, after which no more are made (default: now, in UTC); ``minutes``
-between polls (60); ``source``, the name of the gateway; ``endpoint`` (deliveries); ``max_pages`` of a window (2000); and
-``readers``, the number of tasks that share the pages of a window (4).
+between polls (60); ``source``, the name of the gateway; ``endpoint`` (deliveries); ``max_pages``, beyond which a window fails
+(default: a window is read to its end, however many pages it has); and ``readers``, the number of tasks that share the pages of a window (4).
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ TESTS = {ds.EqualTo: operator.eq, ds.EqualNullSafe: operator.eq, ds.GreaterThan:
          ds.LessThan: operator.lt, ds.LessThanOrEqual: operator.le, ds.In: lambda value, values: value in values}
 
 
+#: Fetch ids of one poll: more than any window has records.
+POLL_IDS = 2 ** 36
+
+
 def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -61,7 +65,8 @@ class Polls:
         self.until = dt.datetime.fromisoformat(options["until"]) if "until" in options else None
         self.every = dt.timedelta(minutes=int(options.get("minutes", 60)))
         self.source, self.endpoint = options.get("source"), options.get("endpoint", "deliveries")
-        self.max_pages, self.readers = int(options.get("max_pages", paged.MAX_PAGES)), int(options.get("readers", 4))
+        self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
+        self.readers = int(options.get("readers", 4))
 
     def due(self) -> int:
         """How many polls there have been by now."""
@@ -79,7 +84,7 @@ class Polls:
         params = {"sort_field": "date", "sort_direction": "asc", "from": str(part.window_from), "to": str(part.window_to)}
         pages = paged.read_pages(self.transport, self.endpoint, params, self.max_pages, self.headers, part.reader, self.readers)
         for offset, records in pages:
-            received_at, first_id = _utc_now(), part.poll * self.max_pages * paged.PAGE_SIZE + offset
+            received_at, first_id = _utc_now(), part.poll * POLL_IDS + offset
             for position, record in enumerate(records):
                 yield (first_id + position, self.source, part.polled_at, received_at, part.window_from, part.window_to, offset, record)
 

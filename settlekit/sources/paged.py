@@ -12,6 +12,7 @@ Records are kept as their exact JSON text, so landing can compare texts byte for
 
 from __future__ import annotations
 
+import itertools
 import json
 import urllib.error
 import urllib.parse
@@ -79,13 +80,14 @@ class HttpTransport:
             raise PagingError(f"HTTP {e.code} for {url}") from e
 
 
-def read_pages(transport: Transport, endpoint: str, params: dict[str, str], max_pages: int,
+def read_pages(transport: Transport, endpoint: str, params: dict[str, str], max_pages: int | None,
                headers: dict[str, str], first: int = 0, step: int = 1) -> Iterator[tuple[int, list[str]]]:
     """(offset, records) of the pages of one collection, up to the first short one.
 
-    Several readers can share a collection: each takes every ``step``-th page from its own ``first`` one on.
+    Without ``max_pages`` there may be any number. Several readers can share a collection: each takes
+    every ``step``-th page from its own ``first`` one on.
     """
-    for page in range(first, max_pages, step):
+    for page in itertools.count(first, step) if max_pages is None else range(first, max_pages, step):
         offset = page * PAGE_SIZE
         records = transport.fetch(endpoint, {**params, "limit": str(PAGE_SIZE), "offset": str(offset)}, headers)
         yield offset, records

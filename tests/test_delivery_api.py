@@ -89,3 +89,13 @@ def test_a_restarted_stream_makes_the_next_polls(spark, tmp_path):
     staged = W.read(wh, "stg.deliveries").collect()
     assert sorted(r.workflow_value for r in staged) == texts(*SIZES) and len({r.id for r in staged}) == len(staged)
     assert all(str(r.from_date)[:7] == r.workflow_value[:7] for r in staged)
+
+
+def test_a_window_of_any_size_is_read_to_its_end():
+    class Api:
+        def fetch(self, endpoint, params, headers):
+            return ["x"] * min(50, max(0, 100_051 - int(params["offset"])))
+
+    polls = delivery_api.Polls(Api(), HEADERS, {"first": "2025-04-30", "until": "2025-05-01", "minutes": "1440"})
+    ids = [r[0] for part in polls.windows(0, polls.due()) for r in polls.read(part)]
+    assert len(ids) == len(set(ids)) == 2 * 100_051

@@ -21,12 +21,13 @@ POLLED_TABLE = "stg.polled"
 
 
 def poll_stream(spark: SparkSession, folder: str, kind: str = "deliveries",
-                files_per_batch: int = 1) -> DataFrame:
-    """Poll files arriving in ``folder`` as a stream, oldest first."""
+                files_per_batch: int | None = 1) -> DataFrame:
+    """Poll files arriving in ``folder`` as a stream, oldest first; with None, a batch takes all that are waiting."""
     schema = DELIVERY_FEED if kind == "deliveries" else DIMENSION_FEED
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    files = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        files = files.option("maxFilesPerTrigger", files_per_batch)
+    return files.parquet(folder)
 
 
 def _run(wh: Warehouse, stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:

@@ -55,31 +55,37 @@ def last_settlement_day(texts: DataFrame) -> dt.date:
     return texts.agg(F.max("known_on")).first()[0] or ALWAYS
 
 
-def known_facts(texts: DataFrame, couriers: DataFrame) -> DataFrame:
+def known_facts(texts: DataFrame) -> DataFrame:
     """Delivery facts, as the detail layer builds them, with the settlement day from which each is known.
 
-    ``couriers`` holds the ids of the courier records. Each distinct text is typed once.
+    Those of unknown couriers are still among them: ``of_known_couriers`` finds them more cheaply in the sums made
+    of the facts. Repeated texts are typed again each time, which moves less data than finding them first.
     """
-    distinct = texts.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("known_on").alias("known_on"))
-    typed = (D.type_payloads(distinct.withColumn("id", F.lit(0).cast("long")), text_col="text", keep=("known_on",))
+    typed = (D.type_payloads(texts.where(F.col("text").isNotNull()).withColumn("id", F.lit(0).cast("long")), text_col="text", keep=("known_on",))
              .where(F.col("reason").isNull()))
     facts = typed.groupBy(*D.TYPED_KEY).agg(F.min("known_on").alias("known_on"), F.min("staging_id").alias("id"))
     rounded = facts.select("id", "known_on", "order_id", "order_ts", "courier_id", "rate",
                            P.round_money(F.col("sum_raw")).alias("sum_delivery"), P.round_money(F.col("tip_raw")).alias("tip_sum"))
-    return D.with_known_courier(rounded.where(D.passes_ranges()), couriers).where("known").drop("known")
+    return rounded.where(D.passes_ranges())
 
 
-def settled_ledger(facts: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS) -> DataFrame:
+def of_known_couriers(state: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Courier-month sums without those of couriers that have no record; ``couriers`` holds the ids of the records."""
+    return D.with_known_courier(state, couriers).where("known").drop("known")
+
+
+def settled_ledger(facts: DataFrame, couriers: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS) -> DataFrame:
     """Order and reward sums of every courier-month on the settlement days that changed them.
 
     Columns: courier_id, settlement_year, settlement_month, settlement_date (when the month was due),
     as_of (the settlement day), order_sum, reward_sum, and what changed them: late_deliveries became known
     since the day before, rate_before turned into rate_after, and earlier deliveries were repriced by so much.
-    What was known before a month was due counts on the day it was due. Facts without an order time are left out.
+    What was known before a month was due counts on the day it was due. Facts without an order time are left out,
+    as are those of couriers without a record among the ids ``couriers``.
     """
     due = G.settlement_date(F.col("settlement_year"), F.col("settlement_month"))
     dated = G.with_period(facts.where(F.col("order_ts").isNotNull())).withColumn("as_of", F.greatest("known_on", due))
-    changes = G.courier_month_state(dated, tiers, by=("as_of",))
+    changes = of_known_couriers(G.courier_month_state(dated, tiers, by=("as_of",)), couriers)
     so_far = Window.partitionBy(*G.PERIOD).orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
     pays = G.pay_columns(tiers)
     sums = (F.sum(c).over(so_far).alias(c) for c in ("facts", "tips_total", "rating_sum", "rating_count", *pays))
@@ -130,10 +136,10 @@ def overpayments(built: DataFrame, current: DataFrame, couriers: DataFrame) -> D
     ``couriers`` the ids of the courier records. Facts without an order id count in both.
     """
     columns = ["id", "order_id", "order_ts", "courier_id", "rate", "sum_delivery", "tip_sum"]
-    once = D.with_known_courier(current.where(D.passes_ranges()), couriers).where("known").withColumn("id", F.lit(0).cast("long"))
+    once = current.where(D.passes_ranges()).withColumn("id", F.lit(0).cast("long"))
     correct = once.select(*columns).unionByName(built.where(F.col("order_id").isNull()).select(*columns))
     ledgers = built.select(*columns, F.lit("built").alias("ledger")).unionByName(correct.withColumn("ledger", F.lit("correct")))
-    state = G.with_month_tier(G.courier_month_state(ledgers, by=("ledger",)))
+    state = G.with_month_tier(of_known_couriers(G.courier_month_state(ledgers, by=("ledger",)), couriers))
     reward = (G.order_sum(DEFAULT_TIERS) + F.col("tips_total") * F.lit(TIP_SHARE)).cast(MONEY)
 
     def of(ledger: str, value: Column) -> Column:

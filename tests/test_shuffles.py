@@ -28,3 +28,8 @@ def test_landing_shuffles_texts_once(tables):
     # The texts, and for the comparison the short hashes of both sides and the digests that occur in both.
     assert shuffles(L.new_payloads(feed, L.text_digests(staging))) == 4
     assert shuffles(L.first_fetches(feed).join(L.text_digests(staging), "digest", "left_anti")) == 2
+
+
+def test_orders_and_facts_are_shuffled_once(tables):
+    assert shuffles(C.latest_versions(C.arrivals(*tables))) == 1
+    assert shuffles(H.known_facts(H.known_texts(*tables))) == 1

@@ -33,3 +33,16 @@ def test_landing_shuffles_texts_once(tables):
 def test_orders_and_facts_are_shuffled_once(tables):
     assert shuffles(C.latest_versions(C.arrivals(*tables))) == 1
     assert shuffles(H.known_facts(H.known_texts(*tables))) == 1
+
+
+def test_unknown_couriers_are_found_without_a_shuffle_of_the_facts(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    names = [f.name for f in W.DDS_TYPED.fields]
+    rows = [{"staging_id": i, "order_id": f"o{i}", "courier_id": c} for i, c in enumerate(("a", "b", None, "a"))]
+    wh.replace("dds.delivery_typed", spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], W.DDS_TYPED))
+    got = W.candidate_rows(wh, W.read(wh, "dds.delivery_typed"), spark.createDataFrame([("a",)], "courier_id string"))
+    assert shuffles(got) == 1
+    assert {(r.order_id, r.known) for r in got.collect()} == {("o0", True), ("o1", False), ("o2", True), ("o3", True)}
+    again = W.candidate_rows(wh, W.read(wh, "dds.delivery_typed"), spark.createDataFrame([("a",)], "courier_id string"),
+                             got.where("order_id <> 'o3'").select("digest"))
+    assert [(r.order_id, r.fact_id) for r in again.collect()] == [("o3", 3)]

@@ -46,3 +46,10 @@ def test_unknown_couriers_are_found_without_a_shuffle_of_the_facts(spark, tmp_pa
     again = W.candidate_rows(wh, W.read(wh, "dds.delivery_typed"), spark.createDataFrame([("a",)], "courier_id string"),
                              got.where("order_id <> 'o3'").select("digest"))
     assert [(r.order_id, r.fact_id) for r in again.collect()] == [("o3", 3)]
+
+
+def test_tables_are_stored_compactly(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.replace("stg.couriers", spark.range(0, 3, 1, 1).selectExpr("id", "'x' AS workflow_value"))
+    files = list(tmp_path.glob("stg/couriers/*/*.parquet"))
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}

@@ -37,8 +37,8 @@ TESTS = {ds.EqualTo: operator.eq, ds.EqualNullSafe: operator.eq, ds.GreaterThan:
          ds.LessThan: operator.lt, ds.LessThanOrEqual: operator.le, ds.In: lambda value, values: value in values}
 
 
-#: Fetch ids of one poll: more than any window has records.
-POLL_IDS = 2 ** 36
+#: Above the fetch ids of all polls' first 100,000 records; from here on come the next 100,000 of each poll, and so on.
+NEXT_IDS = 2 ** 36
 
 
 def _utc_now() -> dt.datetime:
@@ -83,8 +83,10 @@ class Polls:
     def read(self, part: WindowPages) -> Iterator[tuple]:
         params = {"sort_field": "date", "sort_direction": "asc", "from": str(part.window_from), "to": str(part.window_to)}
         pages = paged.read_pages(self.transport, self.endpoint, params, self.max_pages, self.headers, part.reader, self.readers)
+        span = (self.max_pages or paged.MAX_PAGES) * paged.PAGE_SIZE
         for offset, records in pages:
-            received_at, first_id = _utc_now(), part.poll * POLL_IDS + offset
+            further, place = divmod(offset, span)
+            received_at, first_id = _utc_now(), further * NEXT_IDS + part.poll * span + place
             for position, record in enumerate(records):
                 yield (first_id + position, self.source, part.polled_at, received_at, part.window_from, part.window_to, offset, record)
 

@@ -1,5 +1,8 @@
 """How often the large tables are shuffled when nothing is small enough to broadcast, and how they are stored."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,3 +56,11 @@ def test_tables_are_stored_compactly(spark, tmp_path):
     wh.replace("stg.couriers", spark.range(0, 3, 1, 1).selectExpr("id", "'x' AS workflow_value"))
     files = list(tmp_path.glob("stg/couriers/*/*.parquet"))
     assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_overpayments_leave_out_unknown_couriers(spark):
+    columns = "id long, order_id string, order_ts timestamp_ntz, courier_id string, rate int, sum_delivery decimal(14,2), tip_sum decimal(14,2)"
+    at, amount, tip = dt.datetime(2025, 5, 1), Decimal(1000), Decimal(0)
+    current = spark.createDataFrame([(0, f"order of {c}", at, c, 5, amount, tip) for c in "ab"], columns)
+    got = H.overpayments(current.union(current), current, spark.createDataFrame([("a",)], "courier_id string"))
+    assert [(r.courier_id, r.built_orders, r.correct_orders, r.overpaid) for r in got.collect()] == [("a", 2, 1, 200)]

@@ -84,6 +84,23 @@ def test_token_shards_round_trip(spark):
         start += len(ids)
 
 
+def test_each_piece_of_a_text_is_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = random.Random(8)
+    parts = ["a", "The", "'", "'s", "'re", " ", "  ", "\n", "\r\n", ".", "-", "5", "é", "ñ", "\u00a0", "\u2003", "\u3000", "“", "中",
+             "\u0301", "😀", "\x1c", "²", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(4000)] + [None, ""]
+    encoder = token_files.TextEncoder(path)
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 500)
+    for some in (texts[:1000], texts[1000:3000], texts[3000:]):  # what is remembered is cut down in between
+        ids, lengths = encoder.encode(pa.array(some, pa.string()))
+        want = encoder.tokenizer.encode_batch([t or "" for t in some], add_special_tokens=False)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [e.ids for e in want]
+    encoder = token_files.TextEncoder(path)
+    encoder.encode(pa.array(["of one, of two. of one\nof two", " one. two, of"]))
+    assert set(encoder.known) == {b"of", b" one", b",", b" of", b" two", b".", b"\n"}
+
+
 def test_compression_is_exact_and_reads_ranges():
     rng = np.random.default_rng(6)
     ids = np.concatenate([np.tile(rng.integers(0, 50, 40), 60), np.full(999, 7), rng.integers(0, 50, 500)]).astype(np.uint32)

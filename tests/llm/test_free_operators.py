@@ -101,6 +101,25 @@ def test_each_piece_of_a_text_is_encoded_once(monkeypatch):
     assert set(encoder.known) == {b"of", b" one", b",", b" of", b" two", b".", b"\n"}
 
 
+def test_words_beyond_ascii_are_only_merged(monkeypatch):
+    encoder = token_files.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    letters, rng = [chr(c) for c in range(0xC0, 0x500) if chr(c).isalpha()], random.Random(9)
+    words = letters + ["".join(rng.choices(letters, k=rng.randrange(2, 9))) for _ in range(3000)]
+    text = " ".join(words) + "\n" + "\n".join(words)
+    whole, split = encoder._whole, []
+    monkeypatch.setattr(encoder, "_whole", lambda texts: split.extend(texts) or whole(texts))
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert split == ["\n"]
+
+
+def test_pieces_that_recur_stay_remembered(monkeypatch):
+    encoder = token_files.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 3)
+    for text in ("one two", "one three four", "five six"):
+        encoder.encode(pa.array([text]))
+    assert set(encoder.known) == {b"one", b"five", b" six"}
+
+
 def test_compression_is_exact_and_reads_ranges():
     rng = np.random.default_rng(6)
     ids = np.concatenate([np.tile(rng.integers(0, 50, 40), 60), np.full(999, 7), rng.integers(0, 50, 500)]).astype(np.uint32)
